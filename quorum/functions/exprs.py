@@ -93,12 +93,12 @@ _DAY_FIRST = r"^(\d{1,2})/(\d{1,2})/(\d{4})$"
 
 def parse_iso_date(text: Column) -> Column:
     """Strict ``yyyy-mm-dd`` text to a date; any other form or an impossible date gives NULL."""
-    return F.when(text.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(text, F.lit("yyyy-MM-dd")))
+    return F.when(text.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(text, "yyyy-MM-dd"))
 
 
 def _ymd(year: Column, month: Column, day: Column) -> Column:
     text = F.concat_ws("-", year, F.lpad(month, 2, "0"), F.lpad(day, 2, "0"))
-    return F.try_to_date(text, F.lit("yyyy-MM-dd"))
+    return F.try_to_date(text, "yyyy-MM-dd")
 
 
 def parse_iso_or_day_first(text: Column) -> Column:

@@ -5,16 +5,15 @@ p*n - 0.5, clamped to [0, n-1]). Ranking every row with a window partitioned by
 whole group in one task, which does not survive a group holding a third of a 100 TB table.
 ``box_summary`` instead finds the values at the wanted ranks by narrowing buckets:
 
-1. every value gets an order-preserving coarse bucket (sign, binary exponent, 4 mantissa bits)
-   and a fine sub-bucket (16 more bits). Bucket counts per group are a small table; a running
-   count over it tells which coarse bucket holds each wanted rank.
-2. rows of those few coarse buckets only are counted per fine bucket, which pins each rank to a
-   fine bucket (a relative width of 2^-20, so a handful of distinct amounts).
-3. rows of those fine buckets are counted per exact value; a running count gives the value.
-
-Each step is a grouped count with map-side combining plus a join against at most six rows per
-group, so no task ever holds more than one narrow bucket's distinct values. Whiskers and
-outliers then come from one more conditional aggregate.
+1. every value gets an order-preserving bucket (sign, binary exponent and 12 mantissa bits, a
+   relative width of 2^-12). Bucket counts per group form a small table (a few thousand rows
+   per group); a running count over it tells which bucket holds each wanted rank.
+2. rows of those few buckets only are counted per exact value; a running count over those
+   distinct values, offset by the bucket's start, gives the value at each wanted rank.
+
+Both steps are grouped counts with map-side combining plus a join against at most six rows per
+group, so no task holds more than one narrow bucket's distinct values. Whiskers and outliers
+then come from one more conditional aggregate.
 """
 
 from __future__ import annotations
@@ -25,8 +24,8 @@ from pyspark.sql import functions as F
 from quorum.operators.keys import restore_keys, split_keys
 
 QUARTILES = (0.25, 0.5, 0.75)
-_COARSE = ["_k_sign", "_k_exp", "_k_hi"]
-_FINE = "_k_lo"
+_BUCKET = ["_k_sign", "_k_exp", "_k_mant"]
+_MANTISSA_STEPS = 4096.0
 
 
 def _bucket_columns(v: Column) -> dict[str, Column]:
@@ -36,14 +35,11 @@ def _bucket_columns(v: Column) -> dict[str, Column]:
     sign = F.signum(d).cast("int")
     e = F.when(a > 0, F.floor(F.log2(a))).otherwise(F.lit(0)).cast("int")
     m = F.when(a > 0, a / F.pow(F.lit(2.0), e)).otherwise(F.lit(1.0))
-    f = (m - 1.0) * 16.0
-    hi = F.floor(f)
-    lo = F.floor((f - hi) * 65536.0)
+    steps = F.floor((m - 1.0) * _MANTISSA_STEPS)
     return {
         "_k_sign": sign,
         "_k_exp": (sign * e).cast("int"),
-        "_k_hi": (sign * hi).cast("int"),
-        "_k_lo": (sign * lo).cast("int"),
+        "_k_mant": (sign * steps).cast("int"),
     }
 
 
@@ -60,47 +56,32 @@ def _wanted_ranks(n: Column, probs: tuple[float, ...]) -> Column:
 def values_at_ranks(df: DataFrame, keys: list[str], value: str, probs: tuple[float, ...] = QUARTILES) -> DataFrame:
     """Exact values at the interpolation ranks of ``probs`` within each group.
 
-    ``df`` holds the non-NULL values to summarise. Returns (keys, _n, _rank, _v): one row per
-    wanted rank with the value found at that zero-based ascending rank.
+    ``df`` holds the non-NULL values to summarise and non-NULL keys. Returns (keys, _n, _rank,
+    _v): one row per wanted rank with the value found at that zero-based ascending rank.
     """
     base = df.select(*keys, F.col(value).alias("_v")).withColumns(_bucket_columns(F.col("_v")))
     by_key = Window.partitionBy(*keys)
 
-    # 1. coarse buckets: counts, running counts, and the wanted ranks falling in each bucket
-    coarse = base.groupBy(*keys, *_COARSE).agg(F.count(F.lit(1)).alias("_c"))
-    run1 = by_key.orderBy(*_COARSE).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    coarse = (coarse.withColumn("_end", F.sum("_c").over(run1))
+    # 1. bucket counts, running counts, and the wanted ranks falling in each bucket
+    counts = base.groupBy(*keys, *_BUCKET).agg(F.count(F.lit(1)).alias("_c"))
+    running = by_key.orderBy(*_BUCKET).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    counts = (counts.withColumn("_end", F.sum("_c").over(running))
               .withColumn("_n", F.sum("_c").over(by_key))
               .withColumn("_start", F.col("_end") - F.col("_c")))
-    hit1 = (coarse.withColumn("_rank", F.explode(F.filter(
+    hits = F.broadcast(counts.withColumn("_rank", F.explode(F.filter(
         _wanted_ranks(F.col("_n").cast("double"), probs),
         lambda r: (r >= F.col("_start")) & (r < F.col("_end")))))
-        .select(*keys, *_COARSE, "_n", "_start", "_rank"))
-
-    # 2. fine buckets inside the coarse buckets that hold a wanted rank
-    buckets1 = F.broadcast(hit1.select(*keys, *_COARSE, "_start").distinct())
-    fine = (base.join(buckets1, [*keys, *_COARSE], "left_semi")
-            .groupBy(*keys, *_COARSE, _FINE).agg(F.count(F.lit(1)).alias("_c")))
-    run2 = Window.partitionBy(*keys, *_COARSE).orderBy(_FINE).rowsBetween(Window.unboundedPreceding,
-                                                                          Window.currentRow)
-    fine = (fine.join(buckets1, [*keys, *_COARSE])
-            .withColumn("_end", F.col("_start") + F.sum("_c").over(run2))
-            .withColumn("_start", F.col("_end") - F.col("_c")))
-    hit2 = (fine.join(F.broadcast(hit1.select(*keys, *_COARSE, "_n", "_rank")), [*keys, *_COARSE])
-            .where((F.col("_rank") >= F.col("_start")) & (F.col("_rank") < F.col("_end")))
-            .select(*keys, *_COARSE, _FINE, "_n", "_start", "_rank"))
-
-    # 3. exact values inside the fine buckets that hold a wanted rank
-    buckets2 = F.broadcast(hit2.select(*keys, *_COARSE, _FINE, "_start").distinct())
-    exact = (base.join(buckets2, [*keys, *_COARSE, _FINE], "left_semi")
-             .groupBy(*keys, *_COARSE, _FINE, "_v").agg(F.count(F.lit(1)).alias("_c")))
-    run3 = Window.partitionBy(*keys, *_COARSE, _FINE).orderBy("_v").rowsBetween(Window.unboundedPreceding,
-                                                                                Window.currentRow)
-    exact = (exact.join(buckets2, [*keys, *_COARSE, _FINE])
-             .withColumn("_end", F.col("_start") + F.sum("_c").over(run3))
+        .select(*keys, *_BUCKET, "_n", "_start", "_rank"))
+
+    # 2. exact values inside the buckets that hold a wanted rank
+    exact = (base.join(hits, [*keys, *_BUCKET], "left_semi")
+             .groupBy(*keys, *_BUCKET, "_v").agg(F.count(F.lit(1)).alias("_c"))
+             .join(hits, [*keys, *_BUCKET]))
+    inside = Window.partitionBy(*keys, *_BUCKET, "_rank").orderBy("_v").rowsBetween(Window.unboundedPreceding,
+                                                                                   Window.currentRow)
+    exact = (exact.withColumn("_end", F.col("_start") + F.sum("_c").over(inside))
              .withColumn("_start", F.col("_end") - F.col("_c")))
-    return (exact.join(F.broadcast(hit2.select(*keys, *_COARSE, _FINE, "_n", "_rank")), [*keys, *_COARSE, _FINE])
-            .where((F.col("_rank") >= F.col("_start")) & (F.col("_rank") < F.col("_end")))
+    return (exact.where((F.col("_rank") >= F.col("_start")) & (F.col("_rank") < F.col("_end")))
             .select(*keys, "_n", "_rank", "_v"))
 
 
@@ -146,17 +127,16 @@ def box_summary(df: DataFrame, keys: list[str], value: str, whisker: float = 1.5
     values = values.select(*sk, value)
     q = _quantiles_on(values, sk, value, QUARTILES, ("q1", "median", "q3"))
     iqr = F.col("q3") - F.col("q1")
-    fences = q.select(*sk, "n", "q1", "median", "q3",
-                      (F.col("q1") - whisker * iqr).alias("_low"), (F.col("q3") + whisker * iqr).alias("_high"))
+    fences = q.withColumns({"_low": F.col("q1") - whisker * iqr, "_high": F.col("q3") + whisker * iqr})
     d = F.col(value).cast("double")
-    stats = (values.join(F.broadcast(fences.select(*sk, "_low", "_high")), sk)
+    stats = (values.join(F.broadcast(fences), sk)
              .groupBy(*sk)
-             .agg(F.min(F.when(d >= F.col("_low"), d)).alias("whisker_low"),
+             .agg(*[F.max(c).alias(c) for c in ("n", "q1", "median", "q3")],
+                  F.min(F.when(d >= F.col("_low"), d)).alias("whisker_low"),
                   F.max(F.when(d <= F.col("_high"), d)).alias("whisker_high"),
                   F.count(F.when((d < F.col("_low")) | (d > F.col("_high")), F.lit(1))).alias("outliers")))
-    return (fences.join(stats, sk)
-            .select(*restore_keys(keys), "n", "q1", "median", "q3", "whisker_low", "whisker_high",
-                    F.col("outliers").cast("bigint").alias("outliers")))
+    return stats.select(*restore_keys(keys), "n", "q1", "median", "q3", "whisker_low", "whisker_high",
+                        F.col("outliers").cast("bigint").alias("outliers"))
 
 
 def approx_quantiles(df: DataFrame, keys: list[str], value: str, probs: tuple[float, ...],

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from quorum.functions.display import format_month
 from quorum.functions.exprs import SUM_TYPE, percent_growth, sum_or_zero, to_millions
+from quorum.operators.quantiles import box_summary
 from quorum.operators.trend import fit_trend
 from quorum.plans.payments import (
     DEFAULT_SINCE,
@@ -22,6 +23,7 @@ from quorum.plans.payments import (
     kept_lines,
     with_periods,
 )
+from quorum.plans.sqltext import box_plot_sql
 from quorum.sources.tables import read_table
 
 
@@ -141,8 +143,17 @@ def approx_paying_registrants_by_month(payments: DataFrame, since: str | dt.date
             .select("month", "payment_count", F.coalesce("payer_count", F.lit(0)).cast("bigint").alias("payer_count")))
 
 
+def payment_amount_distribution(payments: DataFrame, since: str | dt.date = DEFAULT_SINCE) -> DataFrame:
+    """Exact box-plot statistics of kept, de-duplicated payment amounts per source."""
+    return box_summary(distinct_payments(payments, since).select("source", "amount"), ["source"], "amount")
+
+
 # ---- runs over a folder of raw extracts -------------------------------------------------------
 
+def run_payment_amount_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    return payment_amount_distribution(read_table(spark, data_dir, "payments"))
+
+
 def run_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_revenue(read_table(spark, data_dir, "payments"))
 
@@ -249,3 +260,5 @@ p AS (SELECT CAST(date_trunc('month', paid_on) AS DATE) AS month, count(DISTINCT
       GROUP BY 1)
 SELECT c.month, c.payment_count, coalesce(p.payer_count, 0) AS payer_count FROM c LEFT JOIN p USING (month)
 """
+
+PAYMENT_AMOUNT_DISTRIBUTION_SQL = box_plot_sql(f"SELECT source AS g, amount AS v FROM ({KEPT_PAYMENTS_SQL})", "source")

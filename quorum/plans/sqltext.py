@@ -37,3 +37,25 @@ SELECT f.g AS {key}, f.n, f.q1, f.median, f.q3,
 FROM f JOIN v ON v.g IS NOT DISTINCT FROM f.g
 GROUP BY f.g, f.n, f.q1, f.median, f.q3
 """
+
+
+def _quote(text: str) -> str:
+    return "'" + text.replace("'", "''") + "'"
+
+
+def case_sql(column: str, mapping: dict[str, tuple[int, ...]], default: str | None) -> str:
+    """A CASE expression decoding integer codes to labels, ``default`` (or NULL) otherwise."""
+    arms = " ".join(f"WHEN {column} IN ({', '.join(str(c) for c in codes)}) THEN {_quote(label)}"
+                    for label, codes in mapping.items())
+    tail = f" ELSE {_quote(default)}" if default is not None else ""
+    return f"(CASE {arms}{tail} END)"
+
+
+def district_sql(column: str) -> str:
+    """District label: numeric text decoded through the district dictionary, other text unchanged."""
+    from quorum.functions.codes import DISTRICT
+
+    number = f"TRY_CAST(trim({column}) AS INTEGER)"
+    arms = " ".join(f"WHEN {number} IN ({', '.join(str(c) for c in codes)}) THEN {_quote(label)}"
+                    for label, codes in DISTRICT.items())
+    return f"(CASE {arms} ELSE {column} END)"
