@@ -98,17 +98,15 @@ def fit_trend(series: DataFrame, keys: list[str], order: str, value: str, degree
     for i in range(3):
         model[f"y{i}"] = F.col(f"_y{i}")
 
-    observed = s.select(*keys, "x", F.col(order), F.col("_y").alias("total"),
-                        _predict(F.col("x").cast("double"), model, degree).alias("trend"),
-                        F.lit(False).alias("is_forecast"))
-    if horizon <= 0:
-        return observed
-    last = s.where(F.col("x") == F.col("_n").cast("int") - 1)
-    ahead = last.withColumn("_step", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
-    fx = (F.col("_n") - 1 + F.col("_step"))
-    forecast = ahead.select(*keys, fx.cast("int").alias("x"),
-                            F.add_months(F.col("_last"), F.col("_step") * step_months).alias(order),
-                            F.lit(None).cast("double").alias("total"),
-                            _predict(fx, model, degree).alias("trend"),
-                            F.lit(True).alias("is_forecast"))
-    return observed.unionByName(forecast)
+    # One pass: every observed row yields itself (step 0); the last one also yields the forecasts.
+    last = F.col("x") == F.col("_n").cast("int") - 1
+    steps = F.when(last, F.sequence(F.lit(0), F.lit(max(horizon, 0)))).otherwise(F.array(F.lit(0)))
+    s = s.withColumn("_step", F.explode(steps))
+    ahead = F.col("_step") > 0
+    x = (F.col("x") + F.col("_step")).cast("int")
+    return s.select(*keys, x.alias("x"),
+                    F.when(ahead, F.add_months(F.col("_last"), F.col("_step") * step_months))
+                    .otherwise(F.col(order)).alias(order),
+                    F.when(~ahead, F.col("_y")).alias("total"),
+                    _predict(x.cast("double"), model, degree).alias("trend"),
+                    ahead.alias("is_forecast"))

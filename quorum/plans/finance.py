@@ -24,6 +24,7 @@ from quorum.plans.payments import (
     with_periods,
 )
 from quorum.plans.sqltext import box_plot_sql
+from quorum.session import reliable_checkpoint
 from quorum.sources.tables import read_table
 
 
@@ -90,13 +91,21 @@ def revenue_trend(payments: DataFrame, since: str | dt.date = DEFAULT_SINCE, deg
     Returns x, month, total, trend, is_forecast. Months without payments are skipped, so x is the
     position among the months present.
     """
-    months = monthly_totals(payments, since)
-    latest = months.agg(F.max("year").alias("year"))
-    series = months.join(latest, "year", "left_semi").select("month", "total")
-    return fit_trend(series, [], "month", "total", degree, horizon).select(
+    months = latest_year(monthly_totals(payments, since), [])
+    return fit_trend(months.select("month", "total"), [], "month", "total", degree, horizon).select(
         "x", "month", "total", "trend", "is_forecast")
 
 
+def latest_year(months: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows of the latest year of each series (keys) in a month table.
+
+    A window over the month table itself: at most a dozen rows per year and series, so the
+    latest year is found without joining the table with its own aggregate.
+    """
+    top = F.max("year").over(Window.partitionBy(*keys))
+    return months.withColumn("_latest", top).where(F.col("year") == F.col("_latest")).drop("_latest")
+
+
 def revenue_trend_by_year(payments: DataFrame, since: str | dt.date = DEFAULT_SINCE, degree: int = 3) -> DataFrame:
     """The trend fitted separately to every year's months in one job: year, month, x, total, trend."""
     months = monthly_totals(payments, since).select("year", "month", "total")
@@ -109,8 +118,7 @@ def revenue_forecast_by_source(payments: DataFrame, since: str | dt.date = DEFAU
     source, x, month, total, trend, is_forecast."""
     months = (with_periods(distinct_payments(payments, since))
               .groupBy("source", "year", "month").agg(sum_or_zero("amount").alias("total")))
-    latest = months.groupBy("source").agg(F.max("year").alias("year"))
-    series = months.join(latest, ["source", "year"], "left_semi").select("source", "month", "total")
+    series = latest_year(months, ["source"]).select("source", "month", "total")
     return fit_trend(series, ["source"], "month", "total", degree, horizon).select(
         "source", "x", "month", "total", "trend", "is_forecast")
 
@@ -144,8 +152,14 @@ def approx_paying_registrants_by_month(payments: DataFrame, since: str | dt.date
 
 
 def payment_amount_distribution(payments: DataFrame, since: str | dt.date = DEFAULT_SINCE) -> DataFrame:
-    """Exact box-plot statistics of kept, de-duplicated payment amounts per source."""
-    return box_summary(distinct_payments(payments, since).select("source", "amount"), ["source"], "amount")
+    """Exact box-plot statistics of kept, de-duplicated payment amounts per source.
+
+    The statistics read their input three times (bucket counts, exact values, whiskers), so the
+    de-duplicated amounts are checkpointed once to the shared folder instead of de-duplicating
+    the payment lines three times.
+    """
+    amounts = distinct_payments(payments, since).select("source", "amount").where(F.col("amount").isNotNull())
+    return box_summary(reliable_checkpoint(amounts), ["source"], "amount")
 
 
 # ---- runs over a folder of raw extracts -------------------------------------------------------

@@ -6,7 +6,7 @@ import tempfile
 import uuid
 from datetime import datetime, timezone
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC session clock, ANSI arithmetic, adaptive execution
 # (runtime coalescing, skew-join splitting, broadcast conversion from real sizes).
@@ -65,3 +65,15 @@ def new_run_id() -> str:
 def job_folder(spark: SparkSession, job: str) -> str:
     """A folder for one job under the shared root; its contents outlive a lost driver."""
     return f"{shared_root(spark)}/quorum/{job}"
+
+
+def reliable_checkpoint(df: DataFrame) -> DataFrame:
+    """Materialises ``df`` in the shared checkpoint folder and cuts its lineage.
+
+    Used where a plan reads an expensive intermediate several times: later stages and retried
+    tasks read the written files instead of recomputing (or losing, with an executor) the input.
+    """
+    spark = df.sparkSession
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(f"{shared_root(spark)}/quorum/checkpoints")
+    return df.checkpoint(eager=True)
