@@ -12,6 +12,8 @@ lines runs a single time and the later reports start from a cut lineage.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,11 +28,34 @@ from quorum.sources.publish import ReportStore
 from quorum.sources.tables import read_tables
 
 
-def _summary(entries: list[DataFrame]) -> DataFrame:
-    out = entries[0]
-    for e in entries[1:]:
-        out = out.unionByName(e)
-    return out.groupBy(F.col("table_name").alias("report")).agg(F.sum("row_count").cast("bigint").alias("row_count"))
+# Reports of one job are independent Spark jobs; a few run at once so small ones overlap.
+PARALLEL_PUBLISHES = 4
+
+
+def publish_all(store: ReportStore, run_id: str, builds: dict[str, Callable[[], DataFrame]]) -> dict[str, Exception]:
+    """Builds and publishes each report from a small thread pool; returns the failures by name.
+
+    A failing report leaves its previous version current and does not stop the others.
+    """
+    def one(item):
+        name, build = item
+        store.publish(name, build(), run_id)
+
+    failures = {}
+    with ThreadPoolExecutor(max_workers=PARALLEL_PUBLISHES) as pool:
+        futures = {pool.submit(one, item): item[0] for item in builds.items()}
+        for future, name in futures.items():
+            try:
+                future.result()
+            except Exception as exc:  # reported together below
+                failures[name] = exc
+    return failures
+
+
+def _finish(store: ReportStore, run_id: str, failures: dict[str, Exception], job: str) -> DataFrame:
+    if failures:
+        raise RuntimeError(f"{job}: reports not published: {sorted(failures)}") from next(iter(failures.values()))
+    return store.run_summary(run_id)
 
 
 def months_from_daily(daily: DataFrame) -> DataFrame:
@@ -43,21 +68,25 @@ def finance_refresh(spark: SparkSession, tables: dict[str, DataFrame], store: Re
                     since: str | dt.date = DEFAULT_SINCE, degree: int = 3, horizon: int = 8) -> DataFrame:
     """Publishes daily, monthly and annual revenue, the trend, the receivables schedule and debt stock."""
     run = new_run_id()
-    entries = [store.publish("daily_revenue", finance.daily_revenue(tables["payments"], since), run)]
-    daily = store.current("daily_revenue", finance.daily_revenue(tables["payments"], since).schema)
-    months = months_from_daily(daily)
-    monthly = months.select("year", "month", to_millions(F.col("total")).alias("total_millions"))
-    annual = (daily.groupBy(F.year("paid_on").cast("int").alias("year")).agg(sum_or_zero("total").alias("total")))
-    latest = months.agg(F.max("year").alias("year"))
-    trend = fit_trend(months.join(latest, "year", "left_semi").select("month", "total"), [], "month", "total",
-                      degree, horizon).select("x", "month", "total", "trend", "is_forecast")
-    entries.append(store.publish("monthly_revenue", monthly, run))
-    entries.append(store.publish("annual_revenue", annual, run))
-    entries.append(store.publish("revenue_trend", trend, run))
-    debts, codes = tables["debts"], tables["debit_codes"]
-    entries.append(store.publish("receivables_schedule", receivables.receivables_schedule(debts, codes), run))
-    entries.append(store.publish("debt_stock", receivables.debt_stock(debts, codes), run))
-    return _summary(entries)
+    payments, debts, codes = tables["payments"], tables["debts"], tables["debit_codes"]
+    failures = publish_all(store, run, {
+        "daily_revenue": lambda: finance.daily_revenue(payments, since),
+        "receivables_schedule": lambda: receivables.receivables_schedule(debts, codes),
+        "debt_stock": lambda: receivables.debt_stock(debts, codes),
+    })
+    if "daily_revenue" not in failures:
+        daily = store.current("daily_revenue", finance.daily_revenue(payments, since).schema)
+        months = months_from_daily(daily)
+        failures.update(publish_all(store, run, {
+            "monthly_revenue": lambda: months.select("year", "month",
+                                                     to_millions(F.col("total")).alias("total_millions")),
+            "annual_revenue": lambda: daily.groupBy(F.year("paid_on").cast("int").alias("year"))
+                                           .agg(sum_or_zero("total").alias("total")),
+            "revenue_trend": lambda: fit_trend(finance.latest_year(months, []).select("month", "total"), [], "month",
+                                               "total", degree, horizon)
+                                     .select("x", "month", "total", "trend", "is_forecast"),
+        }))
+    return _finish(store, run, failures, "finance_refresh")
 
 
 def registry_refresh(spark: SparkSession, tables: dict[str, DataFrame], store: ReportStore,
@@ -72,15 +101,7 @@ def registry_refresh(spark: SparkSession, tables: dict[str, DataFrame], store: R
         "district_coverage": lambda: registry.district_coverage(tables["addresses"], p, f),
         "case_aging": lambda: registry.case_aging(tables["cases"], as_of),
     }
-    entries, failures = [], {}
-    for name, build in builds.items():
-        try:
-            entries.append(store.publish(name, build(), run))
-        except Exception as exc:  # each report is published on its own
-            failures[name] = exc
-    if failures:
-        raise RuntimeError(f"registry reports not published: {sorted(failures)}") from next(iter(failures.values()))
-    return _summary(entries)
+    return _finish(store, run, publish_all(store, run, builds), "registry_refresh")
 
 
 def indicators_refresh(spark: SparkSession, tables: dict[str, DataFrame], store: ReportStore,
@@ -91,28 +112,33 @@ def indicators_refresh(spark: SparkSession, tables: dict[str, DataFrame], store:
     p, f, d = tables["professionals"], tables["firms"], tables["debts"]
     rate = indicators.delinquency_rate(p, f, d)
     growth = indicators.registry_growth(p, f, baseline_professionals, baseline_firms)
-    entries = [store.publish("delinquency_rate", rate, run), store.publish("registry_growth", growth, run)]
-    rate = store.current("delinquency_rate", rate.schema)
-    growth = store.current("registry_growth", growth.schema)
-    entries.append(store.publish("delinquency_rate_formatted", rate.select(
-        "category", format_thousands(F.col("active_debtors")).alias("active_debtors"),
-        format_thousands(F.col("active_total")).alias("active_total"),
-        format_percent(F.col("percent")).alias("percent")), run))
-    entries.append(store.publish("registry_growth_formatted", growth.select(
-        "category", format_thousands(F.col("baseline")).alias("baseline"),
-        format_thousands(F.col("active_total")).alias("active_total"),
-        format_percent(F.col("growth_percent")).alias("growth_percent")), run))
-    return _summary(entries)
+    failures = publish_all(store, run, {"delinquency_rate": lambda: rate, "registry_growth": lambda: growth})
+    if not failures:
+        rate = store.current("delinquency_rate", rate.schema)
+        growth = store.current("registry_growth", growth.schema)
+        failures = publish_all(store, run, {
+            "delinquency_rate_formatted": lambda: rate.select(
+                "category", format_thousands(F.col("active_debtors")).alias("active_debtors"),
+                format_thousands(F.col("active_total")).alias("active_total"),
+                format_percent(F.col("percent")).alias("percent")),
+            "registry_growth_formatted": lambda: growth.select(
+                "category", format_thousands(F.col("baseline")).alias("baseline"),
+                format_thousands(F.col("active_total")).alias("active_total"),
+                format_percent(F.col("growth_percent")).alias("growth_percent")),
+        })
+    return _finish(store, run, failures, "indicators_refresh")
 
 
 def observations_refresh(spark: SparkSession, tables: dict[str, DataFrame], store: ReportStore) -> DataFrame:
     """Publishes the observation series, the category distribution and the category totals."""
     run = new_run_id()
     obs = tables["observations"]
-    entries = [store.publish("observation_series", observations.observation_series(obs), run),
-               store.publish("category_distribution", observations.category_distribution(obs), run),
-               store.publish("category_totals", observations.category_totals(obs), run)]
-    return _summary(entries)
+    failures = publish_all(store, run, {
+        "observation_series": lambda: observations.observation_series(obs),
+        "category_distribution": lambda: observations.category_distribution(obs),
+        "category_totals": lambda: observations.category_totals(obs),
+    })
+    return _finish(store, run, failures, "observations_refresh")
 
 
 # ---- runs over a folder of raw extracts, publishing under the shared folder -------------------
