@@ -123,6 +123,28 @@ def revenue_forecast_by_source(payments: DataFrame, since: str | dt.date = DEFAU
         "source", "x", "month", "total", "trend", "is_forecast")
 
 
+def revenue_forecast_backtest(payments: DataFrame, since: str | dt.date = DEFAULT_SINCE, degree: int = 3,
+                              holdout: int = 3) -> DataFrame:
+    """Held-out accuracy of the revenue trend: for every year, the trend is fitted without the
+    year's last ``holdout`` months present and its forecasts are compared with those months.
+
+    Returns year, month, actual, forecast (doubles) and abs_pct_error = |forecast - actual| /
+    |actual| * 100 (NULL when actual is 0), one row per held-out month that the forecast calendar
+    reaches. Years with no more than ``holdout`` months give no rows.
+    """
+    months = monthly_totals(payments, since).select("year", "month", "total")
+    rank = F.row_number().over(Window.partitionBy("year").orderBy(F.col("month").desc()))
+    ranked = months.withColumn("_from_end", rank)
+    training = ranked.where(F.col("_from_end") > holdout).select("year", "month", "total")
+    held_out = ranked.where(F.col("_from_end") <= holdout).select("year", "month",
+                                                                  F.col("total").cast("double").alias("actual"))
+    forecast = (fit_trend(training, ["year"], "month", "total", degree, holdout)
+                .where("is_forecast").select("year", "month", F.col("trend").alias("forecast")))
+    error = F.when(F.col("actual") != 0, F.abs(F.col("forecast") - F.col("actual")) / F.abs(F.col("actual")) * 100.0)
+    return held_out.join(forecast, ["year", "month"]).select("year", "month", "actual", "forecast",
+                                                             error.alias("abs_pct_error"))
+
+
 def paying_registrants_by_month(payments: DataFrame, since: str | dt.date = DEFAULT_SINCE) -> DataFrame:
     """Kept payments and distinct paying registrants per month: month, payment_count, payer_count.
 
@@ -208,6 +230,10 @@ def run_revenue_forecast_by_source(spark: SparkSession, data_dir: str) -> DataFr
     return revenue_forecast_by_source(read_table(spark, data_dir, "payments"))
 
 
+def run_revenue_forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return revenue_forecast_backtest(read_table(spark, data_dir, "payments"))
+
+
 def run_paying_registrants_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return paying_registrants_by_month(read_table(spark, data_dir, "payments"))
 

@@ -80,6 +80,23 @@ def receivables_overdue_split(debts: DataFrame, debit_codes: DataFrame, as_of: s
                  sum_or_zero(F.when(~overdue, F.col("amount"))).alias("upcoming_total")))
 
 
+# Days-overdue classes of the aging report, as (label, first day, last day); NULL last day = open-ended.
+AGING_BUCKETS = [("1-30", 1, 30), ("31-90", 31, 90), ("91-365", 91, 365), ("over_365", 366, None)]
+
+
+def receivables_aging_buckets(debts: DataFrame, debit_codes: DataFrame, as_of: str | dt.date | None = None) -> DataFrame:
+    """Instalment receivables per ledger by days overdue at ``as_of`` (default today):
+    ledger, bucket (upcoming, 1-30, 31-90, 91-365, over_365), row_count, total."""
+    cut = F.current_date() if as_of is None else date_lit(as_of)
+    overdue = F.datediff(cut, F.col("due_on"))
+    bucket = F.when(overdue <= 0, F.lit("upcoming"))
+    for label, first, last in AGING_BUCKETS:
+        cond = overdue >= first if last is None else overdue.between(first, last)
+        bucket = bucket.when(cond, F.lit(label))
+    return (instalment_rows(debts, debit_codes).groupBy("ledger", bucket.alias("bucket"))
+            .agg(F.count(F.lit(1)).alias("row_count"), sum_or_zero("amount").alias("total")))
+
+
 def debt_stock(debts: DataFrame, debit_codes: DataFrame) -> DataFrame:
     """Unsplit professional debts (ledger a01) by due year: due_year, debt_count, total, total_millions."""
     return (unsplit_rows(debts, debit_codes, [PROFESSIONAL_LEDGER])
@@ -187,6 +204,10 @@ def run_receivables_overdue_split(spark: SparkSession, data_dir: str) -> DataFra
     return receivables_overdue_split(*_debts(spark, data_dir))
 
 
+def run_receivables_aging_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
+    return receivables_aging_buckets(*_debts(spark, data_dir))
+
+
 def run_debt_stock(spark: SparkSession, data_dir: str) -> DataFrame:
     return debt_stock(*_debts(spark, data_dir))
 
@@ -270,6 +291,17 @@ SELECT ledger,
 FROM ({_INSTALMENTS}) GROUP BY 1
 """
 
+RECEIVABLES_AGING_BUCKETS_SQL = f"""
+SELECT ledger,
+       CASE WHEN datediff('day', due_on, current_date) <= 0 THEN 'upcoming'
+            WHEN datediff('day', due_on, current_date) <= 30 THEN '1-30'
+            WHEN datediff('day', due_on, current_date) <= 90 THEN '31-90'
+            WHEN datediff('day', due_on, current_date) <= 365 THEN '91-365'
+            ELSE 'over_365' END AS bucket,
+       count(*) AS row_count, CAST(coalesce(sum(amount), 0) AS DECIMAL(29,4)) AS total
+FROM ({_INSTALMENTS}) GROUP BY 1, 2
+"""
+
 DEBT_STOCK_SQL = f"""
 SELECT CAST(year(due_on) AS INTEGER) AS due_year, count(*) AS debt_count,
        CAST(coalesce(sum(amount), 0) AS DECIMAL(29,4)) AS total,

@@ -60,6 +60,18 @@ def active_registrants(professionals: DataFrame, firms: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("row_count")))
 
 
+def registrations_by_year(professionals: DataFrame, firms: DataFrame) -> DataFrame:
+    """Registrations per kind and year of registered_on, with how many of them are active today:
+    kind, year (NULL for undated), registered, active_now. Rows with record type S are left out."""
+    def per_kind(df: DataFrame, kind: str) -> DataFrame:
+        return registered(df).select(F.lit(kind).alias("kind"), F.year("registered_on").cast("int").alias("year"),
+                                     is_active().alias("_active"))
+
+    rows = per_kind(professionals, "professional").unionByName(per_kind(firms, "firm"))
+    return rows.groupBy("kind", "year").agg(F.count(F.lit(1)).alias("registered"),
+                                            F.count(F.when(F.col("_active"), F.lit(1))).alias("active_now"))
+
+
 def professionals_by_status(professionals: DataFrame) -> DataFrame:
     """Professionals by decoded status and sex: status, female, male, total.
 
@@ -182,6 +194,10 @@ def run_active_registrants(spark: SparkSession, data_dir: str) -> DataFrame:
     return active_registrants(read_table(spark, data_dir, "professionals"), read_table(spark, data_dir, "firms"))
 
 
+def run_registrations_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return registrations_by_year(read_table(spark, data_dir, "professionals"), read_table(spark, data_dir, "firms"))
+
+
 def run_professionals_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return professionals_by_status(read_table(spark, data_dir, "professionals"))
 
@@ -246,6 +262,15 @@ SELECT kind, reg_no, count(*) AS row_count FROM (
   SELECT 'firm', upper(rtrim(reg_no)) FROM firms WHERE {_ACTIVE}) GROUP BY 1, 2
 """
 
+REGISTRATIONS_BY_YEAR_SQL = f"""
+SELECT kind, year, count(*) AS registered, count(*) FILTER (WHERE active) AS active_now FROM (
+  SELECT 'professional' AS kind, CAST(year(registered_on) AS INTEGER) AS year, coalesce({_ACTIVE}, false) AS active
+  FROM professionals WHERE upper(rtrim(record_type)) <> 'S'
+  UNION ALL
+  SELECT 'firm', CAST(year(registered_on) AS INTEGER), coalesce({_ACTIVE}, false)
+  FROM firms WHERE upper(rtrim(record_type)) <> 'S') GROUP BY 1, 2
+"""
+
 PROFESSIONALS_BY_STATUS_SQL = f"""
 SELECT {case_sql('status_code', codes.PROFESSIONAL_STATUS, codes.UNKNOWN_STATUS)} AS status,
        count(*) FILTER (WHERE sex_code = 2) AS female, count(*) FILTER (WHERE sex_code = 1) AS male,

@@ -94,3 +94,33 @@ def test_trend_by_year_agrees_with_latest_year_trend(spark, data_root):
     rows = {r["x"]: r for r in by_year.where(f"year = {year}").collect()}
     for r in latest:
         assert rows[r["x"]]["trend"] == pytest.approx(r["trend"], rel=1e-12)
+
+
+def test_forecast_backtest_matches_numpy_on_extracts(spark, data_root):
+    data_dir = f"{data_root}/sf0.01"
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW payments AS SELECT * FROM read_parquet('{data_dir}/payments.parquet')")
+    monthly = con.sql(f"""
+        WITH kept AS ({finance.KEPT_PAYMENTS_SQL})
+        SELECT CAST(date_trunc('month', paid_on) AS DATE) AS month, CAST(sum(amount) AS DOUBLE)
+        FROM kept GROUP BY 1 ORDER BY 1""").fetchall()
+    want = {}
+    for year in sorted({m.year for m, _ in monthly}):
+        series = [(m, t) for m, t in monthly if m.year == year]
+        if len(series) <= 3:
+            continue
+        train, held = series[:-3], series[-3:]
+        fitted = numpy_fit([t for _, t in train], 3, 3)
+        last = train[-1][0]
+        for step in range(1, 4):
+            month_no = last.month - 1 + step
+            month = dt.date(last.year + month_no // 12, month_no % 12 + 1, 1)
+            actual = dict(held).get(month)
+            if actual is not None:
+                want[(year, month)] = (actual, fitted[len(train) - 1 + step])
+    got = {(r["year"], r["month"]): (r["actual"], r["forecast"])
+           for r in finance.run_revenue_forecast_backtest(spark, data_dir).collect()}
+    assert set(got) == set(want) and got
+    for key, (actual, forecast) in want.items():
+        assert got[key][0] == pytest.approx(actual, rel=1e-12)
+        assert got[key][1] == pytest.approx(forecast, rel=1e-8)
