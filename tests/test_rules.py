@@ -225,3 +225,17 @@ def test_running_level_skips_nulls_and_puts_undated_rows_last(spark):
                                 (4, dt.date(2024, 1, 1), None, "A"), (6, dt.date(2024, 1, 1), D("7"), None)])
     got = {r["obs_id"]: r["level"] for r in observations.observation_series(o).collect()}
     assert got == {4: None, 5: None, 1: D("2"), 3: D("3"), 2: D("13"), 6: D("7")}
+
+
+def test_source_relation_columns_conform_to_the_canonical_schema(spark):
+    from quorum.sources.extract import Relation, conform
+
+    # made-up source rows with the source system's own column names
+    raw = spark.createDataFrame([("G1", "2024-01-05 00:00:00", "10.50")],
+                                "`Numero Guia` string, `Data Pagamento` string, `Vlr Pago Total` string")
+    relation = Relation("payments", "SFNH03", {"slip_no": "Numero Guia", "paid_on": "Data Pagamento",
+                                               "amount": "Vlr Pago Total"}, {"source": "h03"})
+    out = conform(raw, relation)
+    assert [(f.name, f.dataType) for f in out.schema] == [(f.name, f.dataType) for f in PAYMENTS]
+    row = out.collect()[0]
+    assert (row["slip_no"], row["source"], row["amount"], row["reg_no"]) == ("G1", "h03", D("10.5000"), None)
