@@ -232,9 +232,9 @@ def test_source_relation_columns_conform_to_the_canonical_schema(spark):
 
     # made-up source rows with the source system's own column names
     raw = spark.createDataFrame([("G1", "2024-01-05 00:00:00", "10.50")],
-                                "`Numero Guia` string, `Data Pagamento` string, `Vlr Pago Total` string")
-    relation = Relation("payments", "SFNH03", {"slip_no": "Numero Guia", "paid_on": "Data Pagamento",
-                                               "amount": "Vlr Pago Total"}, {"source": "h03"})
+                                "`Slip No.` string, `Paid Date` string, `Paid Value` string")
+    relation = Relation("payments", "LEDGER..PAYMENTS_A", {"slip_no": "Slip No.", "paid_on": "Paid Date",
+                                                           "amount": "Paid Value"}, {"source": "h03"})
     out = conform(raw, relation)
     assert [(f.name, f.dataType) for f in out.schema] == [(f.name, f.dataType) for f in PAYMENTS]
     row = out.collect()[0]
