@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quorum.sources.schemas import SCHEMAS
@@ -39,14 +40,17 @@ def check_schema(found: T.StructType, declared: T.StructType, name: str) -> None
 def read_table(spark: SparkSession, data_dir: str, name: str, validate: bool = True) -> DataFrame:
     """Scans one raw table with its declared schema.
 
-    With ``validate`` the Parquet footer schema is compared with the declared one first (a
-    metadata read, no data scanned). Column pruning and filter pushdown reach the scan as usual.
+    With ``validate`` the file schema (from a Parquet footer, no data read) is compared with the
+    declared one and the declared columns are selected from that same scan, so the files are
+    listed once. Column pruning and filter pushdown reach the scan as usual.
     """
     declared = SCHEMAS[name]
     path = table_path(data_dir, name)
-    if validate:
-        check_schema(spark.read.parquet(path).schema, declared, name)
-    return spark.read.schema(declared).parquet(path)
+    if not validate:
+        return spark.read.schema(declared).parquet(path)
+    df = spark.read.parquet(path)
+    check_schema(df.schema, declared, name)
+    return df.select(*[F.col(f.name) for f in declared.fields])
 
 
 def read_tables(spark: SparkSession, data_dir: str, names: Iterable[str]) -> dict[str, DataFrame]:
