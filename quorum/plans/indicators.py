@@ -37,23 +37,35 @@ def _kind_of_ledger():
     return expr
 
 
-def debtor_ids(debts: DataFrame) -> DataFrame:
-    """Distinct (kind, reg_key) of instalment-zero debts in the professional and firm ledgers."""
+def debtor_rows(debts: DataFrame) -> DataFrame:
+    """(kind, reg_key) of every instalment-zero debt in the professional and firm ledgers."""
     ledgers = [ledger for _, _, ledger in DELINQUENCY_CATEGORIES]
     return (debts.where(F.col("ledger").isin(ledgers) & (F.col("installment_no") == 0))
-            .select(_kind_of_ledger().alias("kind"), norm_id(F.col("reg_no")).alias("reg_key"))
-            .distinct())
+            .select(_kind_of_ledger().alias("kind"), norm_id(F.col("reg_no")).alias("reg_key")))
+
+
+def debtor_ids(debts: DataFrame) -> DataFrame:
+    """Distinct (kind, reg_key) of instalment-zero debtors."""
+    return debtor_rows(debts).distinct()
 
 
 def delinquency_rate(professionals: DataFrame, firms: DataFrame, debts: DataFrame) -> DataFrame:
-    """category, active_debtors, active_total, percent; rows Profissionais and Sociedades."""
+    """category, active_debtors, active_total, percent; rows Profissionais and Sociedades.
+
+    Active rows and debtor ids are stacked and grouped once by (kind, id): each register and the
+    debts are scanned once, and no join is needed to tell which debtors are active.
+    """
     spark = professionals.sparkSession
-    active = active_ids(professionals, firms)
-    totals = active.groupBy("kind").agg(F.count(F.lit(1)).alias("active_total"))
-    debtors = (debtor_ids(debts).join(active.distinct(), ["kind", "reg_key"], "left_semi")
-               .groupBy("kind").agg(F.count(F.lit(1)).alias("active_debtors")))
+    active = active_ids(professionals, firms).select("kind", "reg_key", F.lit(1).alias("_rows"),
+                                                     F.lit(False).alias("_debtor"))
+    owing = debtor_rows(debts).select("kind", "reg_key", F.lit(0).alias("_rows"), F.lit(True).alias("_debtor"))
+    per_id = (active.unionByName(owing).groupBy("kind", "reg_key")
+              .agg(F.sum("_rows").alias("_rows"), F.max("_debtor").alias("_debtor")))
+    counts = per_id.groupBy("kind").agg(
+        F.sum("_rows").alias("active_total"),
+        F.count(F.when((F.col("_rows") > 0) & F.col("_debtor"), F.lit(1))).alias("active_debtors"))
     labels = literal_table(spark, [(k, c) for k, c, _ in DELINQUENCY_CATEGORIES], "kind string, category string")
-    out = labels.join(totals, "kind", "left").join(debtors, "kind", "left")
+    out = labels.join(counts, "kind", "left")
     debt = F.coalesce("active_debtors", F.lit(0)).cast("bigint")
     total = F.coalesce("active_total", F.lit(0)).cast("bigint")
     return out.select("category", debt.alias("active_debtors"), total.alias("active_total"),
