@@ -16,9 +16,9 @@ from quorum.operators.trend import fit_trend
 from quorum.plans.sqltext import box_plot_sql
 from quorum.sources.tables import read_table
 
-# Undated observations of a category are split into runs of this many consecutive ids, so the
+# Undated observations of a category are split into runs of 2^20 consecutive ids, so the
 # block holding them stays bounded however many there are.
-UNDATED_BLOCK_IDS = 1 << 20
+UNDATED_BLOCK_BITS = 20
 
 
 def observation_series(observations: DataFrame) -> DataFrame:
@@ -28,7 +28,7 @@ def observation_series(observations: DataFrame) -> DataFrame:
     category (undated rows: runs of ids), so the running sum never holds a whole category in a task.
     """
     obs = observations.select("obs_id", "observed_on", "category", "value").withColumn(
-        "_id_run", F.when(F.col("observed_on").isNull(), F.floor(F.col("obs_id") / UNDATED_BLOCK_IDS)))
+        "_id_run", F.when(F.col("observed_on").isNull(), F.shiftright(F.col("obs_id"), UNDATED_BLOCK_BITS)))
     out = blocked_running_sum(obs, ["category"], ["observed_on", "_id_run"], [F.col("obs_id").asc()],
                               "value", "level")
     return out.select("obs_id", "observed_on", "category", "value", "level")

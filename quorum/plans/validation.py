@@ -61,9 +61,13 @@ def orphan_addresses(addresses: DataFrame, professionals: DataFrame, firms: Data
     owners = (professionals.select(F.lit("professional").alias("kind"), norm_id(F.col("reg_no")).alias("reg_key"))
               .unionByName(firms.select(F.lit("firm").alias("kind"), norm_id(F.col("reg_no")).alias("reg_key")))
               .distinct())
-    candidates = (addresses.select("kind", norm_id(F.col("reg_no")).alias("reg_key"))
-                  .where(F.col("reg_key").isNull() | F.col("kind").isin("professional", "firm")))
-    return (candidates.join(owners, ["kind", "reg_key"], "left_anti")
+    keyed = addresses.select("kind", norm_id(F.col("reg_no")).alias("reg_key"))
+    # rows without an owner are orphans outright; keeping them out of the anti join stops them
+    # from all hashing into one shuffle partition
+    unowned = keyed.where(F.col("reg_key").isNull())
+    unmatched = (keyed.where(F.col("reg_key").isNotNull() & F.col("kind").isin("professional", "firm"))
+                 .join(owners, ["kind", "reg_key"], "left_anti"))
+    return (unowned.unionByName(unmatched)
             .groupBy("kind", F.col("reg_key").alias("reg_no")).agg(F.count(F.lit(1)).alias("row_count")))
 
 
