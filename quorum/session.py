@@ -68,12 +68,13 @@ def job_folder(spark: SparkSession, job: str) -> str:
 
 
 def reliable_checkpoint(df: DataFrame) -> DataFrame:
-    """Materialises ``df`` in the shared checkpoint folder and cuts its lineage.
+    """Writes ``df`` once as Parquet under the shared folder and returns a scan of it.
 
     Used where a plan reads an expensive intermediate several times: later stages and retried
     tasks read the written files instead of recomputing (or losing, with an executor) the input.
+    The files belong to this run's folder under ``spark.checkpoint.dir``.
     """
     spark = df.sparkSession
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(f"{shared_root(spark)}/quorum/checkpoints")
-    return df.checkpoint(eager=True)
+    path = f"{job_folder(spark, 'checkpoints')}/{new_run_id()}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
