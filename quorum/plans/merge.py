@@ -9,7 +9,8 @@ neither read nor rewritten.
 
 The run commits in two steps: its new keys first, then the daily months carrying the run's mark.
 Keys of a run whose daily commit is missing are ignored, so a run stopped half way is simply
-redone by the next run: nothing is lost and nothing counted twice.
+redone by the next run: nothing is lost and nothing counted twice. A run that finds no new
+payment commits only its mark.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ from quorum.sources.publish import ReportStore
 
 DAILY_TABLE = "daily_revenue"
 SEEN_TABLE = "seen_payments"
+MARK_TABLE = "merge_marks"
 
 DAILY_SCHEMA = T.StructType([
     T.StructField("paid_on", T.TimestampNTZType()),
@@ -48,8 +50,9 @@ _SEEN_KEY = ["source", "slip_key", "paid_on", "amount_missing", "amount_key", "p
 
 
 def last_mark(store: ReportStore) -> dt.datetime | None:
-    """recorded_at bound of the last committed run (one manifest row read)."""
-    rows = store.last_mark(DAILY_TABLE).collect()
+    """recorded_at bound of the last committed run (a small manifest read)."""
+    commits = store.manifest(DAILY_TABLE).unionByName(store.manifest(MARK_TABLE))
+    rows = commits.orderBy(F.col("committed_at").desc(), F.col("run").desc()).select("mark").limit(1).collect()
     return dt.datetime.fromisoformat(rows[0]["mark"]) if rows and rows[0]["mark"] else None
 
 
@@ -86,6 +89,9 @@ def merge_payments(store: ReportStore, payments: DataFrame, bound: dt.datetime,
     store.publish(SEEN_TABLE, keys.join(seen, _SEEN_KEY, "left_anti"), run_id, partition_by="paid_month")
     # totals come from the keys this run stored, read back, so they match the seen store exactly
     stored = spark.read.schema(SEEN_SCHEMA).parquet(f"{store.table_path(SEEN_TABLE)}/run={run_id}")
+    if stored.limit(1).count() == 0:
+        marker = spark.range(1).select(F.lit(bound.isoformat()).alias("mark"))
+        return store.publish(MARK_TABLE, marker, run_id, mark=bound.isoformat())
     amount = F.when(~F.col("amount_missing"), F.col("amount_key"))
     delta = stored.groupBy("paid_on").agg(sum_or_zero(amount).alias("delta"))
     return add_to_daily(store, delta, run_id, bound.isoformat())
