@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quorum.functions.display import format_month
-from quorum.functions.exprs import SUM_TYPE, percent_growth, sum_or_zero, to_millions
+from quorum.functions.exprs import percent_growth, sum_or_zero, to_millions
 from quorum.operators.quantiles import box_summary
 from quorum.operators.trend import fit_trend
 from quorum.plans.payments import (
