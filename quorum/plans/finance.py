@@ -13,10 +13,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quorum.functions.display import format_month
-from quorum.functions.exprs import percent_growth, sum_or_zero, to_millions
+from quorum.functions.exprs import month_start, percent_growth, sum_or_zero, to_millions
 from quorum.operators.quantiles import box_summary
 from quorum.operators.trend import fit_trend
 from quorum.plans.payments import (
+    DEDUP_KEY,
     DEFAULT_SINCE,
     KEPT_PAYMENTS_SQL,
     distinct_payments,
@@ -123,6 +124,27 @@ def revenue_forecast_by_source(payments: DataFrame, since: str | dt.date = DEFAU
         "source", "x", "month", "total", "trend", "is_forecast")
 
 
+# Payer kinds by the first letter of the registration number.
+PAYER_KINDS = {"P": "professional", "F": "firm", "X": "unregistered"}
+
+
+def revenue_by_payer_kind(payments: DataFrame, since: str | dt.date = DEFAULT_SINCE) -> DataFrame:
+    """Kept revenue per month and payer kind (professional, firm, unregistered, unknown):
+    month, payer_kind, payment_count, total.
+
+    The payer travels with the de-duplication (the largest normalised reg_no among a payment's
+    copies), so the kind costs no extra shuffle.
+    """
+    payer = F.upper(F.rtrim(F.col("reg_no")))
+    per_payment = (kept_lines(payments, since).groupBy(*DEDUP_KEY).agg(F.max(payer).alias("_payer")))
+    kind = F.lit("unknown")
+    for prefix, label in reversed(list(PAYER_KINDS.items())):
+        kind = F.when(F.col("_payer").startswith(prefix), F.lit(label)).otherwise(kind)
+    return (per_payment.withColumn("month", month_start(F.col("paid_on")))
+            .groupBy("month", kind.alias("payer_kind"))
+            .agg(F.count(F.lit(1)).alias("payment_count"), sum_or_zero("amount").alias("total")))
+
+
 def revenue_forecast_backtest(payments: DataFrame, since: str | dt.date = DEFAULT_SINCE, degree: int = 3,
                               holdout: int = 3) -> DataFrame:
     """Held-out accuracy of the revenue trend: for every year, the trend is fitted without the
@@ -230,6 +252,10 @@ def run_revenue_forecast_by_source(spark: SparkSession, data_dir: str) -> DataFr
     return revenue_forecast_by_source(read_table(spark, data_dir, "payments"))
 
 
+def run_revenue_by_payer_kind(spark: SparkSession, data_dir: str) -> DataFrame:
+    return revenue_by_payer_kind(read_table(spark, data_dir, "payments"))
+
+
 def run_revenue_forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue_forecast_backtest(read_table(spark, data_dir, "payments"))
 
@@ -302,3 +328,17 @@ SELECT c.month, c.payment_count, coalesce(p.payer_count, 0) AS payer_count FROM
 """
 
 PAYMENT_AMOUNT_DISTRIBUTION_SQL = box_plot_sql(f"SELECT source AS g, amount AS v FROM ({KEPT_PAYMENTS_SQL})", "source")
+
+REVENUE_BY_PAYER_KIND_SQL = """
+WITH p AS (
+  SELECT source, upper(rtrim(slip_no)) AS k, paid_on, amount, max(upper(rtrim(reg_no))) AS payer
+  FROM payments
+  WHERE paid_on >= TIMESTAMP '2020-01-01' AND slip_no IS NOT NULL AND trim(slip_no) <> ''
+    AND (source <> 'h05' OR amount > 1)
+  GROUP BY 1, 2, 3, 4)
+SELECT CAST(date_trunc('month', paid_on) AS DATE) AS month,
+       CASE WHEN payer LIKE 'P%' THEN 'professional' WHEN payer LIKE 'F%' THEN 'firm'
+            WHEN payer LIKE 'X%' THEN 'unregistered' ELSE 'unknown' END AS payer_kind,
+       count(*) AS payment_count, CAST(coalesce(sum(amount), 0) AS DECIMAL(29,4)) AS total
+FROM p GROUP BY 1, 2
+"""

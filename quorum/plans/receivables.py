@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quorum.functions.display import format_thousands
@@ -97,6 +97,21 @@ def receivables_aging_buckets(debts: DataFrame, debit_codes: DataFrame, as_of: s
             .agg(F.count(F.lit(1)).alias("row_count"), sum_or_zero("amount").alias("total")))
 
 
+def top_debtors(debts: DataFrame, top: int = 10) -> DataFrame:
+    """The ``top`` registrants owing the most per ledger (all rows of the ledger, NULL ids left out):
+    ledger, rank, reg_no (normalised), debt_rows, total. Ties go to the smaller reg_no.
+
+    Totals are aggregated per (ledger, registrant) with map-side combining; the ranking window is
+    limited per partition before its shuffle, so only ``top`` rows per ledger and task move.
+    """
+    owed = (debts.where(F.col("reg_no").isNotNull())
+            .groupBy("ledger", norm_id(F.col("reg_no")).alias("reg_no"))
+            .agg(F.count(F.lit(1)).alias("debt_rows"), sum_or_zero("amount").alias("total")))
+    order = Window.partitionBy("ledger").orderBy(F.col("total").desc(), F.col("reg_no").asc())
+    ranked = owed.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
+    return ranked.select("ledger", F.col("rank").cast("int").alias("rank"), "reg_no", "debt_rows", "total")
+
+
 def debt_stock(debts: DataFrame, debit_codes: DataFrame) -> DataFrame:
     """Unsplit professional debts (ledger a01) by due year: due_year, debt_count, total, total_millions."""
     return (unsplit_rows(debts, debit_codes, [PROFESSIONAL_LEDGER])
@@ -208,6 +223,10 @@ def run_receivables_aging_buckets(spark: SparkSession, data_dir: str) -> DataFra
     return receivables_aging_buckets(*_debts(spark, data_dir))
 
 
+def run_top_debtors(spark: SparkSession, data_dir: str) -> DataFrame:
+    return top_debtors(read_table(spark, data_dir, "debts"))
+
+
 def run_debt_stock(spark: SparkSession, data_dir: str) -> DataFrame:
     return debt_stock(*_debts(spark, data_dir))
 
@@ -302,6 +321,16 @@ SELECT ledger,
 FROM ({_INSTALMENTS}) GROUP BY 1, 2
 """
 
+TOP_DEBTORS_SQL = """
+SELECT ledger, CAST(rank AS INTEGER) AS rank, reg_no, debt_rows, total FROM (
+  SELECT ledger, reg_no, debt_rows, total,
+         row_number() OVER (PARTITION BY ledger ORDER BY total DESC, reg_no ASC) AS rank
+  FROM (SELECT ledger, upper(rtrim(reg_no)) AS reg_no, count(*) AS debt_rows,
+               CAST(coalesce(sum(amount), 0) AS DECIMAL(29,4)) AS total
+        FROM debts WHERE reg_no IS NOT NULL GROUP BY 1, 2))
+WHERE rank <= 10
+"""
+
 DEBT_STOCK_SQL = f"""
 SELECT CAST(year(due_on) AS INTEGER) AS due_year, count(*) AS debt_count,
        CAST(coalesce(sum(amount), 0) AS DECIMAL(29,4)) AS total,
