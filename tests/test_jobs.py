@@ -88,3 +88,18 @@ def test_merge_redoes_an_interrupted_run(spark, data_root):
     merge.merge_payments(store, payments, top)
     ok, message = compare(merge.published_daily(store), duck(data_dir), finance.DAILY_REVENUE_SQL)
     assert ok, message
+
+
+def test_ingest_registry_round_trip(spark, data_root):
+    data_dir, out = f"{data_root}/odd", fresh_dir()
+    counts = {r["table"]: r["row_count"] for r in ingest.ingest_registry(spark, data_dir, out).collect()}
+    for name in ("professionals", "firms", "students", "addresses"):
+        raw = spark.read.parquet(f"{data_dir}/{name}.parquet")
+        assert counts[name] == raw.count()
+    written = spark.read.parquet(f"{out}/addresses")
+    assert written.where("reg_no <> upper(rtrim(reg_no))").count() == 0
+    assert written.where("is_active <> upper(rtrim(is_active))").count() == 0
+    students = spark.read.parquet(f"{out}/students")
+    assert students.where("graduated_on IS NOT NULL AND graduated_date IS NULL"
+                          " AND graduated_on RLIKE '^[0-9]{4}-[0-9]{2}-[0-9]{2}$'"
+                          " AND try_to_date(graduated_on, 'yyyy-MM-dd') IS NOT NULL").count() == 0

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from quorum.operators.trend import fit_trend
-from quorum.plans import finance
+from quorum.plans import finance, observations
 
 
 def numpy_fit(y, degree=3, horizon=8):
@@ -124,3 +124,65 @@ def test_forecast_backtest_matches_numpy_on_extracts(spark, data_root):
     for key, (actual, forecast) in want.items():
         assert got[key][0] == pytest.approx(actual, rel=1e-12)
         assert got[key][1] == pytest.approx(forecast, rel=1e-8)
+
+
+def next_months(last, count):
+    out = []
+    for step in range(1, count + 1):
+        month_no = last.month - 1 + step
+        out.append(dt.date(last.year + month_no // 12, month_no % 12 + 1, 1))
+    return out
+
+
+def check_series(got_rows, key, series, horizon):
+    """Every series' fitted and forecast rows against NumPy, months included."""
+    got = {}
+    for r in got_rows:
+        got.setdefault(r[key], []).append(r)
+    assert set(got) == set(series)
+    for k, points in series.items():
+        rows = sorted(got[k], key=lambda r: r["x"])
+        assert len(rows) == len(points) + horizon
+        want = numpy_fit([t for _, t in points], 3, horizon)
+        months = [m for m, _ in points] + next_months(points[-1][0], horizon)
+        for r in rows:
+            assert r["month"] == months[r["x"]]
+            assert r["trend"] == pytest.approx(want[r["x"]], rel=1e-8, abs=1e-6)
+
+
+def duck_series(data_dir, table, sql):
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{data_dir}/{table}.parquet')")
+    series = {}
+    for key, month, total in con.sql(sql).fetchall():
+        series.setdefault(key, []).append((month, total))
+    return series
+
+
+def test_trend_by_year_matches_numpy_for_every_year(spark, data_root):
+    data_dir = f"{data_root}/sf0.01"
+    series = duck_series(data_dir, "payments", f"""
+        WITH kept AS ({finance.KEPT_PAYMENTS_SQL})
+        SELECT CAST(year(paid_on) AS INTEGER), CAST(date_trunc('month', paid_on) AS DATE), CAST(sum(amount) AS DOUBLE)
+        FROM kept GROUP BY 1, 2 ORDER BY 1, 2""")
+    check_series(finance.run_revenue_trend_by_year(spark, data_dir).collect(), "year", series, 0)
+
+
+def test_forecast_by_source_matches_numpy(spark, data_root):
+    data_dir = f"{data_root}/sf0.01"
+    series = duck_series(data_dir, "payments", f"""
+        WITH kept AS ({finance.KEPT_PAYMENTS_SQL}),
+        m AS (SELECT source, CAST(date_trunc('month', paid_on) AS DATE) AS month, sum(amount) AS total
+              FROM kept GROUP BY 1, 2)
+        SELECT source, month, CAST(total AS DOUBLE) FROM m
+        WHERE year(month) = (SELECT max(year(month)) FROM m m2 WHERE m2.source = m.source) ORDER BY 1, 2""")
+    check_series(finance.run_revenue_forecast_by_source(spark, data_dir).collect(), "source", series, 8)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_observation_trend_matches_numpy(spark, data_root, folder):
+    data_dir = f"{data_root}/{folder}"
+    series = duck_series(data_dir, "observations", """
+        SELECT category, CAST(date_trunc('month', observed_on) AS DATE), CAST(coalesce(sum(value), 0) AS DOUBLE)
+        FROM observations WHERE observed_on IS NOT NULL GROUP BY 1, 2 ORDER BY 1 NULLS FIRST, 2""")
+    check_series(observations.run_observation_monthly_trend(spark, data_dir).collect(), "category", series, 8)
