@@ -113,8 +113,8 @@ def delinquency_by_district(professionals: DataFrame, addresses: DataFrame, debt
                                & is_flag(F.col("is_mailing"), "SIM"))
                .select(norm_id(F.col("reg_no")).alias("reg_key"),
                        codes.decode_district(F.col("district_code")).alias("district"))
-               .join(active, "reg_key", "left_semi")
-               .distinct())
+               .distinct()
+               .join(active, "reg_key", "left_semi"))
     debtors = (debtor_ids(debts).where(F.col("kind") == "professional").select("reg_key")
                .withColumn("_debtor", F.lit(1)))
     flagged = located.join(debtors, "reg_key", "left")

@@ -16,20 +16,21 @@ from quorum.operators.trend import fit_trend
 from quorum.plans.sqltext import box_plot_sql
 from quorum.sources.tables import read_table
 
-# Undated observations of a category are split into runs of 2^20 consecutive ids, so the
-# block holding them stays bounded however many there are.
-UNDATED_BLOCK_BITS = 20
+# Within a day (and among undated rows) observations are split into runs of 2^20 consecutive ids,
+# so a day holding a large share of a category's rows is still spread over many tasks.
+ID_RUN_BITS = 20
 
 
 def observation_series(observations: DataFrame) -> DataFrame:
     """Every observation with its category's running level: obs_id, observed_on, category, value, level.
 
-    Order within a category: observed_on (NULLs last), then obs_id. Blocks are one day of one
-    category (undated rows: runs of ids), so the running sum never holds a whole category in a task.
+    Order within a category: observed_on (NULLs last), then obs_id. Blocks are days of a category
+    and sub-blocks runs of ids within a day, so the running sum never holds a whole category, or
+    a whole day, in one task.
     """
-    obs = observations.select("obs_id", "observed_on", "category", "value").withColumn(
-        "_id_run", F.when(F.col("observed_on").isNull(), F.shiftright(F.col("obs_id"), UNDATED_BLOCK_BITS)))
-    out = blocked_running_sum(obs, ["category"], ["observed_on", "_id_run"], [F.col("obs_id").asc()],
+    obs = (observations.select("obs_id", "observed_on", "category", "value")
+           .withColumn("_id_run", F.shiftright(F.col("obs_id"), ID_RUN_BITS)))
+    out = blocked_running_sum(obs, ["category"], ["observed_on"], ["_id_run"], [F.col("obs_id").asc()],
                               "value", "level")
     return out.select("obs_id", "observed_on", "category", "value", "level")
 

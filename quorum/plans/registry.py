@@ -130,34 +130,35 @@ def students_by_graduation_year(students: DataFrame) -> DataFrame:
 
 
 def mailing_addresses_of_active(addresses: DataFrame, professionals: DataFrame, firms: DataFrame) -> DataFrame:
-    """Active mailing addresses whose owner is an active registrant of the address's kind.
+    """Active mailing addresses of active registrants of the address's kind, counted per owner and label.
 
-    Returns kind, reg_key and district (label). One semi join against the active ids of both
-    registers; the planner broadcasts the id side when it is small and shuffles otherwise.
+    Returns kind, reg_key, district (label) and address_rows. Addresses are first combined per
+    (kind, owner, label) on the map side, so an owner with very many address rows reaches the
+    semi join as one row; the planner broadcasts the id side when small and shuffles otherwise.
     """
     ids = active_ids(professionals, firms).distinct()
     mailing = (addresses.where(is_flag(F.col("is_active"), "SIM") & is_flag(F.col("is_mailing"), "SIM"))
-               .select("kind", norm_id(F.col("reg_no")).alias("reg_key"),
-                       codes.decode_district(F.col("district_code")).alias("district")))
+               .groupBy("kind", norm_id(F.col("reg_no")).alias("reg_key"),
+                        codes.decode_district(F.col("district_code")).alias("district"))
+               .agg(F.count(F.lit(1)).alias("address_rows")))
     return mailing.join(ids, ["kind", "reg_key"], "left_semi")
 
 
-def district_coverage(addresses: DataFrame, professionals: DataFrame, firms: DataFrame) -> DataFrame:
-    """Qualifying address rows per district label: district, professionals, firms (NULL for an empty side)."""
-    rows = mailing_addresses_of_active(addresses, professionals, firms)
+def _per_district(rows: DataFrame, weight) -> DataFrame:
     kind = F.col("kind")
     return rows.groupBy("district").agg(
-        F.sum(F.when(kind == "professional", F.lit(1))).cast("bigint").alias("professionals"),
-        F.sum(F.when(kind == "firm", F.lit(1))).cast("bigint").alias("firms"))
+        F.sum(F.when(kind == "professional", weight)).cast("bigint").alias("professionals"),
+        F.sum(F.when(kind == "firm", weight)).cast("bigint").alias("firms"))
+
+
+def district_coverage(addresses: DataFrame, professionals: DataFrame, firms: DataFrame) -> DataFrame:
+    """Qualifying address rows per district label: district, professionals, firms (NULL for an empty side)."""
+    return _per_district(mailing_addresses_of_active(addresses, professionals, firms), F.col("address_rows"))
 
 
 def district_distinct_registrants(addresses: DataFrame, professionals: DataFrame, firms: DataFrame) -> DataFrame:
     """Distinct qualifying registrants per district label: district, professionals, firms."""
-    rows = mailing_addresses_of_active(addresses, professionals, firms).distinct()
-    kind = F.col("kind")
-    return rows.groupBy("district").agg(
-        F.sum(F.when(kind == "professional", F.lit(1))).cast("bigint").alias("professionals"),
-        F.sum(F.when(kind == "firm", F.lit(1))).cast("bigint").alias("firms"))
+    return _per_district(mailing_addresses_of_active(addresses, professionals, firms), F.lit(1))
 
 
 def open_desk_cases(cases: DataFrame, as_of: str | dt.date | None = None) -> DataFrame:

@@ -239,3 +239,18 @@ def test_source_relation_columns_conform_to_the_canonical_schema(spark):
     assert [(f.name, f.dataType) for f in out.schema] == [(f.name, f.dataType) for f in PAYMENTS]
     row = out.collect()[0]
     assert (row["slip_no"], row["source"], row["amount"], row["reg_no"]) == ("G1", "h03", D("10.5000"), None)
+
+
+@pytest.mark.parametrize("bits", [0, 3])
+def test_running_level_with_many_sub_blocks(spark, data_root, bits):
+    from pyspark.sql import functions as F
+
+    from compare import compare, duck
+    from quorum.operators.running import blocked_running_sum
+
+    data_dir = f"{data_root}/odd"
+    obs = spark.read.parquet(f"{data_dir}/observations.parquet").withColumn("_id_run", F.shiftright("obs_id", bits))
+    out = blocked_running_sum(obs, ["category"], ["observed_on"], ["_id_run"], [F.col("obs_id").asc()],
+                              "value", "level").select("obs_id", "observed_on", "category", "value", "level")
+    ok, message = compare(out, duck(data_dir), observations.OBSERVATION_SERIES_SQL)
+    assert ok, message
