@@ -12,8 +12,10 @@ whole group in one task, which does not survive a group holding a third of a 100
    distinct values, offset by the bucket's start, gives the value at each wanted rank.
 
 Both steps are grouped counts with map-side combining plus a join against at most six rows per
-group, so no task holds more than one narrow bucket's distinct values. Whiskers and outliers
-then come from one more conditional aggregate.
+group, so no task holds more than one narrow bucket's distinct values: a bucket around a value v
+spans |v| * 2^-12, so for money with four decimals below R$ 1 million that is at most about 2.5
+million distinct amounts, however many rows share them. Whiskers and outliers then come from one
+more conditional aggregate.
 """
 
 from __future__ import annotations
