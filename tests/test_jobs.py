@@ -103,3 +103,30 @@ def test_ingest_registry_round_trip(spark, data_root):
     assert students.where("graduated_on IS NOT NULL AND graduated_date IS NULL"
                           " AND graduated_on RLIKE '^[0-9]{4}-[0-9]{2}-[0-9]{2}$'"
                           " AND try_to_date(graduated_on, 'yyyy-MM-dd') IS NOT NULL").count() == 0
+
+
+def test_ingest_rerun_replaces_its_partitions(spark, data_root):
+    delivery, out = f"{data_root}/odd/payments.parquet", fresh_dir()
+    first = ingest.ingest_payments(spark, delivery, out).count()
+    again = ingest.ingest_payments(spark, delivery, out).count()
+    assert first == again == spark.read.parquet(f"{out}/payments").count()
+    rejected = spark.read.parquet(f"{out}/quarantine/payments").count()
+    assert first + rejected == spark.read.parquet(delivery).count()
+
+
+def test_finance_refresh_rerun_publishes_the_same_tables(spark, data_root):
+    from quorum.plans import refresh
+    from quorum.sources.tables import read_tables
+
+    store = ReportStore(spark, fresh_dir())
+    tables = read_tables(spark, f"{data_root}/odd", ["payments", "debts", "debit_codes"])
+    first = {r["report"]: r["row_count"] for r in refresh.finance_refresh(spark, tables, store).collect()}
+    snapshot = {name: sorted(map(tuple, store.current(name, finance.daily_revenue(tables["payments"]).schema)
+                                 .collect())) for name in ["daily_revenue"]}
+    second = {r["report"]: r["row_count"] for r in refresh.finance_refresh(spark, tables, store).collect()}
+    assert first == second and len(first) == 6
+    assert sorted(map(tuple, store.current("daily_revenue", finance.daily_revenue(tables["payments"]).schema)
+                      .collect())) == snapshot["daily_revenue"]
+    monthly = store.current("monthly_revenue", finance.monthly_revenue(tables["payments"]).schema)
+    assert sorted(map(tuple, monthly.collect())) == sorted(map(tuple, finance.monthly_revenue(tables["payments"])
+                                                               .collect()))
