@@ -16,6 +16,7 @@ import sys
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quorum.plans import finance, indicators, ingest, observations, receivables, refresh, registry, validation
 from quorum.session import build_session
@@ -53,7 +54,8 @@ def main(argv: list[str] | None = None) -> int:
     if args.out:
         result.write.mode("overwrite").parquet(args.out)
     else:
-        result.show(args.show, truncate=False)
+        # reports are keyed sets; order them for reading only
+        result.orderBy(*[F.col(c).asc_nulls_last() for c in result.columns[:2]]).show(args.show, truncate=False)
     return 0
 
 
