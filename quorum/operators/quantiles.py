@@ -3,46 +3,62 @@
 A box plot needs the values at a few ranks of each group (quartiles interpolated at index
 p*n - 0.5, clamped to [0, n-1]). Ranking every row with a window partitioned by the group puts a
 whole group in one task, which does not survive a group holding a third of a 100 TB table.
-``box_summary`` instead finds the values at the wanted ranks by narrowing buckets:
-
-1. every value gets an order-preserving bucket (sign, binary exponent and 12 mantissa bits, a
-   relative width of 2^-12). Bucket counts per group form a small table (a few thousand rows
-   per group); a running count over it tells which bucket holds each wanted rank.
-2. rows of those few buckets only are counted per exact value; a running count over those
-   distinct values, offset by the bucket's start, gives the value at each wanted rank.
-
-Both steps are grouped counts with map-side combining plus a join against at most six rows per
-group, so no task holds more than one narrow bucket's distinct values: a bucket around a value v
-spans |v| * 2^-12, so for money with four decimals below R$ 1 million that is at most about 2.5
-million distinct amounts, however many rows share them. Whiskers and outliers then come from one
-more conditional aggregate.
+``values_at_ranks`` finds the values at the wanted ranks by narrowing order-preserving buckets
+(sign, binary exponent, then 12, 24, 36 or 48 mantissa bits):
+
+1. bucket counts, minima and maxima per group form a small table; a running count over it tells
+   which bucket holds each wanted rank (at most six buckets per group);
+2. a wanted bucket whose distinct values could exceed ``max_distinct`` (bounded by its count and,
+   for decimals and integers, by (max - min) / unit + 1) is split by 12 more mantissa bits, using
+   only its own rows, until it is small enough or 48 bits are used;
+3. rows of the final buckets are counted per exact value; a running count over those distinct
+   values, offset by the bucket's start, gives the value at each wanted rank.
+
+Every step is a grouped count with map-side combining and a broadcast join against at most six
+rows per group; only those small bucket tables reach the driver between steps. No task holds more
+than one final bucket's distinct values. Whiskers and outliers then come from one more
+conditional aggregate.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quorum.operators.keys import restore_keys, split_keys
 
 QUARTILES = (0.25, 0.5, 0.75)
-_BUCKET = ["_k_sign", "_k_exp", "_k_mant"]
-_MANTISSA_STEPS = 4096.0
+LEVEL_BITS = 12
+MAX_LEVEL = 4
+MAX_DISTINCT = 2_000_000
+_SCALE = ["_k_sign", "_k_exp"]
 
 
-def _bucket_columns(v: Column) -> dict[str, Column]:
-    """Order-preserving bucket keys of a numeric value (monotone non-decreasing in the value)."""
-    d = v.cast("double")
+def _bucket(level: int) -> Column:
+    """Bucket within (sign, exponent) at ``level``: the top 12*level mantissa bits, order-preserving."""
+    steps = float(1 << (LEVEL_BITS * level))
+    return (F.col("_k_sign") * F.floor((F.col("_k_m") - 1.0) * steps)).cast("long")
+
+
+def _prepare(df: DataFrame, keys: list[str], value: str) -> DataFrame:
+    d = F.col("_v").cast("double")
     a = F.abs(d)
-    sign = F.signum(d).cast("int")
     e = F.when(a > 0, F.floor(F.log2(a))).otherwise(F.lit(0)).cast("int")
-    m = F.when(a > 0, a / F.pow(F.lit(2.0), e)).otherwise(F.lit(1.0))
-    steps = F.floor((m - 1.0) * _MANTISSA_STEPS)
-    return {
+    sign = F.signum(d).cast("int")
+    return df.select(*keys, F.col(value).alias("_v")).withColumns({
         "_k_sign": sign,
         "_k_exp": (sign * e).cast("int"),
-        "_k_mant": (sign * steps).cast("int"),
-    }
+        "_k_m": F.when(a > 0, a / F.pow(F.lit(2.0), e)).otherwise(F.lit(1.0)),
+    })
+
+
+def _unit(data_type: T.DataType) -> float | None:
+    if isinstance(data_type, T.DecimalType):
+        return 10.0 ** -data_type.scale
+    if isinstance(data_type, (T.IntegerType, T.LongType, T.ShortType, T.ByteType)):
+        return 1.0
+    return None
 
 
 def _wanted_ranks(n: Column, probs: tuple[float, ...]) -> Column:
@@ -55,41 +71,96 @@ def _wanted_ranks(n: Column, probs: tuple[float, ...]) -> Column:
     return F.array_distinct(F.array(*ranks))
 
 
-def values_at_ranks(df: DataFrame, keys: list[str], value: str, probs: tuple[float, ...] = QUARTILES) -> DataFrame:
+def _hits(stats: DataFrame, keys: list[str], parent: list[str], level: int, unit: float | None) -> DataFrame:
+    """Running counts over one level's bucket stats (offset by the parent's start) and the wanted
+    ranks each bucket holds, with an upper bound on its distinct values."""
+    within = Window.partitionBy(*keys, *parent).orderBy(f"_b{level}").rowsBetween(Window.unboundedPreceding, 0)
+    stats = (stats.withColumn("_end", F.col("_base") + F.sum("_c").over(within))
+             .withColumn("_start", F.col("_end") - F.col("_c")))
+    spread = F.col("_c").cast("double")
+    if unit is not None:
+        spread = F.least(spread, (F.col("_hi") - F.col("_lo")).cast("double") / unit + 1.0)
+    return (stats.withColumn("_rank", F.explode(F.filter(
+        F.col("_ranks"), lambda r: (r >= F.col("_start")) & (r < F.col("_end")))))
+        .select(*keys, *parent, f"_b{level}", "_n", "_start", "_rank", "_ranks", spread.alias("_spread")))
+
+
+def values_at_ranks(df: DataFrame, keys: list[str], value: str, probs: tuple[float, ...] = QUARTILES,
+                    max_distinct: int = MAX_DISTINCT) -> DataFrame:
     """Exact values at the interpolation ranks of ``probs`` within each group.
 
     ``df`` holds the non-NULL values to summarise and non-NULL keys. Returns (keys, _n, _rank,
     _v): one row per wanted rank with the value found at that zero-based ascending rank.
     """
-    base = df.select(*keys, F.col(value).alias("_v")).withColumns(_bucket_columns(F.col("_v")))
-    by_key = Window.partitionBy(*keys)
+    spark = df.sparkSession
+    unit = _unit(df.schema[value].dataType)
+    base = _prepare(df, keys, value)
 
-    # 1. bucket counts, running counts, and the wanted ranks falling in each bucket
-    counts = base.groupBy(*keys, *_BUCKET).agg(F.count(F.lit(1)).alias("_c"))
-    running = by_key.orderBy(*_BUCKET).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    counts = (counts.withColumn("_end", F.sum("_c").over(running))
-              .withColumn("_n", F.sum("_c").over(by_key))
-              .withColumn("_start", F.col("_end") - F.col("_c")))
-    hits = F.broadcast(counts.withColumn("_rank", F.explode(F.filter(
-        _wanted_ranks(F.col("_n").cast("double"), probs),
-        lambda r: (r >= F.col("_start")) & (r < F.col("_end")))))
-        .select(*keys, *_BUCKET, "_n", "_start", "_rank"))
-
-    # 2. exact values inside the buckets that hold a wanted rank
-    exact = (base.join(hits, [*keys, *_BUCKET], "left_semi")
-             .groupBy(*keys, *_BUCKET, "_v").agg(F.count(F.lit(1)).alias("_c"))
-             .join(hits, [*keys, *_BUCKET]))
-    inside = Window.partitionBy(*keys, *_BUCKET, "_rank").orderBy("_v").rowsBetween(Window.unboundedPreceding,
-                                                                                   Window.currentRow)
-    exact = (exact.withColumn("_end", F.col("_start") + F.sum("_c").over(inside))
-             .withColumn("_start", F.col("_end") - F.col("_c")))
-    return (exact.where((F.col("_rank") >= F.col("_start")) & (F.col("_rank") < F.col("_end")))
-            .select(*keys, "_n", "_rank", "_v"))
+    by_key = Window.partitionBy(*keys)
+    first = (base.withColumn("_b1", _bucket(1)).groupBy(*keys, *_SCALE, "_b1")
+             .agg(F.count(F.lit(1)).alias("_c"), F.min("_v").alias("_lo"), F.max("_v").alias("_hi"))
+             .withColumn("_n", F.sum("_c").over(by_key)))
+    first = first.withColumn("_ranks", _wanted_ranks(F.col("_n").cast("double"), probs))
+    # a running count in (sign, exponent, bucket) order across the whole group
+    ordered = by_key.orderBy(*_SCALE, "_b1").rowsBetween(Window.unboundedPreceding, 0)
+    first = (first.withColumn("_end", F.sum("_c").over(ordered)).withColumn("_start", F.col("_end") - F.col("_c")))
+    spread = F.col("_c").cast("double")
+    if unit is not None:
+        spread = F.least(spread, (F.col("_hi") - F.col("_lo")).cast("double") / unit + 1.0)
+    hits = (first.withColumn("_rank", F.explode(F.filter(
+        F.col("_ranks"), lambda r: (r >= F.col("_start")) & (r < F.col("_end")))))
+        .select(*keys, *_SCALE, "_b1", "_n", "_start", "_rank", "_ranks", spread.alias("_spread")))
+
+    resolved: list[tuple[int, DataFrame]] = []
+    level = 1
+    while True:
+        rows = hits.collect()
+        if not rows:
+            break
+        schema = hits.schema
+        done = [r for r in rows if level == MAX_LEVEL or r["_spread"] <= max_distinct]
+        todo = [r for r in rows if not (level == MAX_LEVEL or r["_spread"] <= max_distinct)]
+        if done:
+            resolved.append((level, spark.createDataFrame(done, schema)))
+        if not todo:
+            break
+        parent = [*_SCALE, f"_b{level}"]
+        targets = spark.createDataFrame(todo, schema)
+        bounds = F.broadcast(targets.select(*keys, *parent, F.col("_start").alias("_base"), "_n", "_ranks")
+                             .dropDuplicates([*keys, *parent]))
+        level += 1
+        stats = (base.withColumns({f"_b{i}": _bucket(i) for i in range(1, level + 1)})
+                 .join(bounds, [*keys, *parent])
+                 .groupBy(*keys, *parent, f"_b{level}", "_base", "_n", "_ranks")
+                 .agg(F.count(F.lit(1)).alias("_c"), F.min("_v").alias("_lo"), F.max("_v").alias("_hi")))
+        hits = _hits(stats, keys, parent, level, unit)
+
+    found = []
+    for lvl, targets in resolved:
+        bucket = [*_SCALE, f"_b{lvl}"]
+        wanted = F.broadcast(targets.select(*keys, *bucket, "_n", "_start", "_rank"))
+        exact = (base.withColumn(f"_b{lvl}", _bucket(lvl))
+                 .join(wanted.select(*keys, *bucket).distinct(), [*keys, *bucket], "left_semi")
+                 .groupBy(*keys, *bucket, "_v").agg(F.count(F.lit(1)).alias("_c"))
+                 .join(wanted, [*keys, *bucket]))
+        inside = (Window.partitionBy(*keys, *bucket, "_rank").orderBy("_v")
+                  .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        exact = (exact.withColumn("_end", F.col("_start") + F.sum("_c").over(inside))
+                 .withColumn("_start", F.col("_end") - F.col("_c")))
+        found.append(exact.where((F.col("_rank") >= F.col("_start")) & (F.col("_rank") < F.col("_end")))
+                     .select(*keys, "_n", "_rank", "_v"))
+    if not found:
+        return spark.createDataFrame([], base.select(*keys, F.lit(0).cast("long").alias("_n"),
+                                                     F.lit(0).cast("long").alias("_rank"), "_v").schema)
+    out = found[0]
+    for f in found[1:]:
+        out = out.unionByName(f)
+    return out
 
 
 def _quantiles_on(values: DataFrame, keys: list[str], value: str, probs: tuple[float, ...],
-                  names: tuple[str, ...]) -> DataFrame:
-    found = values_at_ranks(values, keys, value, probs)
+                  names: tuple[str, ...], max_distinct: int = MAX_DISTINCT) -> DataFrame:
+    found = values_at_ranks(values, keys, value, probs, max_distinct)
     at = found.groupBy(*keys).agg(F.max("_n").alias("n"),
                                   F.map_from_entries(F.collect_list(F.struct("_rank", F.col("_v").cast("double"))))
                                   .alias("_at"))
@@ -106,18 +177,19 @@ def _quantiles_on(values: DataFrame, keys: list[str], value: str, probs: tuple[f
 
 
 def quantiles(df: DataFrame, keys: list[str], value: str, probs: tuple[float, ...] = QUARTILES,
-              names: tuple[str, ...] = ("q1", "median", "q3")) -> DataFrame:
+              names: tuple[str, ...] = ("q1", "median", "q3"), max_distinct: int = MAX_DISTINCT) -> DataFrame:
     """Exact quantiles per group, linear interpolation at index p*n - 0.5 clamped to [0, n-1].
 
     NULL values are skipped; a NULL key is a group of its own. Returns keys, n (bigint) and one
     double column per name of ``probs``.
     """
     values, sk = split_keys(df.where(F.col(value).isNotNull()).select(*keys, value), keys)
-    q = _quantiles_on(values.select(*sk, value), sk, value, probs, names)
+    q = _quantiles_on(values.select(*sk, value), sk, value, probs, names, max_distinct)
     return q.select(*restore_keys(keys), "n", *names)
 
 
-def box_summary(df: DataFrame, keys: list[str], value: str, whisker: float = 1.5) -> DataFrame:
+def box_summary(df: DataFrame, keys: list[str], value: str, whisker: float = 1.5,
+                max_distinct: int = MAX_DISTINCT) -> DataFrame:
     """Quartiles, whiskers and outlier count per group, over the non-NULL values of ``value``.
 
     whisker_low is the smallest value >= q1 - whisker*iqr, whisker_high the largest value
@@ -127,7 +199,7 @@ def box_summary(df: DataFrame, keys: list[str], value: str, whisker: float = 1.5
     """
     values, sk = split_keys(df.where(F.col(value).isNotNull()).select(*keys, value), keys)
     values = values.select(*sk, value)
-    q = _quantiles_on(values, sk, value, QUARTILES, ("q1", "median", "q3"))
+    q = _quantiles_on(values, sk, value, QUARTILES, ("q1", "median", "q3"), max_distinct)
     iqr = F.col("q3") - F.col("q1")
     fences = q.withColumns({"_low": F.col("q1") - whisker * iqr, "_high": F.col("q3") + whisker * iqr})
     d = F.col(value).cast("double")

@@ -24,8 +24,8 @@ def brute(values):
     return n, q1, med, q3, min(inside), max(inside), sum(1 for x in v if float(x) < low or float(x) > high)
 
 
-@pytest.mark.parametrize("seed", [1, 2, 3])
-def test_matches_sorting(spark, seed):
+@pytest.mark.parametrize("seed,max_distinct", [(1, 2_000_000), (2, 2_000_000), (3, 2_000_000), (4, 3), (5, 1)])
+def test_matches_sorting(spark, seed, max_distinct):
     rng = np.random.default_rng(seed)
     rows, groups = [], {}
     for g in range(6):
@@ -38,7 +38,7 @@ def test_matches_sorting(spark, seed):
         rows += [(key, v) for v in vals]
     rows.append(("empty", None))
     df = spark.createDataFrame(rows, "g string, v decimal(19,4)")
-    got = {r["g"]: tuple(r)[1:] for r in box_summary(df, ["g"], "v").collect()}
+    got = {r["g"]: tuple(r)[1:] for r in box_summary(df, ["g"], "v", max_distinct=max_distinct).collect()}
     assert set(got) == set(groups)
     for key, vals in groups.items():
         want = brute(vals)
@@ -53,3 +53,14 @@ def test_integer_values_and_single_value(spark):
     assert got["a"] == (1, 7.0, 7.0, 7.0)
     b = sorted(i % 5 for i in range(101))
     assert got["b"] == (101, brute(b)[1], brute(b)[2], brute(b)[3])
+
+
+def test_refinement_splits_dense_buckets(spark):
+    # made-up values packed into one coarse bucket: 1000.0001 .. 1000.0500, each repeated
+    rows = [("a", D("1000") + D(i) / D(10000)) for i in range(1, 501) for _ in range(3)]
+    df = spark.createDataFrame(rows, "g string, v decimal(19,4)")
+    want = brute([v for _, v in rows])
+    for limit in (2_000_000, 40, 1):
+        got = quantiles(df, ["g"], "v", max_distinct=limit).collect()[0]
+        assert got["n"] == want[0]
+        assert (got["q1"], got["median"], got["q3"]) == pytest.approx(want[1:4], rel=1e-15)
