@@ -14,10 +14,11 @@ whole group in one task, which does not survive a group holding a third of a 100
 3. rows of the final buckets are counted per exact value; a running count over those distinct
    values, offset by the bucket's start, gives the value at each wanted rank.
 
-Every step is a grouped count with map-side combining and a broadcast join against at most six
-rows per group; only those small bucket tables reach the driver between steps. No task holds more
-than one final bucket's distinct values. Whiskers and outliers then come from one more
-conditional aggregate.
+Every step is a grouped count with map-side combining and a join against at most six rows per
+group. Those small bucket tables are written once to the shared folder, so the planner knows
+their real size (a broadcast when small, a shuffle join for very many groups) and nothing passes
+through the driver. No task holds more than one final bucket's distinct values. Whiskers and
+outliers then come from one more conditional aggregate.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quorum.operators.keys import restore_keys, split_keys
+from quorum.session import reliable_checkpoint
 
 QUARTILES = (0.25, 0.5, 0.75)
 LEVEL_BITS = 12
@@ -92,7 +94,6 @@ def values_at_ranks(df: DataFrame, keys: list[str], value: str, probs: tuple[flo
     ``df`` holds the non-NULL values to summarise and non-NULL keys. Returns (keys, _n, _rank,
     _v): one row per wanted rank with the value found at that zero-based ascending rank.
     """
-    spark = df.sparkSession
     unit = _unit(df.schema[value].dataType)
     base = _prepare(df, keys, value)
 
@@ -114,20 +115,16 @@ def values_at_ranks(df: DataFrame, keys: list[str], value: str, probs: tuple[flo
     resolved: list[tuple[int, DataFrame]] = []
     level = 1
     while True:
-        rows = hits.collect()
-        if not rows:
-            break
-        schema = hits.schema
-        done = [r for r in rows if level == MAX_LEVEL or r["_spread"] <= max_distinct]
-        todo = [r for r in rows if not (level == MAX_LEVEL or r["_spread"] <= max_distinct)]
-        if done:
-            resolved.append((level, spark.createDataFrame(done, schema)))
-        if not todo:
+        # the bucket table of this level is small; writing it once gives the planner its real size
+        hits = reliable_checkpoint(hits)
+        final = F.lit(level == MAX_LEVEL) | (F.col("_spread") <= max_distinct)
+        resolved.append((level, hits.where(final)))
+        todo = hits.where(~final)
+        if todo.limit(1).count() == 0:
             break
         parent = [*_SCALE, f"_b{level}"]
-        targets = spark.createDataFrame(todo, schema)
-        bounds = F.broadcast(targets.select(*keys, *parent, F.col("_start").alias("_base"), "_n", "_ranks")
-                             .dropDuplicates([*keys, *parent]))
+        bounds = (todo.select(*keys, *parent, F.col("_start").alias("_base"), "_n", "_ranks")
+                  .dropDuplicates([*keys, *parent]))
         level += 1
         stats = (base.withColumns({f"_b{i}": _bucket(i) for i in range(1, level + 1)})
                  .join(bounds, [*keys, *parent])
@@ -138,7 +135,7 @@ def values_at_ranks(df: DataFrame, keys: list[str], value: str, probs: tuple[flo
     found = []
     for lvl, targets in resolved:
         bucket = [*_SCALE, f"_b{lvl}"]
-        wanted = F.broadcast(targets.select(*keys, *bucket, "_n", "_start", "_rank"))
+        wanted = targets.select(*keys, *bucket, "_n", "_start", "_rank")
         exact = (base.withColumn(f"_b{lvl}", _bucket(lvl))
                  .join(wanted.select(*keys, *bucket).distinct(), [*keys, *bucket], "left_semi")
                  .groupBy(*keys, *bucket, "_v").agg(F.count(F.lit(1)).alias("_c"))
@@ -149,9 +146,6 @@ def values_at_ranks(df: DataFrame, keys: list[str], value: str, probs: tuple[flo
                  .withColumn("_start", F.col("_end") - F.col("_c")))
         found.append(exact.where((F.col("_rank") >= F.col("_start")) & (F.col("_rank") < F.col("_end")))
                      .select(*keys, "_n", "_rank", "_v"))
-    if not found:
-        return spark.createDataFrame([], base.select(*keys, F.lit(0).cast("long").alias("_n"),
-                                                     F.lit(0).cast("long").alias("_rank"), "_v").schema)
     out = found[0]
     for f in found[1:]:
         out = out.unionByName(f)
@@ -194,16 +188,18 @@ def box_summary(df: DataFrame, keys: list[str], value: str, whisker: float = 1.5
 
     whisker_low is the smallest value >= q1 - whisker*iqr, whisker_high the largest value
     <= q3 + whisker*iqr; outliers are the values outside the whiskers. All statistics are doubles.
-    A NULL key is a group of its own. The per-group fence table has one row per group and is
-    broadcast: groups here are categorical labels (ledgers, sources, categories, subjects).
+    A NULL key is a group of its own. The per-group fence table (one row per group) is written once,
+    so the join with the values broadcasts it whenever it is small.
     """
     values, sk = split_keys(df.where(F.col(value).isNotNull()).select(*keys, value), keys)
     values = values.select(*sk, value)
     q = _quantiles_on(values, sk, value, QUARTILES, ("q1", "median", "q3"), max_distinct)
     iqr = F.col("q3") - F.col("q1")
-    fences = q.withColumns({"_low": F.col("q1") - whisker * iqr, "_high": F.col("q3") + whisker * iqr})
+    # one row per group, written once: the planner sees its size and broadcasts it when small
+    fences = reliable_checkpoint(
+        q.withColumns({"_low": F.col("q1") - whisker * iqr, "_high": F.col("q3") + whisker * iqr}))
     d = F.col(value).cast("double")
-    stats = (values.join(F.broadcast(fences), sk)
+    stats = (values.join(fences, sk)
              .groupBy(*sk)
              .agg(*[F.max(c).alias(c) for c in ("n", "q1", "median", "q3")],
                   F.min(F.when(d >= F.col("_low"), d)).alias("whisker_low"),
