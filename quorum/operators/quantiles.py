@@ -34,6 +34,7 @@ QUARTILES = (0.25, 0.5, 0.75)
 LEVEL_BITS = 12
 MAX_LEVEL = 4
 MAX_DISTINCT = 2_000_000
+MAX_BROADCAST_GROUPS = 100_000
 _SCALE = ["_k_sign", "_k_exp"]
 
 
@@ -94,6 +95,12 @@ def values_at_ranks(df: DataFrame, keys: list[str], value: str, probs: tuple[flo
     ``df`` holds the non-NULL values to summarise and non-NULL keys. Returns (keys, _n, _rank,
     _v): one row per wanted rank with the value found at that zero-based ascending rank.
     """
+    return _select(df, keys, value, probs, max_distinct)[0]
+
+
+def _select(df: DataFrame, keys: list[str], value: str, probs: tuple[float, ...],
+            max_distinct: int) -> tuple[DataFrame, int]:
+    """``values_at_ranks`` plus an upper bound on the number of groups (the first bucket table's rows)."""
     unit = _unit(df.schema[value].dataType)
     base = _prepare(df, keys, value)
 
@@ -114,9 +121,12 @@ def values_at_ranks(df: DataFrame, keys: list[str], value: str, probs: tuple[flo
 
     resolved: list[tuple[int, DataFrame]] = []
     level = 1
+    group_bound = None
     while True:
         # the bucket table of this level is small; writing it once gives the planner its real size
         hits = reliable_checkpoint(hits)
+        if group_bound is None:
+            group_bound = hits.count()
         final = F.lit(level == MAX_LEVEL) | (F.col("_spread") <= max_distinct)
         resolved.append((level, hits.where(final)))
         todo = hits.where(~final)
@@ -149,12 +159,12 @@ def values_at_ranks(df: DataFrame, keys: list[str], value: str, probs: tuple[flo
     out = found[0]
     for f in found[1:]:
         out = out.unionByName(f)
-    return out
+    return out, group_bound
 
 
 def _quantiles_on(values: DataFrame, keys: list[str], value: str, probs: tuple[float, ...],
-                  names: tuple[str, ...], max_distinct: int = MAX_DISTINCT) -> DataFrame:
-    found = values_at_ranks(values, keys, value, probs, max_distinct)
+                  names: tuple[str, ...], max_distinct: int = MAX_DISTINCT) -> tuple[DataFrame, int]:
+    found, group_bound = _select(values, keys, value, probs, max_distinct)
     at = found.groupBy(*keys).agg(F.max("_n").alias("n"),
                                   F.map_from_entries(F.collect_list(F.struct("_rank", F.col("_v").cast("double"))))
                                   .alias("_at"))
@@ -167,7 +177,7 @@ def _quantiles_on(values: DataFrame, keys: list[str], value: str, probs: tuple[f
         v_lo = F.element_at("_at", lo)
         v_hi = F.element_at("_at", hi)
         cols.append((v_lo + (h - lo) * (v_hi - v_lo)).alias(name))
-    return at.select(*keys, F.col("n").cast("bigint").alias("n"), *cols)
+    return at.select(*keys, F.col("n").cast("bigint").alias("n"), *cols), group_bound
 
 
 def quantiles(df: DataFrame, keys: list[str], value: str, probs: tuple[float, ...] = QUARTILES,
@@ -178,7 +188,7 @@ def quantiles(df: DataFrame, keys: list[str], value: str, probs: tuple[float, ..
     double column per name of ``probs``.
     """
     values, sk = split_keys(df.where(F.col(value).isNotNull()).select(*keys, value), keys)
-    q = _quantiles_on(values.select(*sk, value), sk, value, probs, names, max_distinct)
+    q, _ = _quantiles_on(values.select(*sk, value), sk, value, probs, names, max_distinct)
     return q.select(*restore_keys(keys), "n", *names)
 
 
@@ -188,16 +198,17 @@ def box_summary(df: DataFrame, keys: list[str], value: str, whisker: float = 1.5
 
     whisker_low is the smallest value >= q1 - whisker*iqr, whisker_high the largest value
     <= q3 + whisker*iqr; outliers are the values outside the whiskers. All statistics are doubles.
-    A NULL key is a group of its own. The per-group fence table (one row per group) is written once,
-    so the join with the values broadcasts it whenever it is small.
+    A NULL key is a group of its own. The per-group fence table (one row per group) is broadcast
+    to the values when the number of groups, bounded by the first bucket table, is small.
     """
     values, sk = split_keys(df.where(F.col(value).isNotNull()).select(*keys, value), keys)
     values = values.select(*sk, value)
-    q = _quantiles_on(values, sk, value, QUARTILES, ("q1", "median", "q3"), max_distinct)
+    q, group_bound = _quantiles_on(values, sk, value, QUARTILES, ("q1", "median", "q3"), max_distinct)
     iqr = F.col("q3") - F.col("q1")
-    # one row per group, written once: the planner sees its size and broadcasts it when small
-    fences = reliable_checkpoint(
-        q.withColumns({"_low": F.col("q1") - whisker * iqr, "_high": F.col("q3") + whisker * iqr}))
+    fences = q.withColumns({"_low": F.col("q1") - whisker * iqr, "_high": F.col("q3") + whisker * iqr})
+    # one row per group: broadcast when the checked group bound is small, a shuffle join otherwise
+    if group_bound <= MAX_BROADCAST_GROUPS:
+        fences = F.broadcast(fences)
     d = F.col(value).cast("double")
     stats = (values.join(fences, sk)
              .groupBy(*sk)
