@@ -120,6 +120,23 @@ def debt_stock(debts: DataFrame, debit_codes: DataFrame) -> DataFrame:
             .withColumn("total_millions", to_millions(F.col("total"))))
 
 
+def debt_stock_enforcement(debts: DataFrame, debit_codes: DataFrame) -> DataFrame:
+    """How much of the professional debt stock is under court collection, per due year:
+    due_year, debt_count, enforced_count, total, enforced_total, enforced_percent (of the total).
+
+    Same rows as the debt stock (ledger a01, unsplit, listed debit code with multiplicity, dated).
+    """
+    enforced = F.col("enforced_on").isNotNull()
+    return (unsplit_rows(debts, debit_codes, [PROFESSIONAL_LEDGER])
+            .groupBy(F.year("due_on").cast("int").alias("due_year"))
+            .agg(F.count(F.lit(1)).alias("debt_count"), F.count(F.when(enforced, F.lit(1))).alias("enforced_count"),
+                 sum_or_zero("amount").alias("total"), sum_or_zero(F.when(enforced, F.col("amount")))
+                 .alias("enforced_total"))
+            .withColumn("enforced_percent",
+                        F.when(F.col("total") != 0, F.col("enforced_total").cast("double")
+                               / F.col("total").cast("double") * 100.0)))
+
+
 def debt_stock_formatted(debts: DataFrame, debit_codes: DataFrame) -> DataFrame:
     """Display form of the debt stock: due_year text, debt_count with dot separators, total_millions."""
     return debt_stock(debts, debit_codes).select(
@@ -231,6 +248,10 @@ def run_debt_stock(spark: SparkSession, data_dir: str) -> DataFrame:
     return debt_stock(*_debts(spark, data_dir))
 
 
+def run_debt_stock_enforcement(spark: SparkSession, data_dir: str) -> DataFrame:
+    return debt_stock_enforcement(*_debts(spark, data_dir))
+
+
 def run_debt_stock_formatted(spark: SparkSession, data_dir: str) -> DataFrame:
     return debt_stock_formatted(*_debts(spark, data_dir))
 
@@ -338,6 +359,17 @@ SELECT CAST(year(due_on) AS INTEGER) AS due_year, count(*) AS debt_count,
 FROM ({_UNSPLIT}) WHERE ledger = 'a01' GROUP BY 1
 """
 
+DEBT_STOCK_ENFORCEMENT_SQL = f"""
+SELECT CAST(year(due_on) AS INTEGER) AS due_year, count(*) AS debt_count,
+       count(*) FILTER (WHERE enforced_on IS NOT NULL) AS enforced_count,
+       CAST(coalesce(sum(amount), 0) AS DECIMAL(29,4)) AS total,
+       CAST(coalesce(sum(amount) FILTER (WHERE enforced_on IS NOT NULL), 0) AS DECIMAL(29,4)) AS enforced_total,
+       CASE WHEN coalesce(sum(amount), 0) <> 0
+            THEN CAST(coalesce(sum(amount) FILTER (WHERE enforced_on IS NOT NULL), 0) AS DOUBLE)
+                 / CAST(sum(amount) AS DOUBLE) * 100 END AS enforced_percent
+FROM ({_UNSPLIT}) WHERE ledger = 'a01' GROUP BY 1
+"""
+
 DEBT_STOCK_FORMATTED_SQL = f"""
 SELECT CAST(due_year AS VARCHAR) AS due_year, replace(format('{{:,}}', debt_count), ',', '.') AS debt_count, total_millions
 FROM ({DEBT_STOCK_SQL})
