@@ -31,12 +31,6 @@ def build_session(app_name: str = "quorum", master: str | None = None, conf: dic
     return builder.getOrCreate()
 
 
-def apply_session_conf(spark: SparkSession) -> None:
-    """Pins the settings the reports depend on (time zone, ANSI) on an existing session."""
-    spark.conf.set("spark.sql.session.timeZone", "UTC")
-    spark.conf.set("spark.sql.ansi.enabled", "true")
-
-
 def shared_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
