@@ -254,3 +254,19 @@ def test_running_level_with_many_sub_blocks(spark, data_root, bits):
                               "value", "level").select("obs_id", "observed_on", "category", "value", "level")
     ok, message = compare(out, duck(data_dir), observations.OBSERVATION_SERIES_SQL)
     assert ok, message
+
+
+def test_day_first_parsing_is_strict(spark):
+    from pyspark.sql import functions as F
+
+    from quorum.functions.exprs import parse_day_first, parse_iso_date, parse_iso_or_day_first
+
+    df = spark.createDataFrame([("1/2/2020",), ("21/11/2010",)], "t string")
+    assert [r[0] for r in df.select(parse_day_first(F.col("t"))).collect()] == [dt.date(2020, 2, 1),
+                                                                                 dt.date(2010, 11, 21)]
+    lenient = spark.createDataFrame([(" 5/3/2021 ",), ("2021-3-5",), ("2021-02-29",), ("s/d",), (None,)], "t string")
+    assert [r[0] for r in lenient.select(parse_iso_or_day_first(F.col("t"))).collect()] == [
+        dt.date(2021, 3, 5), dt.date(2021, 3, 5), None, None, None]
+    assert [r[0] for r in lenient.select(parse_iso_date(F.col("t"))).collect()] == [None] * 5
+    with pytest.raises(Exception):
+        spark.createDataFrame([("31/02/2020",)], "t string").select(parse_day_first(F.col("t"))).collect()
