@@ -2,12 +2,13 @@
 
 Each run takes the lines recorded after the previous run's mark up to its own bound, keeps them
 by the daily-revenue rules, and removes payments already counted by an earlier committed run
-(an anti join against the store of seen payment keys, partitioned by paid month so only the
-months in the batch are read). The new payments' totals are added to the published totals of
+(an anti join against the store of seen payment keys). The new payments' totals are added to the published totals of
 the paid_on values they touch; the daily table is versioned per month, so untouched months are
 neither read nor rewritten.
 
-The run commits in two steps: its new keys first, then the daily months carrying the run's mark.
+Seen keys are stored per paid month, and a run reads only the committed months its own batch
+falls in. The run commits in two steps: its new keys first, then the daily months carrying the
+run's mark.
 Keys of a run whose daily commit is missing are ignored, so a run stopped half way is simply
 redone by the next run: nothing is lost and nothing counted twice. A run that finds no new
 payment commits only its mark.
@@ -23,7 +24,7 @@ from pyspark.sql import types as T
 
 from quorum.functions.exprs import month_start, sum_or_zero
 from quorum.plans.payments import DEFAULT_SINCE, distinct_payments
-from quorum.session import new_run_id
+from quorum.session import new_run_id, reliable_checkpoint
 from quorum.sources.publish import ReportStore
 
 DAILY_TABLE = "daily_revenue"
@@ -85,8 +86,15 @@ def merge_payments(store: ReportStore, payments: DataFrame, bound: dt.datetime,
                     F.col("amount").isNull().alias("amount_missing"),
                     F.coalesce(F.col("amount"), F.lit(0).cast("decimal(19,4)")).alias("amount_key"),
                     month_start(F.col("paid_on")).alias("paid_month")))
-    seen = store.committed(SEEN_TABLE, SEEN_SCHEMA, valid_with=DAILY_TABLE)
-    store.publish(SEEN_TABLE, keys.join(seen, _SEEN_KEY, "left_anti"), run_id, partition_by="paid_month")
+    # the batch's keys are written once; their months decide which seen partitions are read
+    batch = reliable_checkpoint(keys)
+    months = [str(r["paid_month"]) for r in batch.select("paid_month").distinct().collect()]
+    if not months:
+        marker = spark.range(1).select(F.lit(bound.isoformat()).alias("mark"))
+        return store.publish(MARK_TABLE, marker, run_id, mark=bound.isoformat())
+    seen = store.committed(SEEN_TABLE, SEEN_SCHEMA, valid_with=DAILY_TABLE, partition_by="paid_month",
+                           parts=months)
+    store.publish(SEEN_TABLE, batch.join(seen, _SEEN_KEY, "left_anti"), run_id, partition_by="paid_month")
     # totals come from the keys this run stored, read back, so they match the seen store exactly
     stored = spark.read.schema(SEEN_SCHEMA).parquet(f"{store.table_path(SEEN_TABLE)}/run={run_id}")
     if stored.limit(1).count() == 0:
