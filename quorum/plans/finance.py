@@ -170,29 +170,24 @@ def revenue_forecast_backtest(payments: DataFrame, since: str | dt.date = DEFAUL
 def paying_registrants_by_month(payments: DataFrame, since: str | dt.date = DEFAULT_SINCE) -> DataFrame:
     """Kept payments and distinct paying registrants per month: month, payment_count, payer_count.
 
-    Registrants are counted over the normalised reg_no of the kept lines; a grouped distinct with
-    map-side combining, so one very active payer costs one row per task, not one per payment.
+    Both are distinct counts over the kept lines of one scan (distinct payment keys, distinct
+    normalised reg_no); Spark expands each line once per count and combines map-side, so one very
+    active payer costs one row per task, not one per payment.
     """
-    counts = (with_periods(distinct_payments(payments, since))
-              .groupBy("month").agg(F.count(F.lit(1)).alias("payment_count")))
-    payers = (with_periods(kept_lines(payments, since))
-              .select("month", F.upper(F.rtrim("reg_no")).alias("payer"))
-              .where(F.col("payer").isNotNull())
-              .groupBy("month").agg(F.countDistinct("payer").alias("payer_count")))
-    return (counts.join(payers, "month", "left")
-            .select("month", "payment_count", F.coalesce("payer_count", F.lit(0)).cast("bigint").alias("payer_count")))
+    lines = with_periods(kept_lines(payments, since))
+    return lines.groupBy("month").agg(
+        F.countDistinct(F.struct(*DEDUP_KEY)).alias("payment_count"),
+        F.countDistinct(F.upper(F.rtrim("reg_no"))).alias("payer_count"))
 
 
 def approx_paying_registrants_by_month(payments: DataFrame, since: str | dt.date = DEFAULT_SINCE,
                                        rsd: float = 0.01) -> DataFrame:
-    """As paying_registrants_by_month, with payer_count from a HyperLogLog++ sketch (relative sd ``rsd``)."""
-    counts = (with_periods(distinct_payments(payments, since))
-              .groupBy("month").agg(F.count(F.lit(1)).alias("payment_count")))
-    payers = (with_periods(kept_lines(payments, since))
-              .select("month", F.upper(F.rtrim("reg_no")).alias("payer"))
-              .groupBy("month").agg(F.approx_count_distinct("payer", rsd).alias("payer_count")))
-    return (counts.join(payers, "month", "left")
-            .select("month", "payment_count", F.coalesce("payer_count", F.lit(0)).cast("bigint").alias("payer_count")))
+    """As paying_registrants_by_month, with payer_count from a HyperLogLog++ sketch (relative sd ``rsd``);
+    the payment count stays exact. One scan of the kept lines."""
+    lines = with_periods(kept_lines(payments, since))
+    return lines.groupBy("month").agg(
+        F.countDistinct(F.struct(*DEDUP_KEY)).alias("payment_count"),
+        F.approx_count_distinct(F.upper(F.rtrim("reg_no")), rsd).alias("payer_count"))
 
 
 def payment_amount_distribution(payments: DataFrame, since: str | dt.date = DEFAULT_SINCE) -> DataFrame:

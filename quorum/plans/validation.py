@@ -86,7 +86,8 @@ def payment_filter_summary(payments: DataFrame, since: str | dt.date = DEFAULT_S
     """Rows and money each revenue filter removes, per source: source, reason, row_count, total.
 
     Reasons in order: no_date, before_since, blank_slip, small_notice, repeat, kept. Repeats are
-    counted from per-payment group sizes, so no window over the payments is needed.
+    counted from per-payment group sizes, so no window over the payments is needed, and the
+    payments are scanned once.
     """
     reason = (F.when(F.col("paid_on").isNull(), F.lit("no_date"))
               .when(~since_filter(F.col("paid_on"), since), F.lit("before_since"))
@@ -94,19 +95,26 @@ def payment_filter_summary(payments: DataFrame, since: str | dt.date = DEFAULT_S
               .when((F.col("source") == NOTICE_SOURCE) & F.coalesce(F.col("amount") <= NOTICE_FLOOR, F.lit(True)),
                     F.lit("small_notice")))
     tagged = payments.select("source", norm_id(F.col("slip_no")).alias("slip_key"), "paid_on", "amount",
-                             reason.alias("reason"))
-    dropped = (tagged.where(F.col("reason").isNotNull()).groupBy("source", "reason")
-               .agg(F.count(F.lit(1)).alias("row_count"), sum_or_zero("amount").alias("total")))
-    groups = (tagged.where(F.col("reason").isNull()).groupBy(*DEDUP_KEY)
-              .agg(F.count(F.lit(1)).alias("_copies")))
-    outcome = groups.withColumn("_r", F.explode(F.array(
-        F.struct(F.lit("kept").alias("reason"), F.lit(1).cast("bigint").alias("rows")),
-        F.struct(F.lit("repeat").alias("reason"), (F.col("_copies") - 1).alias("rows")))))
-    settled = (outcome.where(F.col("_r.rows") > 0)
-               .groupBy("source", F.col("_r.reason").alias("reason"))
-               .agg(F.sum("_r.rows").cast("bigint").alias("row_count"),
-                    sum_or_zero(F.col("amount") * F.col("_r.rows")).alias("total")))
-    return dropped.unionByName(settled)
+                             F.col("amount").alias("_money"), reason.alias("reason"))
+    # one scan: dropped rows group per (source, reason) with the payment key blanked out, kept
+    # rows group per payment key; the copies of each payment then split into kept and repeats
+    dropped = F.col("reason").isNotNull()
+    blank = {c: F.when(~dropped, F.col(c)) for c in ("slip_key", "paid_on", "amount")}
+    groups = (tagged.withColumns(blank)
+              .groupBy("source", "reason", "slip_key", "paid_on", "amount")
+              .agg(F.count(F.lit(1)).alias("_rows"), F.sum("_money").alias("_sum")))
+    outcome = groups.withColumn("_r", F.explode(
+        F.when(F.col("reason").isNotNull(),
+               F.array(F.struct(F.col("reason").alias("reason"), F.col("_rows").alias("rows"),
+                                F.col("_sum").alias("money"))))
+        .otherwise(F.array(
+            F.struct(F.lit("kept").alias("reason"), F.lit(1).cast("bigint").alias("rows"),
+                     F.col("amount").cast("decimal(38,4)").alias("money")),
+            F.struct(F.lit("repeat").alias("reason"), (F.col("_rows") - 1).alias("rows"),
+                     (F.col("amount") * (F.col("_rows") - 1)).cast("decimal(38,4)").alias("money"))))))
+    return (outcome.where(F.col("_r.rows") > 0)
+            .groupBy("source", F.col("_r.reason").alias("reason"))
+            .agg(F.sum("_r.rows").cast("bigint").alias("row_count"), sum_or_zero(F.col("_r.money")).alias("total")))
 
 
 def late_payment_arrivals(payments: DataFrame, late_days: int = LATE_DAYS) -> DataFrame:
