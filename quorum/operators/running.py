@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quorum.operators.keys import split_keys
+from quorum.session import reliable_checkpoint
 
 
 def _sum_keeping_null(*cols: Column) -> Column:
@@ -45,7 +46,8 @@ def blocked_running_sum(df: DataFrame, series: list[str], blocks: list[str], sub
     b_keys = keys[2 * len(series): 2 * (len(series) + len(blocks))]
     c_keys = keys[2 * (len(series) + len(blocks)):]
 
-    fine = keyed.groupBy(*s_keys, *b_keys, *c_keys).agg(F.sum(value).alias("_fine_sum"))
+    # the sub-block table feeds both offset levels; written once, the rows are scanned only twice
+    fine = reliable_checkpoint(keyed.groupBy(*s_keys, *b_keys, *c_keys).agg(F.sum(value).alias("_fine_sum")))
     before_in_block = (Window.partitionBy(*s_keys, *b_keys).orderBy(*c_keys)
                        .rowsBetween(Window.unboundedPreceding, -1))
     fine = fine.withColumn("_fine_offset", F.sum("_fine_sum").over(before_in_block))

@@ -77,10 +77,15 @@ def cumulative_revenue(payments: DataFrame, since: str | dt.date = DEFAULT_SINCE
 
 
 def revenue_yoy_growth(payments: DataFrame, since: str | dt.date = DEFAULT_SINCE) -> DataFrame:
-    """Month total against the same month a year earlier: month, total, prior_total, growth_percent."""
+    """Month total against the same month a year earlier: month, total, prior_total, growth_percent.
+
+    The prior month is found with a range window exactly twelve months back over the month table
+    itself (a few rows per year), so payments are read once and months without payments stay gaps.
+    """
     months = monthly_totals(payments, since).select("month", "total")
-    prior = months.select(F.add_months("month", 12).alias("month"), F.col("total").alias("prior_total"))
-    return (months.join(prior, "month", "left")
+    index = F.year("month") * 12 + F.month("month")
+    year_back = Window.orderBy(index).rangeBetween(-12, -12)
+    return (months.withColumn("prior_total", F.max("total").over(year_back))
             .select("month", "total", "prior_total",
                     percent_growth(F.col("total"), F.col("prior_total")).alias("growth_percent")))
 
@@ -154,7 +159,8 @@ def revenue_forecast_backtest(payments: DataFrame, since: str | dt.date = DEFAUL
     |actual| * 100 (NULL when actual is 0), one row per held-out month that the forecast calendar
     reaches. Years with no more than ``holdout`` months give no rows.
     """
-    months = monthly_totals(payments, since).select("year", "month", "total")
+    # the month table is small and read twice below (training and held-out months): written once
+    months = reliable_checkpoint(monthly_totals(payments, since).select("year", "month", "total"))
     rank = F.row_number().over(Window.partitionBy("year").orderBy(F.col("month").desc()))
     ranked = months.withColumn("_from_end", rank)
     training = ranked.where(F.col("_from_end") > holdout).select("year", "month", "total")

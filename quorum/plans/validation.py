@@ -61,14 +61,13 @@ def orphan_addresses(addresses: DataFrame, professionals: DataFrame, firms: Data
     owners = (professionals.select(F.lit("professional").alias("kind"), norm_id(F.col("reg_no")).alias("reg_key"))
               .unionByName(firms.select(F.lit("firm").alias("kind"), norm_id(F.col("reg_no")).alias("reg_key")))
               .distinct())
-    # combined per owner first, so an owner with very many address rows is one row in the join
+    # combined per owner first, so an owner with very many address rows (or all the rows without
+    # an owner) is one row in the anti join; rows without an owner never match and are kept
     keyed = (addresses.groupBy("kind", norm_id(F.col("reg_no")).alias("reg_key"))
              .agg(F.count(F.lit(1)).alias("row_count")))
-    # rows without an owner are orphans outright and stay out of the anti join
-    unowned = keyed.where(F.col("reg_key").isNull())
-    unmatched = (keyed.where(F.col("reg_key").isNotNull() & F.col("kind").isin("professional", "firm"))
-                 .join(owners, ["kind", "reg_key"], "left_anti"))
-    return unowned.unionByName(unmatched).select("kind", F.col("reg_key").alias("reg_no"), "row_count")
+    candidates = keyed.where(F.col("reg_key").isNull() | F.col("kind").isin("professional", "firm"))
+    return (candidates.join(owners, ["kind", "reg_key"], "left_anti")
+            .select("kind", F.col("reg_key").alias("reg_no"), "row_count"))
 
 
 def cross_source_duplicate_payments(payments: DataFrame) -> DataFrame:
