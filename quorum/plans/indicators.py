@@ -20,6 +20,7 @@ from quorum.plans.payments import DEFAULT_SINCE, kept_lines
 from quorum.plans.receivables import FIRM_LEDGER, PROFESSIONAL_LEDGER
 from quorum.plans.registry import active_ids, is_active
 from quorum.plans.sqltext import district_sql
+from quorum.session import reliable_checkpoint
 from quorum.sources.tables import literal_table, read_table
 
 DELINQUENCY_CATEGORIES = [("professional", "Profissionais", PROFESSIONAL_LEDGER), ("firm", "Sociedades", FIRM_LEDGER)]
@@ -132,9 +133,12 @@ def active_payer_rate_by_year(payments: DataFrame, professionals: DataFrame, fir
     """
     active = active_ids(professionals, firms).distinct()
     counts = active.groupBy("kind").agg(F.count(F.lit(1)).alias("active_count"))
-    paid = (kept_lines(payments, since)
-            .select(F.year("paid_on").cast("int").alias("year"), norm_id(F.col("reg_no")).alias("reg_key"))
-            .distinct())
+    # distinct (year, payer) is far smaller than the payment lines and is read twice (payers and
+    # the year grid): written once, so the payments are scanned once
+    paid = reliable_checkpoint(kept_lines(payments, since)
+                               .select(F.year("paid_on").cast("int").alias("year"),
+                                       norm_id(F.col("reg_no")).alias("reg_key"))
+                               .distinct())
     payers = (paid.join(active, "reg_key").groupBy("year", "kind").agg(F.count(F.lit(1)).alias("payers")))
     grid = (paid.select("year").distinct()
             .withColumn("kind", F.explode(F.array(*[F.lit(k) for k, _ in GROWTH_CATEGORIES]))))
