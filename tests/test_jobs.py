@@ -130,3 +130,14 @@ def test_finance_refresh_rerun_publishes_the_same_tables(spark, data_root):
     monthly = store.current("monthly_revenue", finance.monthly_revenue(tables["payments"]).schema)
     assert sorted(map(tuple, monthly.collect())) == sorted(map(tuple, finance.monthly_revenue(tables["payments"])
                                                                .collect()))
+
+
+def test_empty_tables_publish_and_read_back(spark):
+    store = ReportStore(spark, fresh_dir())
+    empty = spark.createDataFrame([], "k int, m date")
+    entries = store.publish("plain", empty, "r1").collect()
+    assert [e["row_count"] for e in entries] == [0]
+    assert store.current("plain", empty.schema).count() == 0
+    store.publish("parted", empty, "r1", partition_by="m")
+    assert store.current("parted", empty.schema, "m").count() == 0
+    assert store.current("never", empty.schema).count() == 0
