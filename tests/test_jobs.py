@@ -141,3 +141,20 @@ def test_empty_tables_publish_and_read_back(spark):
     store.publish("parted", empty, "r1", partition_by="m")
     assert store.current("parted", empty.schema, "m").count() == 0
     assert store.current("never", empty.schema).count() == 0
+
+
+def test_indicators_refresh_publishes_two_rows_on_empty_input(spark):
+    from quorum.plans import refresh
+    from quorum.sources.schemas import DEBTS, FIRMS, PROFESSIONALS
+
+    store = ReportStore(spark, fresh_dir())
+    tables = {"professionals": spark.createDataFrame([], PROFESSIONALS), "firms": spark.createDataFrame([], FIRMS),
+              "debts": spark.createDataFrame([], DEBTS)}
+    got = {r["report"]: r["row_count"] for r in refresh.indicators_refresh(spark, tables, store).collect()}
+    assert got == {"delinquency_rate": 2, "registry_growth": 2, "delinquency_rate_formatted": 2,
+                   "registry_growth_formatted": 2}
+    text = {r["category"]: r["percent"] for r in
+            store.current("delinquency_rate_formatted",
+                          spark.createDataFrame([], "category string, active_debtors string, active_total string,"
+                                                    " percent string").schema).collect()}
+    assert text == {"Profissionais": "0.00%", "Sociedades": "0.00%"}
