@@ -125,12 +125,13 @@ def _select(df: DataFrame, keys: list[str], value: str, probs: tuple[float, ...]
     while True:
         # the bucket table of this level is small; writing it once gives the planner its real size
         hits = reliable_checkpoint(hits)
-        if group_bound is None:
-            group_bound = hits.count()
         final = F.lit(level == MAX_LEVEL) | (F.col("_spread") <= max_distinct)
+        sizes = hits.agg(F.count(F.lit(1)).alias("rows"), F.count(F.when(~final, F.lit(1))).alias("todo")).first()
+        if group_bound is None:
+            group_bound = sizes["rows"]
         resolved.append((level, hits.where(final)))
         todo = hits.where(~final)
-        if todo.limit(1).count() == 0:
+        if sizes["todo"] == 0:
             break
         parent = [*_SCALE, f"_b{level}"]
         bounds = (todo.select(*keys, *parent, F.col("_start").alias("_base"), "_n", "_ranks")
