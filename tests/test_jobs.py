@@ -158,3 +158,19 @@ def test_indicators_refresh_publishes_two_rows_on_empty_input(spark):
                           spark.createDataFrame([], "category string, active_debtors string, active_total string,"
                                                     " percent string").schema).collect()}
     assert text == {"Profissionais": "0.00%", "Sociedades": "0.00%"}
+
+
+def test_registry_refresh_publishes_the_others_when_one_report_fails(spark, data_root):
+    from quorum.plans import refresh, registry
+    from quorum.sources.tables import read_tables
+
+    store = ReportStore(spark, fresh_dir())
+    tables = read_tables(spark, f"{data_root}/odd", ["professionals", "firms", "students", "addresses", "cases"])
+    # a made-up students table whose graduation text is missing, so that one report cannot be built
+    tables["students"] = tables["students"].drop("graduated_on")
+    with pytest.raises(RuntimeError, match="students_by_graduation"):
+        refresh.registry_refresh(spark, tables, store)
+    published = {r["table_name"] for r in store.manifest().collect()}
+    assert published == {"professionals_by_status", "firms_by_status", "district_coverage", "case_aging"}
+    firms = store.current("firms_by_status", registry.firms_by_status(tables["firms"]).schema)
+    assert sorted(map(tuple, firms.collect())) == sorted(map(tuple, registry.firms_by_status(tables["firms"]).collect()))
