@@ -48,7 +48,14 @@ def debt_reason() -> Column:
 
 
 def _write(df: DataFrame, path: str, partition_by: str) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition_by).parquet(path))
+    """Replaces the partitions present in ``df``.
+
+    The rebalance hint lets adaptive execution shape the output: rows are grouped by partition
+    value into files of the advisory size, and a partition holding a large share of the rows is
+    split over several tasks, instead of every scan task writing a small file per partition.
+    """
+    (df.hint("rebalance", partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(partition_by).parquet(path))
 
 
 def ingest_payments(spark: SparkSession, delivery_path: str, out_root: str) -> DataFrame:
