@@ -23,9 +23,11 @@ DEBT_LEDGERS = ("a01", "a02", "a04", "a05")
 
 
 def read_delivery(spark: SparkSession, path: str, schema, name: str) -> DataFrame:
-    """Checks the delivered file's schema, then reads it with the declared one."""
-    check_schema(spark.read.parquet(path).schema, schema, name)
-    return spark.read.schema(schema).parquet(path)
+    """Checks the delivered files' schema (a footer read) and selects the declared columns from
+    that same scan, so the files are listed once."""
+    df = spark.read.parquet(path)
+    check_schema(df.schema, schema, name)
+    return df.select(*[F.col(f.name) for f in schema.fields])
 
 
 def _first_reason(rules: list[tuple[Column, str]]) -> Column:
