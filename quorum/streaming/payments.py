@@ -9,7 +9,8 @@ operator state are kept in a checkpoint folder, so a stopped query resumes where
   published daily totals of the months they touch.
 * ``payment_dedup_stream``: one row per payment key with its first recorded_at and number of
   copies, maintained by a streaming aggregation in update mode and upserted per batch into a
-  table versioned per paid day, so a batch rewrites only the days its lines fall on.
+  table versioned per paid month, so a batch rewrites only the months its lines fall on (months
+  rather than days: a batch of late lines spans many days, and each version is a folder).
 
 The state of both grows with the number of distinct payments, so the RocksDB state store is used
 (state on local disk of executors, snapshotted to the checkpoint), not JVM heap.
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from quorum.functions.exprs import is_nonblank, norm_id, sum_or_zero
+from quorum.functions.exprs import is_nonblank, month_start, norm_id, sum_or_zero
 from quorum.plans.merge import DAILY_STORED_SCHEMA, DAILY_TABLE, add_to_daily
 from quorum.plans.payments import DEDUP_KEY, DEFAULT_SINCE, kept_lines
 from quorum.sources.publish import ReportStore
@@ -97,8 +98,8 @@ def start_payment_dedup_stream(spark: SparkSession, source_dir: str, store_root:
     def publish(batch: DataFrame, batch_id: int) -> None:
         if already_committed(store, DEDUP_TABLE, batch_id):
             return
-        upsert_rows(store, DEDUP_TABLE, batch.withColumn("paid_day", F.to_date("paid_on")),
-                    ["source", "slip_no", "paid_on", "amount"], DEDUP_SCHEMA, "paid_day", batch_id)
+        upsert_rows(store, DEDUP_TABLE, batch.withColumn("paid_month", month_start(F.col("paid_on"))),
+                    ["source", "slip_no", "paid_on", "amount"], DEDUP_SCHEMA, "paid_month", batch_id)
 
     writer = (payments.writeStream.outputMode("update").foreachBatch(publish)
               .option("checkpointLocation", checkpoint_dir))
@@ -107,6 +108,6 @@ def start_payment_dedup_stream(spark: SparkSession, source_dir: str, store_root:
 
 
 def payment_dedup_table(spark: SparkSession, store_root: str) -> DataFrame:
-    stored = T.StructType(DEDUP_SCHEMA.fields + [T.StructField("paid_day", T.DateType())])
-    return (ReportStore(spark, store_root).current(DEDUP_TABLE, stored, "paid_day")
+    stored = T.StructType(DEDUP_SCHEMA.fields + [T.StructField("paid_month", T.DateType())])
+    return (ReportStore(spark, store_root).current(DEDUP_TABLE, stored, "paid_month")
             .select(*[f.name for f in DEDUP_SCHEMA.fields]))
