@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from quorum.functions import codes
 from quorum.functions.exprs import is_nonblank, month_start, norm_id, since_filter, sum_or_zero
-from quorum.plans.payments import DEDUP_KEY, DEFAULT_SINCE, NOTICE_FLOOR, NOTICE_SOURCE
+from quorum.plans.payments import DEFAULT_SINCE, NOTICE_FLOOR, NOTICE_SOURCE
 from quorum.sources.tables import read_table
 
 LATE_DAYS = 14
