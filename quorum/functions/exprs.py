@@ -41,9 +41,13 @@ def date_lit(value: str | dt.date) -> Column:
 
 
 def since_filter(ts: Column, since: str | dt.date) -> Column:
-    """Inclusive lower bound on a timestamp; NULL fails."""
+    """Inclusive lower bound on a zone-less timestamp; NULL fails.
+
+    The bound is a zone-less literal too, so no time zone (of Python or of the session) shifts it,
+    and the comparison stays on the bare column so it reaches the Parquet scan.
+    """
     day = dt.date.fromisoformat(since) if isinstance(since, str) else since
-    return ts >= F.lit(dt.datetime(day.year, day.month, day.day))
+    return ts >= F.lit(day.isoformat()).cast("timestamp_ntz")
 
 
 def month_start(col: Column) -> Column:

@@ -50,6 +50,11 @@ SEEN_SCHEMA = T.StructType([
 _SEEN_KEY = ["source", "slip_key", "paid_on", "amount_missing", "amount_key", "paid_month"]
 
 
+def _ntz(value: dt.datetime):
+    """A zone-less timestamp literal, compared with recorded_at without any time zone shift."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def last_mark(store: ReportStore) -> dt.datetime | None:
     """recorded_at bound of the last committed run (a small manifest read)."""
     commits = store.manifest(DAILY_TABLE).unionByName(store.manifest(MARK_TABLE))
@@ -77,9 +82,9 @@ def merge_payments(store: ReportStore, payments: DataFrame, bound: dt.datetime,
     """One run: merges the lines with previous mark < recorded_at <= bound. Returns the daily commit entries."""
     spark = payments.sparkSession
     previous = last_mark(store)
-    window = F.col("recorded_at") <= F.lit(bound)
+    window = F.col("recorded_at") <= _ntz(bound)
     if previous is not None:
-        window = window & (F.col("recorded_at") > F.lit(previous))
+        window = window & (F.col("recorded_at") > _ntz(previous))
     run_id = new_run_id()
     keys = (distinct_payments(payments.where(window), since)
             .select("source", "slip_key", "paid_on",
