@@ -270,3 +270,14 @@ def test_day_first_parsing_is_strict(spark):
     assert [r[0] for r in lenient.select(parse_iso_date(F.col("t"))).collect()] == [None] * 5
     with pytest.raises(Exception):
         spark.createDataFrame([("31/02/2020",)], "t string").select(parse_day_first(F.col("t"))).collect()
+
+
+def test_since_bound_ignores_the_session_time_zone(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+    try:
+        p = payments(spark, [("A", "h03", dt.datetime(2020, 1, 1, 0, 0), D("1")),
+                             ("B", "h03", dt.datetime(2019, 12, 31, 23, 59, 59), D("2"))])
+        assert totals(finance.daily_revenue(p)) == {dt.datetime(2020, 1, 1): D("1")}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
