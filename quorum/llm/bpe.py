@@ -16,6 +16,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -25,9 +26,9 @@ WHITE_SPACE = re.compile(r"[^\S\x1c-\x1f]+")
 SEPARATORS = re.compile("[\x1c-\x1f]")
 PLAIN = re.compile("([A-Za-z]+)([.,;:!?]?)")
 # Encoded chunks that a worker remembers; beyond it, the memory starts anew.
-REMEMBERED = 300_000
-# Texts whose new chunks are encoded together.
-TEXTS = 5_000
+REMEMBERED = 200_000
+# Characters of text that are encoded together, or one longer text.
+CHARACTERS = 2_000_000
 NO_MERGE = np.iinfo(np.int64).max
 
 
@@ -144,6 +145,18 @@ class Encoder:
             yield sum(counts), " ".join(ids), " ".join(decoded)
 
 
+def slices(batch: pa.RecordBatch, characters: int) -> Iterator[pa.RecordBatch]:
+    """Cuts a batch so that the texts in its second column stay within ``characters``, or are one."""
+    start = total = 0
+    for i, size in enumerate(pc.utf8_length(batch.column(1)).to_pylist()):
+        if i > start and total + size > characters:
+            yield batch.slice(start, i - start)
+            start, total = i, 0
+        total += size
+    if start < batch.num_rows:
+        yield batch.slice(start)
+
+
 @lru_cache(maxsize=2)
 def encoder(definition: str) -> Encoder:
     """One encoder per worker and file, with the chunks it remembers."""
@@ -165,13 +178,13 @@ def encode_texts(documents: DataFrame, tokenizer_path: str, *, digests: bool = F
         sha = lambda text: hashlib.sha256(text.encode()).hexdigest()
         shorten = (lambda row: (row[0], sha(row[1]), sha(row[2]))) if digests else lambda row: row
         for batch in batches:
-            texts = batch.column(1).to_pylist()
-            rows = [row for i in range(0, len(texts), TEXTS) for row in map(shorten, own.encode(texts[i : i + TEXTS]))]
-            second = pa.array([r[1] for r in rows] if digests else [[int(i) for i in r[1].split()] for r in rows], pa.string() if digests else pa.list_(pa.int32()))
-            third = pa.array([r[2] for r in rows], pa.string())
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([r[0] for r in rows], pa.int64()), second, third], names=names)
+            for part in slices(batch, CHARACTERS):
+                counts, ids, decoded = zip(*map(shorten, own.encode(part.column(1).to_pylist())))
+                ends = np.cumsum([0, *counts])
+                second = pa.array(ids) if digests else pa.ListArray.from_arrays(pa.array(ends, pa.int32()), np.fromstring(" ".join(ids), np.int32, sep=" "))
+                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(counts, pa.int64()), second, pa.array(decoded)], names=names)
 
-    source = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    source = documents.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     names = ["doc_id", "n_tokens", *(("ids_sha256", "decoded_sha256") if digests else ("ids", "decoded"))]
     kinds = ["bigint", *(("string", "string") if digests else ("array<int>", "string"))]
     schema = f"doc_id {source.schema['doc_id'].dataType.simpleString()}, " + ", ".join(f"{n} {k}" for n, k in zip(names[1:], kinds))
