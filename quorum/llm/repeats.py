@@ -25,6 +25,8 @@ BUCKET_BYTES = 16 << 20
 CUTS = 10_000
 BASE = 0x9E3779B97F4A7C15
 SMALLEST = -(2**63)
+# Bits of a seed's hash beyond those that number all positions.
+SEED_BITS = 8
 
 
 class Block(Protocol):
@@ -128,17 +130,22 @@ def in_blocks(documents: DataFrame) -> tuple[DataFrame, int]:
 def find_repeats(documents: DataFrame, make: Callable[[list[bytes], np.ndarray], Block], schema: str) -> DataFrame:
     """Runs the two exchanges over all documents; ``make`` gives a block its windows and result."""
     source, buckets = in_blocks(documents)
+    # Few enough bits for small messages; a chance match of seeds only adds windows to compare.
+    dropped = np.uint64(max(16, 64 - SEED_BITS - (buckets * BUCKET_BYTES).bit_length()))
+
+    def seeds(block: Block) -> np.ndarray:
+        return block.seeds() >> dropped << dropped
 
     def prepare(group: pd.DataFrame) -> Block:
         group = group.sort_values(["order_id", "text"])
         return make(group["text"].tolist(), group["order_id"].to_numpy())
 
     def possible(block: Block, replies: pd.DataFrame) -> np.ndarray:
-        _, at, times = np.unique(block.seeds(), return_inverse=True, return_counts=True)
+        _, at, times = np.unique(seeds(block), return_inverse=True, return_counts=True)
         return block.windows((answers(replies, "seed") | (times > 1))[at])
 
     def send_seeds(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
-        return to_buckets(key[0], np.unique(prepare(group).seeds()), buckets)
+        return to_buckets(key[0], np.unique(seeds(prepare(group))), buckets)
 
     def send_windows(key: tuple, group: pd.DataFrame, replies: pd.DataFrame) -> pd.DataFrame:
         return to_buckets(key[0], np.unique(possible(prepare(group), replies)), buckets)
@@ -151,6 +158,6 @@ def find_repeats(documents: DataFrame, make: Callable[[list[bytes], np.ndarray],
 
     sent, replied = "block bigint, bucket bigint, keys binary", "block bigint, kind string, bucket bigint, n bigint, bits binary"
     texts = source.groupBy("block")
-    seeds = texts.applyInPandas(send_seeds, sent).groupBy("bucket").applyInPandas(answer("seed"), replied)
-    windows = texts.cogroup(seeds.groupBy("block")).applyInPandas(send_windows, sent).groupBy("bucket").applyInPandas(answer("window"), replied)
-    return texts.cogroup(seeds.unionByName(windows).groupBy("block")).applyInPandas(finish, schema)
+    shared = texts.applyInPandas(send_seeds, sent).groupBy("bucket").applyInPandas(answer("seed"), replied)
+    windows = texts.cogroup(shared.groupBy("block")).applyInPandas(send_windows, sent).groupBy("bucket").applyInPandas(answer("window"), replied)
+    return texts.cogroup(shared.unionByName(windows).groupBy("block")).applyInPandas(finish, schema)

@@ -31,13 +31,13 @@ class Suffixes:
         self.until = np.repeat(self.ends, self.sizes) - np.arange(len(self.data))  # bytes to the text's end
 
     def seeds(self) -> np.ndarray:
-        """Hashes at the samples; 48 bits do, since a chance match only adds a suffix to sort."""
+        """Hashes at the samples."""
         covered = np.zeros(PERIOD, bool)
         covered[list(COVER)] = True
         place = np.arange(len(self.data)) - np.repeat(self.ends - self.sizes, self.sizes)
         width = self.length - PERIOD + 1
         self.samples = np.flatnonzero(covered[place % PERIOD] & (self.until >= width))
-        return range_hashes(self.sums, self.factors, self.samples, self.samples + width) & np.uint64(0xFFFFFFFFFFFF0000)
+        return range_hashes(self.sums, self.factors, self.samples, self.samples + width)
 
     def windows(self, shared: np.ndarray) -> np.ndarray:
         marks = np.zeros(len(self.data) + PERIOD + 1, np.int32)
