@@ -97,11 +97,21 @@ def revenue_trend(payments: DataFrame, since: str | dt.date = DEFAULT_SINCE, deg
     Returns x, month, total, trend, is_forecast. Months without payments are skipped, so x is the
     position among the months present.
     """
-    months = latest_year(monthly_totals(payments, since), [])
+    months = latest_year(monthly_totals(payments, latest_year_start(payments, since, [])), [])
     return fit_trend(months.select("month", "total"), [], "month", "total", degree, horizon).select(
         "x", "month", "total", "trend", "is_forecast")
 
 
+def latest_year_start(payments: DataFrame, since: str | dt.date, keys: list[str]) -> str | dt.date:
+    """1 January of the latest year with kept payments, or of the earliest such year among the series.
+
+    One small aggregate over two columns, so that only these years are de-duplicated.
+    """
+    latest = kept_lines(payments, since).groupBy(*keys).agg(F.max("paid_on").alias("latest"))
+    first = latest.agg(F.year(F.min("latest"))).first()[0]
+    return since if first is None else max(str(since), f"{first:04d}-01-01")
+
+
 def latest_year(months: DataFrame, keys: list[str]) -> DataFrame:
     """Rows of the latest year of each series (keys) in a month table.
 
@@ -122,7 +132,7 @@ def revenue_forecast_by_source(payments: DataFrame, since: str | dt.date = DEFAU
                                horizon: int = 8) -> DataFrame:
     """Per source, the trend of its latest year's months plus forecasts:
     source, x, month, total, trend, is_forecast."""
-    months = (with_periods(distinct_payments(payments, since))
+    months = (with_periods(distinct_payments(payments, latest_year_start(payments, since, ["source"])))
               .groupBy("source", "year", "month").agg(sum_or_zero("amount").alias("total")))
     series = latest_year(months, ["source"]).select("source", "month", "total")
     return fit_trend(series, ["source"], "month", "total", degree, horizon).select(
@@ -156,20 +166,21 @@ def revenue_forecast_backtest(payments: DataFrame, since: str | dt.date = DEFAUL
     year's last ``holdout`` months present and its forecasts are compared with those months.
 
     Returns year, month, actual, forecast (doubles) and abs_pct_error = |forecast - actual| /
-    |actual| * 100 (NULL when actual is 0), one row per held-out month that the forecast calendar
-    reaches. Years with no more than ``holdout`` months give no rows.
+    |actual| * 100 (NULL when actual is 0), one row per held-out month. As in the trend, months count
+    by their position among those present, so a gap shifts none. Years with no more than ``holdout`` months give no rows.
     """
     # the month table is small and read twice below (training and held-out months): written once
     months = reliable_checkpoint(monthly_totals(payments, since).select("year", "month", "total"))
     rank = F.row_number().over(Window.partitionBy("year").orderBy(F.col("month").desc()))
     ranked = months.withColumn("_from_end", rank)
     training = ranked.where(F.col("_from_end") > holdout).select("year", "month", "total")
-    held_out = ranked.where(F.col("_from_end") <= holdout).select("year", "month",
-                                                                  F.col("total").cast("double").alias("actual"))
+    held_out = ranked.where(F.col("_from_end") <= holdout).select(
+        "year", "month", (holdout + 1 - F.col("_from_end")).alias("_step"), F.col("total").cast("double").alias("actual"))
+    step = F.row_number().over(Window.partitionBy("year").orderBy("x"))
     forecast = (fit_trend(training, ["year"], "month", "total", degree, holdout)
-                .where("is_forecast").select("year", "month", F.col("trend").alias("forecast")))
+                .where("is_forecast").select("year", step.alias("_step"), F.col("trend").alias("forecast")))
     error = F.when(F.col("actual") != 0, F.abs(F.col("forecast") - F.col("actual")) / F.abs(F.col("actual")) * 100.0)
-    return held_out.join(forecast, ["year", "month"]).select("year", "month", "actual", "forecast",
+    return held_out.join(forecast, ["year", "_step"]).select("year", "month", "actual", "forecast",
                                                              error.alias("abs_pct_error"))
 
 

@@ -3,18 +3,22 @@
 A delivery is checked against its declared schema before anything is written; a missing column
 or a different type fails the whole job. Each row then gets the first rejection reason that
 applies, or none: rejected rows go to a quarantine table with their reason, the others are
-conformed (ids trimmed of trailing blanks and upper-cased) and written partitioned, so a rerun
-replaces exactly the partitions it wrote (dynamic partition overwrite) and readers prune by
-partition. Returned plus rejected rows always equal the delivered rows.
+conformed (ids trimmed of trailing blanks and upper-cased) and published as new versions in a
+``ReportStore``, rejects and accepted rows together. Payments arrive in many deliveries, each kept
+apart; debts and registry tables arrive whole and replace the previous ones. Returned plus rejected rows always equal the delivered rows.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quorum.functions.exprs import month_start, norm_id, parse_iso_or_day_first
-from quorum.session import job_folder
+from quorum.session import job_folder, new_run_id
+from quorum.sources.publish import ReportStore
 from quorum.sources.schemas import ADDRESSES, DEBTS, FIRMS, PAYMENTS, PROFESSIONALS, STUDENTS
 from quorum.sources.tables import check_schema, table_path
 
@@ -49,49 +53,50 @@ def debt_reason() -> Column:
                           (F.col("installment_no").isNull() | F.col("installment_count").isNull(), "no_installment")])
 
 
-def _write(df: DataFrame, path: str, partition_by: str) -> None:
-    """Replaces the partitions present in ``df``.
+CONFORMED_PAYMENTS = T.StructType(PAYMENTS.fields + [T.StructField("paid_month", T.DateType())])
 
-    The rebalance hint lets adaptive execution shape the output: rows are grouped by partition
-    value into files of the advisory size, and a partition holding a large share of the rows is
-    split over several tasks, instead of every scan task writing a small file per partition.
-    """
-    (df.hint("rebalance", partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition_by).parquet(path))
+
+def delivery_id(path: str) -> str:
+    """Names a delivery by its path, so that taking the same files again replaces them."""
+    return hashlib.sha256(path.rstrip("/").encode()).hexdigest()[:16]
 
 
 def ingest_payments(spark: SparkSession, delivery_path: str, out_root: str) -> DataFrame:
-    """Validates payments, writes ``<out>/quarantine/payments`` and ``<out>/payments`` (by paid month).
+    """Adds one delivery to the tables ``payments`` (by paid month) and ``payments_rejected`` of ``out_root``.
 
+    Other deliveries stay, also for the same months; taking a delivery again replaces its own rows.
     Returns the conformed rows of this delivery, read back from the written table.
     """
     raw = read_delivery(spark, delivery_path, PAYMENTS, "payments").withColumn("reason", payment_reason())
-    _write(raw.where(F.col("reason").isNotNull()), f"{out_root}/quarantine/payments", "reason")
+    store, run, delivery = ReportStore(spark, out_root), new_run_id(), delivery_id(delivery_path)
     conformed = (raw.where(F.col("reason").isNull())
                  .select(norm_id(F.col("slip_no")).alias("slip_no"), "source", "paid_on", "amount",
                          norm_id(F.col("reg_no")).alias("reg_no"), "recorded_at",
                          month_start(F.col("paid_on")).alias("paid_month")))
-    _write(conformed, f"{out_root}/payments", "paid_month")
-    written = spark.read.parquet(f"{out_root}/payments")
-    months = conformed.select("paid_month").distinct()
-    return (written.join(months, "paid_month", "left_semi")
-            .select(*[F.col(f.name).cast(f.dataType) for f in PAYMENTS.fields]))
+    store.commit_together([
+        store.write("payments_rejected", raw.where(F.col("reason").isNotNull()), run, "delivery", part=delivery),
+        store.write("payments", conformed, run, "delivery", part=delivery, layout="paid_month")], run)
+    return all_payments(store, [delivery])
+
+
+def all_payments(store: ReportStore, deliveries: list[str] | None = None) -> DataFrame:
+    """Conformed payments of all deliveries, or of the given ones."""
+    stored = T.StructType(CONFORMED_PAYMENTS.fields + [T.StructField("delivery", T.StringType())])
+    return store.current("payments", stored, "delivery", deliveries).select(*PAYMENTS.names)
 
 
 def ingest_debts(spark: SparkSession, delivery_path: str, out_root: str) -> DataFrame:
-    """Validates debts, writes ``<out>/quarantine/debts`` and ``<out>/debts`` (by ledger).
+    """Replaces the tables ``debts`` (by ledger) and ``debts_rejected`` of ``out_root`` by this delivery.
 
-    Returns the conformed rows of this delivery, read back from the written table.
+    Returns the conformed rows, read back from the written table.
     """
     raw = read_delivery(spark, delivery_path, DEBTS, "debts").withColumn("reason", debt_reason())
-    _write(raw.where(F.col("reason").isNotNull()), f"{out_root}/quarantine/debts", "reason")
+    store, run = ReportStore(spark, out_root), new_run_id()
     conformed = raw.where(F.col("reason").isNull()).select(
         *[norm_id(F.col(f.name)).alias(f.name) if f.name == "reg_no" else F.col(f.name) for f in DEBTS.fields])
-    _write(conformed, f"{out_root}/debts", "ledger")
-    written = spark.read.parquet(f"{out_root}/debts")
-    ledgers = conformed.select("ledger").distinct()
-    return (written.join(ledgers, "ledger", "left_semi")
-            .select(*[F.col(f.name).cast(f.dataType) for f in DEBTS.fields]))
+    store.commit_together([store.write("debts_rejected", raw.where(F.col("reason").isNotNull()), run),
+                           store.write("debts", conformed, run, layout="ledger")], run)
+    return store.current("debts", DEBTS)
 
 
 def conform_registry(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
@@ -116,19 +121,13 @@ REGISTRY_PARTITIONS = {"professionals": "status_code", "firms": "status_code", "
 
 
 def ingest_registry(spark: SparkSession, data_dir: str, out_root: str) -> DataFrame:
-    """Validates and conforms the four registry tables; returns table, row_count per written table."""
+    """Replaces the four registry tables together by this delivery; returns table, row_count of each."""
     schemas = {"professionals": PROFESSIONALS, "firms": FIRMS, "students": STUDENTS, "addresses": ADDRESSES}
     raw = {name: read_delivery(spark, table_path(data_dir, name), schema, name) for name, schema in schemas.items()}
-    summaries = []
-    for name, df in conform_registry(raw).items():
-        _write(df, f"{out_root}/{name}", REGISTRY_PARTITIONS[name])
-        summaries.append(spark.read.parquet(f"{out_root}/{name}")
-                         .agg(F.count(F.lit(1)).alias("row_count"))
-                         .select(F.lit(name).alias("table"), "row_count"))
-    out = summaries[0]
-    for s in summaries[1:]:
-        out = out.unionByName(s)
-    return out
+    store, run = ReportStore(spark, out_root), new_run_id()
+    store.commit_together([store.write(name, df, run, layout=REGISTRY_PARTITIONS[name])
+                           for name, df in conform_registry(raw).items()], run)
+    return store.run_summary(run).withColumnRenamed("report", "table")
 
 
 # ---- runs over a folder of raw extracts, writing under the shared folder ----------------------

@@ -27,7 +27,8 @@ from quorum.plans.payments import DEFAULT_SINCE, distinct_payments
 from quorum.session import new_run_id, reliable_checkpoint
 from quorum.sources.publish import ReportStore
 
-DAILY_TABLE = "daily_revenue"
+# Not the table of the finance refresh, which holds no marks and is replaced as a whole.
+DAILY_TABLE = "daily_revenue_merged"
 SEEN_TABLE = "seen_payments"
 MARK_TABLE = "merge_marks"
 
@@ -62,15 +63,19 @@ def last_mark(store: ReportStore) -> dt.datetime | None:
     return dt.datetime.fromisoformat(rows[0]["mark"]) if rows and rows[0]["mark"] else None
 
 
+def touched_parts(batch: DataFrame, partition_by: str) -> list[str | None]:
+    """The partition values in a batch, as the store names them: a few months."""
+    return [r[0] for r in batch.select(F.col(partition_by).cast("string")).distinct().collect()]
+
+
 def add_to_daily(store: ReportStore, delta: DataFrame, run_id: str, mark: str) -> DataFrame:
     """Adds per-paid_on increments (paid_on, delta) to the published daily totals and commits them.
 
     Only the months present in ``delta`` are read and republished.
     """
     delta = delta.withColumn("month", month_start(F.col("paid_on")))
-    touched = delta.select("month").distinct()
-    published = (store.current(DAILY_TABLE, DAILY_STORED_SCHEMA, partition_by="month")
-                 .join(touched, "month", "left_semi"))
+    months = touched_parts(delta, "month")
+    published = store.current(DAILY_TABLE, DAILY_STORED_SCHEMA, partition_by="month", parts=months)
     merged = (published.join(delta, ["month", "paid_on"], "full")
               .select("paid_on", (F.coalesce("total", F.lit(0)) + F.coalesce("delta", F.lit(0)))
                       .cast("decimal(29,4)").alias("total"), "month"))

@@ -32,14 +32,19 @@ from quorum.sources.tables import read_tables
 PARALLEL_PUBLISHES = 4
 
 
-def publish_all(store: ReportStore, run_id: str, builds: dict[str, Callable[[], DataFrame]]) -> dict[str, Exception]:
+def publish_all(store: ReportStore, run_id: str, builds: dict[str, Callable[[], DataFrame]],
+                written: list[DataFrame] | None = None) -> dict[str, Exception]:
     """Builds and publishes each report from a small thread pool; returns the failures by name.
 
-    A failing report leaves its previous version current and does not stop the others.
+    A failing report leaves its previous version current and does not stop the others. With
+    ``written``, reports are only written and their entries added there, to be committed together.
     """
     def one(item):
         name, build = item
-        store.publish(name, build(), run_id)
+        if written is None:
+            store.publish(name, build(), run_id)
+        else:
+            written.append(store.write(name, build(), run_id))
 
     failures = {}
     with ThreadPoolExecutor(max_workers=PARALLEL_PUBLISHES) as pool:
@@ -66,16 +71,20 @@ def months_from_daily(daily: DataFrame) -> DataFrame:
 
 def finance_refresh(spark: SparkSession, tables: dict[str, DataFrame], store: ReportStore,
                     since: str | dt.date = DEFAULT_SINCE, degree: int = 3, horizon: int = 8) -> DataFrame:
-    """Publishes daily, monthly and annual revenue, the trend, the receivables schedule and debt stock."""
+    """Publishes daily, monthly and annual revenue, the trend, the receivables schedule and debt stock.
+
+    All six become current in one step; if one fails, the previous versions of all stay current.
+    """
     run = new_run_id()
     payments, debts, codes = tables["payments"], tables["debts"], tables["debit_codes"]
+    written: list[DataFrame] = []
     failures = publish_all(store, run, {
         "daily_revenue": lambda: finance.daily_revenue(payments, since),
         "receivables_schedule": lambda: receivables.receivables_schedule(debts, codes),
         "debt_stock": lambda: receivables.debt_stock(debts, codes),
-    })
-    if "daily_revenue" not in failures:
-        daily = store.current("daily_revenue", finance.daily_revenue(payments, since).schema)
+    }, written)
+    if not failures:
+        daily = store.written("daily_revenue", finance.daily_revenue(payments, since).schema, run)
         months = months_from_daily(daily)
         failures.update(publish_all(store, run, {
             "monthly_revenue": lambda: months.select("year", "month",
@@ -85,7 +94,9 @@ def finance_refresh(spark: SparkSession, tables: dict[str, DataFrame], store: Re
             "revenue_trend": lambda: fit_trend(finance.latest_year(months, []).select("month", "total"), [], "month",
                                                "total", degree, horizon)
                                      .select("x", "month", "total", "trend", "is_forecast"),
-        }))
+        }, written))
+    if not failures:
+        store.commit_together(written, run)
     return _finish(store, run, failures, "finance_refresh")
 
 

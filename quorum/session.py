@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 from datetime import datetime, timezone
 
@@ -31,22 +30,16 @@ def build_session(app_name: str = "quorum", master: str | None = None, conf: dic
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The folder named by ``spark.checkpoint.dir``, which must be set before the session starts.
 
-    On a cluster this must be a shared filesystem or object store, so every executor and a
-    restarted driver see the same files. When it is unset and Spark runs in local mode (tests,
-    laptops) a fresh temporary folder is configured; on a cluster an unset value is an error.
+    On a cluster it must be a shared filesystem or object store, so that every executor and a
+    restarted driver see the same files.
     """
     conf = spark.sparkContext.getConf()
     root = conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
-    if root:
-        return root.rstrip("/")
-    if spark.sparkContext.master.startswith("local"):
-        root = tempfile.mkdtemp(prefix="run-")
-        spark.conf.set("spark.checkpoint.dir", root)
-        spark.sparkContext.setCheckpointDir(root)
-        return root
-    raise RuntimeError("set spark.checkpoint.dir to a shared folder before running quorum jobs")
+    if not root:
+        raise RuntimeError("start the session with spark.checkpoint.dir set to a shared folder")
+    return root.rstrip("/")
 
 
 def new_run_id() -> str:

@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quorum.functions import codes
 from quorum.functions.exprs import month_start
+from quorum.session import reliable_checkpoint
 from quorum.sources.publish import ReportStore
 from quorum.sources.schemas import CASES
 from quorum.streaming.payments import ROCKSDB
@@ -40,6 +41,7 @@ def start_case_intake_stream(spark: SparkSession, source_dir: str, store_root: s
               .groupBy("opened_day", "subject").agg(F.count(F.lit(1)).alias("opened_count")))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
+        batch = reliable_checkpoint(batch)
         if already_committed(store, INTAKE_TABLE, batch_id):
             return
         upsert_rows(store, INTAKE_TABLE, batch.withColumn("month", month_start(F.col("opened_day"))),

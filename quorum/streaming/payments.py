@@ -28,8 +28,8 @@ from pyspark.sql.streaming import StreamingQuery
 from quorum.functions.exprs import is_nonblank, month_start, norm_id, sum_or_zero
 from quorum.plans.merge import DAILY_STORED_SCHEMA, DAILY_TABLE, add_to_daily
 from quorum.plans.payments import DEDUP_KEY, DEFAULT_SINCE, kept_lines
+from quorum.session import new_run_id, reliable_checkpoint
 from quorum.sources.publish import ReportStore
-from quorum.session import new_run_id
 from quorum.sources.schemas import PAYMENTS
 from quorum.streaming.sinks import already_committed, upsert_rows
 
@@ -67,6 +67,7 @@ def start_daily_revenue_stream(spark: SparkSession, source_dir: str, store_root:
                 .select(*DEDUP_KEY).dropDuplicates(DEDUP_KEY))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
+        batch = reliable_checkpoint(batch)
         if already_committed(store, DAILY_TABLE, batch_id):
             return
         delta = batch.groupBy("paid_on").agg(sum_or_zero("amount").alias("delta"))
@@ -96,6 +97,7 @@ def start_payment_dedup_stream(spark: SparkSession, source_dir: str, store_root:
                 .agg(F.min("recorded_at").alias("first_recorded_at"), F.count(F.lit(1)).alias("copies")))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
+        batch = reliable_checkpoint(batch)
         if already_committed(store, DEDUP_TABLE, batch_id):
             return
         upsert_rows(store, DEDUP_TABLE, batch.withColumn("paid_month", month_start(F.col("paid_on"))),

@@ -3,6 +3,7 @@
 A micro-batch may be replayed after a failure (Spark re-runs the last batch whose commit it did
 not record). Every sink here commits through a ``ReportStore`` entry whose mark is the batch id,
 and skips a batch whose id is not above the last committed mark, so a replay changes nothing.
+A batch must be written before that check: only its evaluation commits the operator state.
 Tables are versioned per partition (month), so a batch rewrites only the months it touches.
 """
 
@@ -14,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quorum.plans.merge import touched_parts
 from quorum.session import new_run_id
 from quorum.sources.publish import ReportStore
 
@@ -31,11 +33,9 @@ def upsert_rows(store: ReportStore, table: str, batch: DataFrame, keys: list[str
     read and republished.
     """
     stored_schema = T.StructType(schema.fields + [T.StructField(partition_by, T.DateType())])
-    touched = batch.select(partition_by).distinct()
     cond = reduce(lambda a, b: a & b,
                   [F.col(f"old.{k}").eqNullSafe(F.col(f"new.{k}")) for k in keys])
-    current = store.current(table, stored_schema, partition_by=partition_by)
-    current = current.join(touched, current[partition_by].eqNullSafe(touched[partition_by]), "left_semi")
+    current = store.current(table, stored_schema, partition_by, parts=touched_parts(batch, partition_by))
     kept = current.alias("old").join(batch.alias("new"), cond, "left_anti")
     merged = kept.unionByName(batch.select(*[f.name for f in stored_schema.fields]))
     store.publish(table, merged, new_run_id(), partition_by=partition_by, mark=str(batch_id))

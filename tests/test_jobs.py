@@ -51,7 +51,7 @@ def test_ingest_rejects_a_changed_schema_before_writing(spark):
     with pytest.raises(SchemaMismatch):
         ingest.ingest_payments(spark, f"{src}/payments.parquet", out)
     import os
-    assert not os.path.exists(f"{out}/payments") and not os.path.exists(f"{out}/quarantine")
+    assert not os.listdir(out)
 
 
 def test_ingest_quarantines_with_first_reason(spark):
@@ -65,7 +65,7 @@ def test_ingest_quarantines_with_first_reason(spark):
     kept = ingest.ingest_payments(spark, f"{src}/payments.parquet", out).collect()
     assert [(r["slip_no"], r["reg_no"]) for r in kept] == [(" S1", "P1"), (" S1", "P1")]
     reasons = {r["reason"]: r["count"] for r in
-               spark.read.parquet(f"{out}/quarantine/payments").groupBy("reason").count().collect()}
+               spark.read.parquet(f"{out}/payments_rejected").groupBy("reason").count().collect()}
     assert reasons == {"bad_source": 1, "no_date": 1, "no_amount": 1}
 
 
@@ -109,8 +109,9 @@ def test_ingest_rerun_replaces_its_partitions(spark, data_root):
     delivery, out = f"{data_root}/odd/payments.parquet", fresh_dir()
     first = ingest.ingest_payments(spark, delivery, out).count()
     again = ingest.ingest_payments(spark, delivery, out).count()
-    assert first == again == spark.read.parquet(f"{out}/payments").count()
-    rejected = spark.read.parquet(f"{out}/quarantine/payments").count()
+    store = ReportStore(spark, out)
+    assert first == again == ingest.all_payments(store).count()
+    rejected = store.latest_entries("payments_rejected").collect()[0]["row_count"]
     assert first + rejected == spark.read.parquet(delivery).count()
 
 
@@ -174,3 +175,52 @@ def test_registry_refresh_publishes_the_others_when_one_report_fails(spark, data
     assert published == {"professionals_by_status", "firms_by_status", "district_coverage", "case_aging"}
     firms = store.current("firms_by_status", registry.firms_by_status(tables["firms"]).schema)
     assert sorted(map(tuple, firms.collect())) == sorted(map(tuple, registry.firms_by_status(tables["firms"]).collect()))
+
+
+def test_late_payment_lines_leave_earlier_deliveries_in_place(spark):
+    src, out = fresh_dir(), fresh_dir()
+    line = lambda slip: (slip, "h03", dt.datetime(2024, 1, 5), D("1"), None, dt.datetime(2024, 1, 6))
+    spark.createDataFrame([line(f"S{i}") for i in range(5)], PAYMENTS).write.parquet(f"{src}/first")
+    spark.createDataFrame([line("LATE")], PAYMENTS).write.parquet(f"{src}/second")
+    ingest.ingest_payments(spark, f"{src}/first", out)
+    assert [r["slip_no"] for r in ingest.ingest_payments(spark, f"{src}/second", out).collect()] == ["LATE"]
+    assert ingest.all_payments(ReportStore(spark, out)).count() == 6
+
+
+def test_a_person_who_changes_status_is_stored_once(spark, data_root):
+    src, out, changed = f"{data_root}/sf0.001", fresh_dir(), fresh_dir()
+    before = {r["table"]: r["row_count"] for r in ingest.ingest_registry(spark, src, out).collect()}
+    for name in ("firms", "students", "addresses", "professionals"):
+        table = spark.read.parquet(f"{src}/{name}.parquet")
+        if name == "professionals":
+            table = table.withColumn("status_code", F.lit(1).cast(table.schema["status_code"].dataType))
+        table.write.parquet(f"{changed}/{name}.parquet")
+    assert {r["table"]: r["row_count"] for r in ingest.ingest_registry(spark, changed, out).collect()} == before
+    store = ReportStore(spark, out)
+    schema = spark.read.parquet(f"{changed}/professionals.parquet").schema
+    assert store.current("professionals", schema).where("status_code <> 1").count() == 0
+    assert store.current("professionals", schema).count() == before["professionals"]
+
+
+def test_a_failed_finance_refresh_leaves_all_tables_current(spark, data_root):
+    from quorum.plans import refresh
+    from quorum.sources.tables import read_tables
+
+    store = ReportStore(spark, fresh_dir())
+    tables = read_tables(spark, f"{data_root}/odd", ["payments", "debts", "debit_codes"])
+    refresh.finance_refresh(spark, tables, store)
+    before = {(r["table_name"], r["run"]) for r in store.manifest().collect()}
+    # a made-up code table without its columns, so that two of the six reports cannot be built
+    tables["debit_codes"] = spark.range(1)
+    with pytest.raises(RuntimeError, match="not published"):
+        refresh.finance_refresh(spark, tables, store)
+    assert {(r["table_name"], r["run"]) for r in store.manifest().collect()} == before and len(before) == 6
+
+
+def test_backtest_returns_every_held_out_month_of_a_year_with_a_gap(spark):
+    # made-up payments growing by 10 a month; April and October have none
+    months = [1, 2, 3, 5, 6, 7, 8, 9, 11, 12]
+    rows = [(f"S{m}", "h03", dt.datetime(2023, m, 1), D(100 + 10 * i), None, None) for i, m in enumerate(months)]
+    found = finance.revenue_forecast_backtest(spark.createDataFrame(rows, PAYMENTS), degree=1).collect()
+    assert sorted((r["month"].month, round(r["actual"]), round(r["forecast"])) for r in found) == [
+        (9, 170, 170), (11, 180, 180), (12, 190, 190)]
