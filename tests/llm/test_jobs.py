@@ -1,0 +1,57 @@
+"""Archives, the pipeline, and all operators on empty tables."""
+
+import base64
+import hashlib
+import os
+import tempfile
+
+import pytest
+
+from quorum.llm import bpe, decontaminate, jobs, lines, passages, quality, secrets, simhash, suffixes, warc, wordpiece
+
+FAKE = "WARC/1.0\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:page:77>\r\nContent-Length: 5\r\n\r\nhello\r\n\r\n"
+
+
+def test_archive_round_trip_with_records_inside_payloads(spark, sorted_rows):
+    pages = [(i, "u", f"x{i} é" * (i % 9)) for i in range(40)]
+    pages += [(100, None, None), (101, "a\r\nb", FAKE + "tail"), (102, "u", FAKE + FAKE + "z" * 5000 + FAKE), (103, "u", FAKE + "tail"), (104, "u", "WARC/1.0\r\n"), (None, "n", "no id")]
+    path = tempfile.mkdtemp(prefix="run-") + "/archive"
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")  # so that files are read in many pieces
+    try:
+        warc.write_archive(spark.createDataFrame(pages, "page_id long, url string, html string").repartition(3), path)
+        found = warc.read_archive(spark, path).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    expected = []
+    for page_id, _, html in pages:
+        data, latest = (html or "").encode(), max((i for i, _, h in pages if i is not None and (h or "") == (html or "")), default=None)
+        again = latest not in (None, page_id)
+        expected.append((page_id, len(data), base64.b32encode(hashlib.sha1(data).digest()).decode(), "revisit" if again else "response", latest if again else None, True))
+    assert sorted_rows(found) == sorted_rows(expected)
+
+
+def test_pipeline_keeps_clean_documents(spark):
+    corpus_pipeline = pytest.importorskip("corpus_pipeline")
+    text = lambda name: " ".join(f"{name}{i}" for i in range(80))
+    rows = [(i, text(f"clean{i}x"), "en", "host", 1) for i in range(12)]
+    rows += [(20, "too short", "en", "host", 1), (21, None, None, None, None), (22, text("clean3x"), "en", "host", 1), (22, text("clean3x"), "en", "host", 1),
+             (23, text("before") + " " + text("item") + " " + text("after"), "en", "host", 1), (None, text("nameless"), None, "host", None)]
+    folder = tempfile.mkdtemp(prefix="run-")
+    spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long").write.parquet(f"{folder}/documents.parquet")
+    spark.createDataFrame([(1, text("item"))], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    found = corpus_pipeline.run(spark, folder).collect()
+    assert sorted((r.doc_id for r in found), key=str) == sorted([*range(12), None], key=str)
+    assert all(r.n_tokens == len(r.ids) > 80 for r in found)
+
+
+def test_operators_on_empty_tables(spark):
+    documents = spark.createDataFrame([], "doc_id long, text string, source string")
+    path = lambda name: os.path.join(os.environ["TOKENIZER_DIR"], name)
+    results = [suffixes.remove_repeated_bytes(documents), passages.remove_repeated_passages(documents), lines.drop_shared_lines(documents, min_documents=2), simhash.near_duplicates(documents, words_in_shingle=4, distance=4),
+               quality.judge_quality(documents), secrets.find_secrets(documents), bpe.encode_texts(documents, path("word_bpe_49k.json")), wordpiece.count_tokens(documents, path("piece_bpe_32k.model")),
+               decontaminate.find_leaks(documents, spark.createDataFrame([], "item_id long, text string"))]
+    assert [r.count() for r in results] == [0] * len(results)
+    folder = tempfile.mkdtemp(prefix="run-")
+    spark.createDataFrame([], "page_id long, url string, html string").write.parquet(f"{folder}/pages.parquet")
+    assert jobs.page_archive(spark, folder).count() == 0
