@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quorum.functions.exprs import is_nonblank, month_start, norm_id, since_filter
@@ -21,19 +21,23 @@ NOTICE_FLOOR = 1
 DEDUP_KEY = ["source", "slip_key", "paid_on", "amount"]
 
 
-def kept_lines(payments: DataFrame, since: str | dt.date = DEFAULT_SINCE) -> DataFrame:
-    """Payment lines passing the date, slip and notice-amount filters (repeats still present).
+def is_kept(since: str | dt.date | None = DEFAULT_SINCE) -> Column:
+    """The date, slip and notice-amount filters; without ``since``, payments of any date pass.
 
     The date and amount predicates stay on bare columns so they reach the Parquet scan.
     """
-    keep = (since_filter(F.col("paid_on"), since)
-            & is_nonblank(F.col("slip_no"))
+    keep = (is_nonblank(F.col("slip_no"))
             & ((F.col("source") != F.lit(NOTICE_SOURCE)) | (F.col("amount") > F.lit(NOTICE_FLOOR))))
-    return payments.where(keep).select("source", norm_id(F.col("slip_no")).alias("slip_key"),
-                                       "paid_on", "amount", "reg_no")
+    return keep if since is None else since_filter(F.col("paid_on"), since) & keep
 
 
-def distinct_payments(payments: DataFrame, since: str | dt.date = DEFAULT_SINCE) -> DataFrame:
+def kept_lines(payments: DataFrame, since: str | dt.date | None = DEFAULT_SINCE) -> DataFrame:
+    """Payment lines passing the filters (repeats still present)."""
+    return payments.where(is_kept(since)).select("source", norm_id(F.col("slip_no")).alias("slip_key"),
+                                                 "paid_on", "amount", "reg_no")
+
+
+def distinct_payments(payments: DataFrame, since: str | dt.date | None = DEFAULT_SINCE) -> DataFrame:
     """One row per payment within a source: (source, slip_key, paid_on, amount).
 
     One shuffle on the four-column key; keys are high-cardinality, so it spreads evenly.

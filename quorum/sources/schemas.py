@@ -29,6 +29,19 @@ DEBTS = T.StructType([
     T.StructField("principal", MONEY),
 ])
 
+DEBT_SLIPS = T.StructType([
+    T.StructField("line_id", T.LongType()),
+    T.StructField("slip_no", T.StringType()),
+    T.StructField("issued_on", T.DateType()),
+    T.StructField("ledger", T.StringType()),
+    T.StructField("reg_no", T.StringType()),
+    T.StructField("debit_code", T.IntegerType()),
+    T.StructField("installment_no", T.IntegerType()),
+    T.StructField("installment_count", T.IntegerType()),
+    T.StructField("due_on", T.DateType()),
+    T.StructField("amount", MONEY),
+])
+
 DEBIT_CODES = T.StructType([
     T.StructField("debit_code", T.IntegerType()),
     T.StructField("description", T.StringType()),
@@ -82,6 +95,14 @@ CASES = T.StructType([
     T.StructField("reg_no", T.StringType()),
 ])
 
+CASE_MOVEMENTS = T.StructType([
+    T.StructField("movement_id", T.LongType()),
+    T.StructField("case_id", T.LongType()),
+    T.StructField("moved_at", T.TimestampNTZType()),
+    T.StructField("state_code", T.IntegerType()),
+    T.StructField("location_code", T.IntegerType()),
+])
+
 OBSERVATIONS = T.StructType([
     T.StructField("obs_id", T.LongType()),
     T.StructField("observed_on", T.DateType()),
@@ -92,11 +113,13 @@ OBSERVATIONS = T.StructType([
 SCHEMAS = {
     "payments": PAYMENTS,
     "debts": DEBTS,
+    "debt_slips": DEBT_SLIPS,
     "debit_codes": DEBIT_CODES,
     "professionals": PROFESSIONALS,
     "firms": FIRMS,
     "students": STUDENTS,
     "addresses": ADDRESSES,
     "cases": CASES,
+    "case_movements": CASE_MOVEMENTS,
     "observations": OBSERVATIONS,
 }

@@ -10,7 +10,7 @@ import os
 import duckdb
 
 TABLES = ["payments", "debts", "debit_codes", "professionals", "firms", "students", "addresses", "cases",
-          "observations"]
+          "observations", "debt_slips", "case_movements"]
 
 
 def data_root() -> str:

@@ -2,9 +2,9 @@
 
 import pytest
 
-from quorum.plans import finance, indicators, observations, receivables, registry, validation
+from quorum.plans import billing, caseflow, finance, indicators, observations, receivables, registry, validation
 
-MODULES = [finance, receivables, registry, indicators, validation, observations]
+MODULES = [finance, receivables, billing, registry, caseflow, indicators, validation, observations]
 REPORTS = [(m, name) for m in MODULES for name in dir(m) if name.startswith("run_")]
 
 
