@@ -2,9 +2,9 @@
 
 Documents are dealt into blocks of a few megabytes in the order of their ids. A block sends its
 distinct window hashes, sorted and packed, to buckets by hash range; a bucket is sorted on its own
-and answers each block with one bit per hash. Two such exchanges find the repeats: one over few
-seeds per window, which tells where repeats can be, and one over the windows found there. Nothing
-is paired up, so groups of many copies cost no more than other text. Blocks are worked out anew
+and answers each block with one bit per hash. Three such exchanges find the repeats: one over few
+seeds per window, which tells where repeats can be, one over groups of neighbouring windows found
+there, and one over the single windows of groups that no earlier block holds. Nothing is paired up, so groups of many copies cost no more than other text. Blocks are worked out anew
 from their texts in each step, so a lost executor's part is simply repeated.
 """
 
@@ -16,6 +16,7 @@ from typing import Protocol
 
 import numpy as np
 import pandas as pd
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,11 +28,15 @@ BASE = 0x9E3779B97F4A7C15
 SMALLEST = -(2**63)
 # Bits of a seed's hash beyond those that number all positions.
 SEED_BITS = 8
+# Neighbouring windows in a group, on average.
+GROUP_WINDOWS = 64
 
 
 class Block(Protocol):
     """The windows of one block's texts; made from the texts and ids, sorted by id."""
 
+    starts: np.ndarray  # of the windows last returned
+
     def seeds(self) -> np.ndarray: ...
 
     def windows(self, shared: np.ndarray) -> np.ndarray:
@@ -68,11 +73,22 @@ def range_hashes(sums: np.ndarray, factors: np.ndarray, starts: np.ndarray, ends
 
 def pack(keys: np.ndarray) -> bytes:
     """Sorted keys as steps, byte plane by byte plane: the high planes are nearly all zero."""
-    return np.diff(keys, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T.tobytes()
+    return zstandard.compress(np.diff(keys, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
 
 
 def unpack(packed: bytes) -> np.ndarray:
-    return np.cumsum(np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(8, -1).T).view(np.uint64).ravel(), dtype=np.uint64)
+    return np.cumsum(np.ascontiguousarray(np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(8, -1).T).view(np.uint64).ravel(), dtype=np.uint64)
+
+
+def in_groups(windows: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes and sizes of groups of neighbouring windows.
+
+    The windows' own hashes decide where a group begins, so equal texts have equal groups.
+    """
+    cuts = (windows[1:] % np.uint64(GROUP_WINDOWS) == 0) | (np.diff(starts) != 1)
+    edges = np.append(0, np.flatnonzero(cuts) + 1)[: len(windows)]
+    ends = np.append(edges[1:], len(windows))[: len(edges)]
+    return range_hashes(*prefix_sums(windows), edges, ends), ends - edges
 
 
 def to_buckets(block: int, keys: np.ndarray, buckets: int) -> pd.DataFrame:
@@ -83,7 +99,7 @@ def to_buckets(block: int, keys: np.ndarray, buckets: int) -> pd.DataFrame:
 
 
 def answer(kind: str) -> Callable[[pd.DataFrame], pd.DataFrame]:
-    """For each key of a bucket: does another block hold it (seed), or an earlier one (window)?"""
+    """For each key of a bucket: does another block hold it (seed), or an earlier one (group, window)?"""
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values("block")
@@ -128,7 +144,7 @@ def in_blocks(documents: DataFrame) -> tuple[DataFrame, int]:
 
 
 def find_repeats(documents: DataFrame, make: Callable[[list[bytes], np.ndarray], Block], schema: str) -> DataFrame:
-    """Runs the two exchanges over all documents; ``make`` gives a block its windows and result."""
+    """Runs the three exchanges over all documents; ``make`` gives a block its windows and result."""
     source, buckets = in_blocks(documents)
     # Few enough bits for small messages; a chance match of seeds only adds windows to compare.
     dropped = np.uint64(max(16, 64 - SEED_BITS - (buckets * BUCKET_BYTES).bit_length()))
@@ -147,17 +163,35 @@ def find_repeats(documents: DataFrame, make: Callable[[list[bytes], np.ndarray],
     def send_seeds(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
         return to_buckets(key[0], np.unique(seeds(prepare(group))), buckets)
 
+    def send_groups(key: tuple, group: pd.DataFrame, replies: pd.DataFrame) -> pd.DataFrame:
+        block = prepare(group)
+        windows = possible(block, replies)
+        return to_buckets(key[0], np.unique(in_groups(windows, block.starts)[0]), buckets)
+
+    def known(block: Block, windows: np.ndarray, replies: pd.DataFrame) -> np.ndarray:
+        """Windows in groups that an earlier block holds; the first group of its kind asks for each window."""
+        groups, sizes = in_groups(windows, block.starts)
+        return np.repeat(answers(replies, "group")[np.unique(groups, return_inverse=True)[1]], sizes)
+
     def send_windows(key: tuple, group: pd.DataFrame, replies: pd.DataFrame) -> pd.DataFrame:
-        return to_buckets(key[0], np.unique(possible(prepare(group), replies)), buckets)
+        block = prepare(group)
+        windows = possible(block, replies)
+        return to_buckets(key[0], np.unique(windows[~known(block, windows, replies)]), buckets)
 
     def finish(key: tuple, group: pd.DataFrame, replies: pd.DataFrame) -> pd.DataFrame:
         block = prepare(group)
-        _, first, at = np.unique(possible(block, replies), return_index=True, return_inverse=True)
-        found = block.result(answers(replies, "window")[at] | block.earlier(first[at]))
+        windows = possible(block, replies)
+        repeated = known(block, windows, replies)
+        asked = ~repeated
+        repeated[asked] = answers(replies, "window")[np.unique(windows[asked], return_inverse=True)[1]]
+        _, first, at = np.unique(windows, return_index=True, return_inverse=True)
+        found = block.result(repeated | block.earlier(first[at]))
         return found.assign(doc_id=found["doc_id"].astype("Int64").mask(found["doc_id"] == SMALLEST))
 
     sent, replied = "block bigint, bucket bigint, keys binary", "block bigint, kind string, bucket bigint, n bigint, bits binary"
     texts = source.groupBy("block")
-    shared = texts.applyInPandas(send_seeds, sent).groupBy("bucket").applyInPandas(answer("seed"), replied)
-    windows = texts.cogroup(shared.groupBy("block")).applyInPandas(send_windows, sent).groupBy("bucket").applyInPandas(answer("window"), replied)
-    return texts.cogroup(shared.unionByName(windows).groupBy("block")).applyInPandas(finish, schema)
+    replies = texts.applyInPandas(send_seeds, sent).groupBy("bucket").applyInPandas(answer("seed"), replied)
+    for kind, send in (("group", send_groups), ("window", send_windows)):
+        asked = texts.cogroup(replies.groupBy("block")).applyInPandas(send, sent)
+        replies = replies.unionByName(asked.groupBy("bucket").applyInPandas(answer(kind), replied))
+    return texts.cogroup(replies.groupBy("block")).applyInPandas(finish, schema)

@@ -2,13 +2,19 @@
 
 import pytest
 
-from quorum.llm import lines, passages, suffixes
+from quorum.llm import lines, passages, repeats, suffixes
 
 SPACES = " \t\n\v\f\r"
 by_id = lambda row: (row[0] is not None, row[0] or 0, row[1] or "")
 
 
-def test_repeated_bytes(documents, rows, sorted_rows):
+@pytest.fixture(params=[4 << 20, 3000], ids=["one block", "many blocks"])
+def blocks(request, monkeypatch):
+    monkeypatch.setattr(repeats, "BLOCK_BYTES", request.param)
+    monkeypatch.setattr(repeats, "BUCKET_BYTES", 4 * request.param)
+
+
+def test_repeated_bytes(documents, rows, sorted_rows, blocks):
     seen, expected = set(), []
     for doc_id, text in sorted(rows, key=by_id):
         data = (text or "").encode()
@@ -24,7 +30,7 @@ def test_repeated_bytes(documents, rows, sorted_rows):
     assert sum(e[2] for e in expected) > 5000
 
 
-def test_repeated_passages(documents, rows, sorted_rows):
+def test_repeated_passages(documents, rows, sorted_rows, blocks):
     first, expected = {}, []
     order = lambda i: -1 if i is None else i
     windows = lambda words: [tuple(words[i : i + 50]) for i in range(len(words) - 49)]
