@@ -6,16 +6,17 @@ whole group in one task, which does not survive a group holding a third of a 100
 ``values_at_ranks`` finds the values at the wanted ranks by narrowing order-preserving buckets
 (sign, binary exponent, then 12, 24, 36 or 48 mantissa bits):
 
-1. bucket counts, minima and maxima per group form a small table; a running count over it tells
-   which bucket holds each wanted rank (at most six buckets per group);
-2. a wanted bucket whose distinct values could exceed ``max_distinct`` (bounded by its count and,
-   for decimals and integers, by (max - min) / unit + 1) is split by 12 more mantissa bits, using
-   only its own rows, until it is small enough or 48 bits are used;
-3. rows of the final buckets are counted per exact value; a running count over those distinct
-   values, offset by the bucket's start, gives the value at each wanted rank.
-
-Every step is a grouped count with map-side combining and a join against at most six rows per
-group. Those small bucket tables are written once to the shared folder, so the planner knows
+1. rows are counted per group and value, once, and written to the shared folder: every later step
+   reads these counts instead of the rows;
+2. bucket counts per group form a small table; a running count over it tells which bucket holds
+   each wanted rank (at most six buckets per group);
+3. a wanted bucket with more than ``max_distinct`` values is split by 12 more mantissa bits, until
+   it is small enough or 48 bits are used;
+4. a running count over the values of the final buckets, offset by the bucket's start, gives the
+   value at each wanted rank.
+
+Every step is a grouped sum with map-side combining and a join against at most six rows per
+group. The small bucket tables are written once to the shared folder, so the planner knows
 their real size (a broadcast when small, a shuffle join for very many groups) and nothing passes
 through the driver. No task holds more than one final bucket's distinct values. Whiskers and
 outliers then come from one more conditional aggregate.
@@ -25,7 +26,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from quorum.operators.keys import restore_keys, split_keys
 from quorum.session import reliable_checkpoint
@@ -44,26 +44,23 @@ def _bucket(level: int) -> Column:
     return (F.col("_k_sign") * F.floor((F.col("_k_m") - 1.0) * steps)).cast("long")
 
 
+def _counted(df: DataFrame, keys: list[str], value: str) -> DataFrame:
+    """Each group's distinct values and how often they occur (``_w``), written once."""
+    return reliable_checkpoint(df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_w")))
+
+
 def _prepare(df: DataFrame, keys: list[str], value: str) -> DataFrame:
     d = F.col("_v").cast("double")
     a = F.abs(d)
     e = F.when(a > 0, F.floor(F.log2(a))).otherwise(F.lit(0)).cast("int")
     sign = F.signum(d).cast("int")
-    return df.select(*keys, F.col(value).alias("_v")).withColumns({
+    return df.select(*keys, F.col(value).alias("_v"), "_w").withColumns({
         "_k_sign": sign,
         "_k_exp": (sign * e).cast("int"),
         "_k_m": F.when(a > 0, a / F.pow(F.lit(2.0), e)).otherwise(F.lit(1.0)),
     })
 
 
-def _unit(data_type: T.DataType) -> float | None:
-    if isinstance(data_type, T.DecimalType):
-        return 10.0 ** -data_type.scale
-    if isinstance(data_type, (T.IntegerType, T.LongType, T.ShortType, T.ByteType)):
-        return 1.0
-    return None
-
-
 def _wanted_ranks(n: Column, probs: tuple[float, ...]) -> Column:
     """Array of the ranks needed to interpolate each quantile: floor(h) and floor(h)+1."""
     ranks = []
@@ -74,18 +71,15 @@ def _wanted_ranks(n: Column, probs: tuple[float, ...]) -> Column:
     return F.array_distinct(F.array(*ranks))
 
 
-def _hits(stats: DataFrame, keys: list[str], parent: list[str], level: int, unit: float | None) -> DataFrame:
+def _hits(stats: DataFrame, keys: list[str], parent: list[str], level: int) -> DataFrame:
     """Running counts over one level's bucket stats (offset by the parent's start) and the wanted
-    ranks each bucket holds, with an upper bound on its distinct values."""
+    ranks each bucket holds, with the number of its distinct values."""
     within = Window.partitionBy(*keys, *parent).orderBy(f"_b{level}").rowsBetween(Window.unboundedPreceding, 0)
     stats = (stats.withColumn("_end", F.col("_base") + F.sum("_c").over(within))
              .withColumn("_start", F.col("_end") - F.col("_c")))
-    spread = F.col("_c").cast("double")
-    if unit is not None:
-        spread = F.least(spread, (F.col("_hi") - F.col("_lo")).cast("double") / unit + 1.0)
     return (stats.withColumn("_rank", F.explode(F.filter(
         F.col("_ranks"), lambda r: (r >= F.col("_start")) & (r < F.col("_end")))))
-        .select(*keys, *parent, f"_b{level}", "_n", "_start", "_rank", "_ranks", spread.alias("_spread")))
+        .select(*keys, *parent, f"_b{level}", "_n", "_start", "_rank", "_ranks", "_spread"))
 
 
 def values_at_ranks(df: DataFrame, keys: list[str], value: str, probs: tuple[float, ...] = QUARTILES,
@@ -95,29 +89,25 @@ def values_at_ranks(df: DataFrame, keys: list[str], value: str, probs: tuple[flo
     ``df`` holds the non-NULL values to summarise and non-NULL keys. Returns (keys, _n, _rank,
     _v): one row per wanted rank with the value found at that zero-based ascending rank.
     """
-    return _select(df, keys, value, probs, max_distinct)[0]
+    return _select(_counted(df, keys, value), keys, value, probs, max_distinct)[0]
 
 
 def _select(df: DataFrame, keys: list[str], value: str, probs: tuple[float, ...],
             max_distinct: int) -> tuple[DataFrame, int]:
-    """``values_at_ranks`` plus an upper bound on the number of groups (the first bucket table's rows)."""
-    unit = _unit(df.schema[value].dataType)
+    """``values_at_ranks`` of counted values, plus an upper bound on the number of groups (the first bucket table's rows)."""
     base = _prepare(df, keys, value)
 
     by_key = Window.partitionBy(*keys)
     first = (base.withColumn("_b1", _bucket(1)).groupBy(*keys, *_SCALE, "_b1")
-             .agg(F.count(F.lit(1)).alias("_c"), F.min("_v").alias("_lo"), F.max("_v").alias("_hi"))
+             .agg(F.sum("_w").alias("_c"), F.count(F.lit(1)).alias("_spread"))
              .withColumn("_n", F.sum("_c").over(by_key)))
     first = first.withColumn("_ranks", _wanted_ranks(F.col("_n").cast("double"), probs))
     # a running count in (sign, exponent, bucket) order across the whole group
     ordered = by_key.orderBy(*_SCALE, "_b1").rowsBetween(Window.unboundedPreceding, 0)
     first = (first.withColumn("_end", F.sum("_c").over(ordered)).withColumn("_start", F.col("_end") - F.col("_c")))
-    spread = F.col("_c").cast("double")
-    if unit is not None:
-        spread = F.least(spread, (F.col("_hi") - F.col("_lo")).cast("double") / unit + 1.0)
     hits = (first.withColumn("_rank", F.explode(F.filter(
         F.col("_ranks"), lambda r: (r >= F.col("_start")) & (r < F.col("_end")))))
-        .select(*keys, *_SCALE, "_b1", "_n", "_start", "_rank", "_ranks", spread.alias("_spread")))
+        .select(*keys, *_SCALE, "_b1", "_n", "_start", "_rank", "_ranks", "_spread"))
 
     resolved: list[tuple[int, DataFrame]] = []
     level = 1
@@ -140,8 +130,8 @@ def _select(df: DataFrame, keys: list[str], value: str, probs: tuple[float, ...]
         stats = (base.withColumns({f"_b{i}": _bucket(i) for i in range(1, level + 1)})
                  .join(bounds, [*keys, *parent])
                  .groupBy(*keys, *parent, f"_b{level}", "_base", "_n", "_ranks")
-                 .agg(F.count(F.lit(1)).alias("_c"), F.min("_v").alias("_lo"), F.max("_v").alias("_hi")))
-        hits = _hits(stats, keys, parent, level, unit)
+                 .agg(F.sum("_w").alias("_c"), F.count(F.lit(1)).alias("_spread")))
+        hits = _hits(stats, keys, parent, level)
 
     found = []
     for lvl, targets in resolved:
@@ -149,8 +139,7 @@ def _select(df: DataFrame, keys: list[str], value: str, probs: tuple[float, ...]
         wanted = targets.select(*keys, *bucket, "_n", "_start", "_rank")
         exact = (base.withColumn(f"_b{lvl}", _bucket(lvl))
                  .join(wanted.select(*keys, *bucket).distinct(), [*keys, *bucket], "left_semi")
-                 .groupBy(*keys, *bucket, "_v").agg(F.count(F.lit(1)).alias("_c"))
-                 .join(wanted, [*keys, *bucket]))
+                 .withColumnRenamed("_w", "_c").join(wanted, [*keys, *bucket]))
         inside = (Window.partitionBy(*keys, *bucket, "_rank").orderBy("_v")
                   .rowsBetween(Window.unboundedPreceding, Window.currentRow))
         exact = (exact.withColumn("_end", F.col("_start") + F.sum("_c").over(inside))
@@ -189,7 +178,7 @@ def quantiles(df: DataFrame, keys: list[str], value: str, probs: tuple[float, ..
     double column per name of ``probs``.
     """
     values, sk = split_keys(df.where(F.col(value).isNotNull()).select(*keys, value), keys)
-    q, _ = _quantiles_on(values.select(*sk, value), sk, value, probs, names, max_distinct)
+    q, _ = _quantiles_on(_counted(values, sk, value), sk, value, probs, names, max_distinct)
     return q.select(*restore_keys(keys), "n", *names)
 
 
@@ -203,7 +192,7 @@ def box_summary(df: DataFrame, keys: list[str], value: str, whisker: float = 1.5
     to the values when the number of groups, bounded by the first bucket table, is small.
     """
     values, sk = split_keys(df.where(F.col(value).isNotNull()).select(*keys, value), keys)
-    values = values.select(*sk, value)
+    values = _counted(values, sk, value)
     q, group_bound = _quantiles_on(values, sk, value, QUARTILES, ("q1", "median", "q3"), max_distinct)
     iqr = F.col("q3") - F.col("q1")
     fences = q.withColumns({"_low": F.col("q1") - whisker * iqr, "_high": F.col("q3") + whisker * iqr})
@@ -216,7 +205,7 @@ def box_summary(df: DataFrame, keys: list[str], value: str, whisker: float = 1.5
              .agg(*[F.max(c).alias(c) for c in ("n", "q1", "median", "q3")],
                   F.min(F.when(d >= F.col("_low"), d)).alias("whisker_low"),
                   F.max(F.when(d <= F.col("_high"), d)).alias("whisker_high"),
-                  F.count(F.when((d < F.col("_low")) | (d > F.col("_high")), F.lit(1))).alias("outliers")))
+                  F.coalesce(F.sum(F.when((d < F.col("_low")) | (d > F.col("_high")), F.col("_w"))), F.lit(0)).alias("outliers")))
     return stats.select(*restore_keys(keys), "n", "q1", "median", "q3", "whisker_low", "whisker_high",
                         F.col("outliers").cast("bigint").alias("outliers"))
 

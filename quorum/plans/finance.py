@@ -208,14 +208,9 @@ def approx_paying_registrants_by_month(payments: DataFrame, since: str | dt.date
 
 
 def payment_amount_distribution(payments: DataFrame, since: str | dt.date = DEFAULT_SINCE) -> DataFrame:
-    """Exact box-plot statistics of kept, de-duplicated payment amounts per source.
-
-    The statistics read their input three times (bucket counts, exact values, whiskers), so the
-    de-duplicated amounts are checkpointed once to the shared folder instead of de-duplicating
-    the payment lines three times.
-    """
+    """Exact box-plot statistics of kept, de-duplicated payment amounts per source."""
     amounts = distinct_payments(payments, since).select("source", "amount").where(F.col("amount").isNotNull())
-    return box_summary(reliable_checkpoint(amounts), ["source"], "amount")
+    return box_summary(amounts, ["source"], "amount")
 
 
 # ---- runs over a folder of raw extracts -------------------------------------------------------

@@ -18,7 +18,7 @@ from quorum.session import reliable_checkpoint
 from quorum.sources.publish import ReportStore
 from quorum.sources.schemas import CASES
 from quorum.streaming.payments import ROCKSDB
-from quorum.streaming.sinks import already_committed, upsert_rows
+from quorum.streaming.sinks import already_committed, batch_mark, upsert_rows
 
 INTAKE_TABLE = "case_intake"
 INTAKE_SCHEMA = T.StructType([
@@ -42,10 +42,11 @@ def start_case_intake_stream(spark: SparkSession, source_dir: str, store_root: s
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         batch = reliable_checkpoint(batch)
-        if already_committed(store, INTAKE_TABLE, batch_id):
+        mark = batch_mark(spark, batch_id)
+        if already_committed(store, INTAKE_TABLE, mark):
             return
         upsert_rows(store, INTAKE_TABLE, batch.withColumn("month", month_start(F.col("opened_day"))),
-                    ["opened_day", "subject"], INTAKE_SCHEMA, "month", batch_id)
+                    ["opened_day", "subject"], INTAKE_SCHEMA, "month", mark)
 
     writer = (intake.writeStream.outputMode("update").foreachBatch(publish)
               .option("checkpointLocation", checkpoint_dir))

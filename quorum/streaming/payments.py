@@ -31,7 +31,7 @@ from quorum.plans.payments import DEDUP_KEY, DEFAULT_SINCE, kept_lines
 from quorum.session import new_run_id, reliable_checkpoint
 from quorum.sources.publish import ReportStore
 from quorum.sources.schemas import PAYMENTS
-from quorum.streaming.sinks import already_committed, upsert_rows
+from quorum.streaming.sinks import already_committed, batch_mark, upsert_rows
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 DEDUP_TABLE = "payment_dedup"
@@ -68,10 +68,11 @@ def start_daily_revenue_stream(spark: SparkSession, source_dir: str, store_root:
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         batch = reliable_checkpoint(batch)
-        if already_committed(store, DAILY_TABLE, batch_id):
+        mark = batch_mark(spark, batch_id)
+        if already_committed(store, DAILY_TABLE, mark):
             return
         delta = batch.groupBy("paid_on").agg(sum_or_zero("amount").alias("delta"))
-        add_to_daily(store, delta, new_run_id(), str(batch_id))
+        add_to_daily(store, delta, new_run_id(), mark)
 
     writer = payments.writeStream.foreachBatch(publish).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -98,10 +99,11 @@ def start_payment_dedup_stream(spark: SparkSession, source_dir: str, store_root:
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         batch = reliable_checkpoint(batch)
-        if already_committed(store, DEDUP_TABLE, batch_id):
+        mark = batch_mark(spark, batch_id)
+        if already_committed(store, DEDUP_TABLE, mark):
             return
         upsert_rows(store, DEDUP_TABLE, batch.withColumn("paid_month", month_start(F.col("paid_on"))),
-                    ["source", "slip_no", "paid_on", "amount"], DEDUP_SCHEMA, "paid_month", batch_id)
+                    ["source", "slip_no", "paid_on", "amount"], DEDUP_SCHEMA, "paid_month", mark)
 
     writer = (payments.writeStream.outputMode("update").foreachBatch(publish)
               .option("checkpointLocation", checkpoint_dir))

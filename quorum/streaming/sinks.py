@@ -1,8 +1,9 @@
 """Exactly-once table sinks for ``foreachBatch``.
 
 A micro-batch may be replayed after a failure (Spark re-runs the last batch whose commit it did
-not record). Every sink here commits through a ``ReportStore`` entry whose mark is the batch id,
-and skips a batch whose id is not above the last committed mark, so a replay changes nothing.
+not record). Every sink here commits through a ``ReportStore`` entry whose mark names the query and
+the batch, and skips a batch that is not above the last committed one, so a replay changes nothing.
+A query with a new checkpoint starts at batch 0 again, so it may not write to an existing table.
 A batch must be written before that check: only its evaluation commits the operator state.
 Tables are versioned per partition (month), so a batch rewrites only the months it touches.
 """
@@ -11,7 +12,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -20,13 +21,23 @@ from quorum.session import new_run_id
 from quorum.sources.publish import ReportStore
 
 
-def already_committed(store: ReportStore, table: str, batch_id: int) -> bool:
+def batch_mark(spark: SparkSession, batch_id: int) -> str:
+    """The running query's id, which its checkpoint keeps over restarts, and the batch id."""
+    return f"{spark.sparkContext.getLocalProperty('sql.streaming.queryId')}:{batch_id}"
+
+
+def already_committed(store: ReportStore, table: str, mark: str) -> bool:
     rows = store.last_mark(table).collect()
-    return bool(rows) and rows[0]["mark"] is not None and int(rows[0]["mark"]) >= batch_id
+    if not rows:
+        return False
+    (last_query, last_batch), (query, batch) = (m.rpartition(":")[::2] for m in (rows[0]["mark"], mark))
+    if last_query != query:
+        raise RuntimeError(f"{table} in {store.root} was written with another checkpoint; continue with that one or take a new store")
+    return int(last_batch) >= int(batch)
 
 
 def upsert_rows(store: ReportStore, table: str, batch: DataFrame, keys: list[str], schema: T.StructType,
-                partition_by: str, batch_id: int) -> None:
+                partition_by: str, mark: str) -> None:
     """Replaces the rows of ``keys`` present in ``batch`` (NULL key values match each other).
 
     ``batch`` has the columns of ``schema`` plus ``partition_by``; only touched partitions are
@@ -38,4 +49,4 @@ def upsert_rows(store: ReportStore, table: str, batch: DataFrame, keys: list[str
     current = store.current(table, stored_schema, partition_by, parts=touched_parts(batch, partition_by))
     kept = current.alias("old").join(batch.alias("new"), cond, "left_anti")
     merged = kept.unionByName(batch.select(*[f.name for f in stored_schema.fields]))
-    store.publish(table, merged, new_run_id(), partition_by=partition_by, mark=str(batch_id))
+    store.publish(table, merged, new_run_id(), partition_by=partition_by, mark=mark)

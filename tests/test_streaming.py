@@ -4,6 +4,8 @@ import datetime as dt
 import tempfile
 from decimal import Decimal as D
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import types as T
 
 from quorum.sources.publish import ReportStore
@@ -20,11 +22,11 @@ def test_replayed_batch_is_skipped(spark):
     store = ReportStore(spark, tempfile.mkdtemp(prefix="run-"))
     rows = [("h03", "S1", dt.datetime(2024, 1, 5), D("10"), dt.datetime(2024, 1, 6), 2, dt.date(2024, 1, 1))]
     batch = spark.createDataFrame(rows, STORED)
-    assert not already_committed(store, "t", 0)
-    upsert_rows(store, "t", batch, ["source", "slip_no", "paid_on", "amount"], DEDUP_SCHEMA, "paid_month", 0)
-    assert already_committed(store, "t", 0) and not already_committed(store, "t", 1)
+    assert not already_committed(store, "t", "q:0")
+    upsert_rows(store, "t", batch, ["source", "slip_no", "paid_on", "amount"], DEDUP_SCHEMA, "paid_month", "q:0")
+    assert already_committed(store, "t", "q:0") and not already_committed(store, "t", "q:1")
     update = batch.withColumn("copies", batch["copies"] + 1)
-    upsert_rows(store, "t", update, ["source", "slip_no", "paid_on", "amount"], DEDUP_SCHEMA, "paid_month", 1)
+    upsert_rows(store, "t", update, ["source", "slip_no", "paid_on", "amount"], DEDUP_SCHEMA, "paid_month", "q:1")
     stored = ReportStore(spark, store.root).current("t", STORED, "paid_month")
     assert [r["copies"] for r in stored.collect()] == [3]
 
@@ -51,6 +53,8 @@ def test_daily_revenue_stream_resumes_without_double_counting(spark):
     payment_streams.start_daily_revenue_stream(spark, f"{source}/*", store_root, checkpoint,
                                                max_files_per_trigger=1).awaitTermination()
     assert [r["total"] for r in payment_streams.daily_revenue_table(spark, store_root).collect()] == [D("25")]
+    with pytest.raises(StreamingQueryException, match="another checkpoint"):
+        payment_streams.start_daily_revenue_stream(spark, f"{source}/*", store_root, f"{work}/other").awaitTermination()
 
 
 def test_case_intake_updates_days_already_published(spark):
