@@ -33,7 +33,7 @@ class Passages:
         self.at = at[self.text[at] == self.text[at + length - 1]] if len(at) else at
 
     def seeds(self) -> np.ndarray:
-        """The anchors of the windows, once for neighbouring windows that share one."""
+        """The anchors of the windows, once for neighbouring windows of a text that share one."""
         n = len(self.text) - ANCHOR + 1
         if not len(self.at):
             self.runs = np.zeros(0, np.int64)
@@ -43,8 +43,8 @@ class Passages:
         while width < reach:
             step = min(width, reach - width)
             least, width = np.minimum(least[:-step], least[step:]), width + step
-        anchors = least[self.at]
-        first = np.flatnonzero(np.append(True, anchors[1:] != anchors[:-1]))
+        anchors, text = least[self.at], self.text[self.at]
+        first = np.flatnonzero(np.append(True, (anchors[1:] != anchors[:-1]) | (text[1:] != text[:-1])))
         self.runs = np.diff(first, append=len(anchors))
         return anchors[first]
 

@@ -45,6 +45,13 @@ def test_repeated_passages(documents, rows, sorted_rows, blocks):
     assert sum(e[2] for e in expected) > 500
 
 
+def test_neighbouring_texts_repeat_each_other(spark):
+    equal, phrase = " ".join(f"word{i}" for i in range(50)), "ab " * 70
+    texts = [equal, equal, "too short", equal, phrase, phrase]
+    found = passages.remove_repeated_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), length=50).collect()
+    assert {r.doc_id: r.n_removed for r in found} == {0: 0, 1: 50, 2: 0, 3: 50, 4: 0, 5: 70}
+
+
 @pytest.mark.parametrize("keep_first", [False, True])
 def test_shared_lines(documents, rows, sorted_rows, keep_first):
     key = lambda line: "".join(c.lower() if c.isascii() else c for c in line.strip(SPACES))
