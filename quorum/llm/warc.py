@@ -43,8 +43,8 @@ def write_archive(pages: DataFrame, path: str, *, min_bytes: int = 0) -> None:
     source = pages.select("page_id", F.regexp_replace(F.coalesce("url", F.lit("")), "[\r\n]+", " ").alias("url"), F.coalesce("html", F.lit("")).alias("html"))
     digests = source.where(F.octet_length("html") >= min_bytes).select("page_id", F.sha1("html").alias("digest"))
     latest = digests.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1 AND refers_to IS NOT NULL").drop("n")
-    revisits = reliable_checkpoint(digests.join(latest, "digest").where("page_id IS DISTINCT FROM refers_to").select(F.col("page_id").alias("revisit_id"), "refers_to").distinct())
-    joined = source.join(revisits, F.col("page_id").eqNullSafe(F.col("revisit_id")) & (F.octet_length("html") >= min_bytes), "left")
+    revisits = reliable_checkpoint(digests.join(latest, "digest").where("page_id IS DISTINCT FROM refers_to").select(F.col("page_id").alias("revisit_id"), "digest", "refers_to").distinct())
+    joined = source.join(revisits, F.col("page_id").eqNullSafe(F.col("revisit_id")) & (F.sha1("html") == F.col("digest")), "left")
     again, size = F.col("refers_to").isNotNull(), F.octet_length("html").cast("string")
     line = lambda name, value: F.concat(F.lit(f"{name}: "), value, F.lit("\r\n"))
     header = F.concat(

@@ -31,6 +31,17 @@ def test_archive_round_trip_with_records_inside_payloads(spark, sorted_rows):
     assert sorted_rows(found) == sorted_rows(expected)
 
 
+def test_archive_keeps_every_payload_of_missing_and_repeated_ids(spark):
+    pages = [(5, "X"), (5, "Y"), (9, "X"), (10, "Y"), (7, "V"), (7, "W"), (8, "V"), (None, "X"), (None, "Y"), (None, "Z"), (None, "Z"), (None, "only")]
+    path = tempfile.mkdtemp(prefix="run-") + "/archive"
+    warc.write_archive(spark.createDataFrame([(i, "u", html) for i, html in pages], "page_id long, url string, html string"), path)
+    found = [(r.page_id, r.payload_digest, r.refers_to) for r in warc.read_archive(spark, path).collect()]
+    latest = {"X": 9, "Y": 10, "V": 8}
+    digest = lambda html: base64.b32encode(hashlib.sha1(html.encode()).digest()).decode()
+    expected = [(i, digest(html), latest[html] if html in latest and latest[html] != i else None) for i, html in pages]
+    assert sorted(found, key=repr) == sorted(expected, key=repr)
+
+
 def test_pipeline_keeps_clean_documents(spark):
     corpus_pipeline = pytest.importorskip("corpus_pipeline")
     text = lambda name: " ".join(f"{name}{i}" for i in range(80))
