@@ -23,10 +23,15 @@ REMEMBERED = 500_000
 class PieceCounter:
     """Counts the pieces of words under greedy longest match from the left."""
 
-    def __init__(self, initial: Iterable[str], inner: Iterable[str]):
-        """``initial``: pieces that begin a word; ``inner``: pieces that continue one."""
+    def __init__(self, initial: Iterable[str], inner: Iterable[str], *, spell_bytes: bool = False):
+        """``initial``: pieces that begin a word; ``inner``: pieces that continue one.
+
+        An empty initial piece is a mark that stands alone before inner pieces. With
+        ``spell_bytes``, a character that no piece fits counts as a piece for each of its bytes.
+        """
+        initial, inner, self.spell_bytes = set(initial), set(inner), spell_bytes
         self.next: list[dict[str, int]] = [{}, {}]  # state 0 begins a word, state 1 continues it
-        ends: list[bool] = [False, False]
+        ends = [0, 0]  # how many pieces a state stands for, if a match may end there
         for root, pieces in enumerate((initial, inner)):
             for piece in pieces:
                 state = root
@@ -34,16 +39,25 @@ class PieceCounter:
                     state = self.next[state].setdefault(c, len(self.next))
                     if state == len(self.next):
                         self.next.append({})
-                        ends.append(False)
-                ends[state] = state > 1
+                        ends.append(0)
+                ends[state] = int(state > 1)
+        if spell_bytes:
+            for c in set("".join(initial | inner)) - inner:
+                state = self.next[1].setdefault(c, len(self.next))
+                if state == len(self.next):
+                    self.next.append({})
+                    ends.append(0)
+                ends[state] = len(c.encode())
         self.link: list[int] = [-1] * len(self.next)
         self.popped = [0] * len(self.next)
+        if "" in initial:
+            self.link[0], self.popped[0] = 1, 1
         queue = [0, 1]
         for state in queue:  # breadth first, so shorter states have their links
             for c, child in self.next[state].items():
                 queue.append(child)
                 if ends[child]:
-                    self.link[child], self.popped[child] = 1, 1
+                    self.link[child], self.popped[child] = 1, ends[child]
                     continue
                 back, popped = self.link[state], self.popped[state]
                 while back >= 0 and c not in self.next[back]:
@@ -54,20 +68,26 @@ class PieceCounter:
         self.known: dict[str, int] = {}
 
     def count(self, word: str) -> int:
-        """Number of pieces; a word that the pieces cannot spell counts as one unknown piece."""
+        """Number of pieces; a word that they cannot spell, not even by bytes, counts as one unknown piece."""
+        if not word:
+            return 0
         state = total = 0
         for c in word:
             while c not in self.next[state]:
+                if state == 1 and self.spell_bytes:
+                    total += len(c.encode())
+                    break
                 total += self.popped[state]
                 state = self.link[state]
                 if state < 0:
                     return 1
-            state = self.next[state][c]
+            else:
+                state = self.next[state][c]
         while state != 1:
             total += self.popped[state]
             state = self.link[state]
             if state < 0:
-                return 1 if word else 0
+                return 1
         return total
 
     def total(self, words: list[str]) -> int:
@@ -80,10 +100,14 @@ class PieceCounter:
 
 @lru_cache(maxsize=2)
 def piece_counter(model: bytes) -> PieceCounter:
-    """A counter over the pieces of a SentencePiece model; its word mark tells the two kinds apart."""
+    """A counter over all pieces of a SentencePiece model, for words with its word mark before them.
+
+    Pieces with the mark also continue words, since a text may hold that character itself.
+    """
     library = SentencePieceProcessor(model_proto=model)
-    pieces = [library.id_to_piece(i) for i in range(library.get_piece_size()) if not (library.is_control(i) or library.is_unknown(i) or library.is_byte(i))]
-    return PieceCounter([p[1:] for p in pieces if p.startswith(WORD_START) and len(p) > 1], [p for p in pieces if WORD_START not in p])
+    ids = range(library.get_piece_size())
+    pieces = [library.id_to_piece(i) for i in ids if not (library.is_control(i) or library.is_unknown(i) or library.is_byte(i))]
+    return PieceCounter([p[1:] for p in pieces if p.startswith(WORD_START)], pieces, spell_bytes=any(map(library.is_byte, ids)))
 
 
 def count_tokens(documents: DataFrame, model_path: str) -> DataFrame:

@@ -7,6 +7,7 @@ import re
 from collections import Counter
 
 import pytest
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from quorum.llm import bpe, quality, secrets, wordpiece
@@ -90,9 +91,32 @@ def test_piece_counts_equal_greedy_matching(seed):
         assert counter.count(word) == greedy_pieces(word, initial, inner), word
 
 
-def test_counts_of_whole_texts(documents, rows, sorted_rows):
+def greedy_tokens(word, pieces):
+    """Greedy matching over a whole vocabulary; what no piece fits is spelled in bytes."""
+    word, at, total = "▁" + word, 0, 0
+    while at < len(word):
+        size = next((n for n in range(min(48, len(word) - at), 0, -1) if word[at : at + n] in pieces), 0)
+        at, total = at + max(size, 1), total + (1 if size else len(word[at].encode()))
+    return total
+
+
+def test_counts_of_whole_texts(spark, rows, sorted_rows):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    with open(path, "rb") as file:
-        counter = wordpiece.piece_counter(file.read())
-    expected = [(i, len((t or "").split()), sum(map(counter.count, (t or "").split()))) for i, t in rows]
-    assert sorted_rows(wordpiece.count_tokens(documents, path).collect()) == sorted_rows(expected)
+    library = SentencePieceProcessor(model_file=path)
+    pieces = {library.id_to_piece(i) for i in range(library.get_piece_size()) if not (library.is_control(i) or library.is_unknown(i) or library.is_byte(i))}
+    assert max(map(len, pieces)) <= 48 and greedy_tokens("4785380592391139$$$", pieces) == 19
+    # made-up words: numbers, characters outside the vocabulary, the word mark itself
+    odd = ["4785380592391139$$$ 2024-05-17 12a", "long𓀀text𓀁𓀁s 𓀀", "▁ a▁the▁▁▁b ▁▁x", "<0x41> <s> ~~~ \u0378"]
+    texts = [*rows, *((100 + i, t) for i, t in enumerate(odd))]
+    expected = [(i, len((t or "").split()), sum(greedy_tokens(w, pieces) for w in (t or "").split())) for i, t in texts]
+    assert sorted_rows(wordpiece.count_tokens(spark.createDataFrame(texts, "doc_id long, text string"), path).collect()) == sorted_rows(expected)
+
+
+@pytest.mark.parametrize("seed", range(5))
+def test_words_are_spelled_in_bytes_where_no_piece_fits(seed):
+    deal = random.Random(seed)
+    text = lambda n, letters: "".join(deal.choice(letters) for _ in range(n))
+    pieces = {"▁", *(text(deal.randint(1, 5), "▁aéb") for _ in range(15))}
+    counter = wordpiece.PieceCounter([p[1:] for p in pieces if p[0] == "▁"], pieces, spell_bytes=True)
+    for word in (text(deal.randint(1, 14), "▁aéb日") for _ in range(400)):
+        assert counter.count(word) == greedy_tokens(word, pieces), word
