@@ -1,9 +1,9 @@
-"""Removal of long byte strings that a corpus holds earlier, after blockwise suffix sorting.
+"""Removal of long byte strings that a corpus holds earlier, by hashes of windows.
 
-Suffixes are compared by their first ``length`` bytes. Sampled positions form a difference cover:
-for any two suffixes, some distance below the period takes both to sampled positions. Windows at
-the samples are ranked first, so a suffix whose samples are all unique has no tie and is left out.
-Only the others are sorted, one bucket of suffixes at a time.
+Suffixes are compared by a hash of their first ``length`` bytes. Sampled positions form a
+difference cover: for any two suffixes, some distance below the period takes both to sampled
+positions, so equal strings hold equal shorter windows there. Those are compared first. A suffix
+whose samples are all unique repeats nothing and is left out; only the others are compared.
 """
 
 from __future__ import annotations
