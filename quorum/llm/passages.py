@@ -1,9 +1,9 @@
-"""Removal of passages that documents repeat from earlier ones, by seed and extension.
+"""Removal of passages that documents repeat from earlier ones, by hashes of windows.
 
 Of all short word sequences in a window, the one with the smallest hash is its anchor, so equal
-passages have equal anchors wherever they stand. Anchors that two documents hold are the seeds.
-Around them, every window that reaches left or right of the seed is compared, and neighbouring
-matches join to the longest repeat.
+passages have equal anchors wherever they stand. Only windows whose anchor occurs elsewhere too are
+compared, each by one hash, and overlapping matches join to the longest repeat. Documents are never
+paired, so many copies of a text cost no more than other text.
 """
 
 from __future__ import annotations
