@@ -84,4 +84,4 @@ def remove_repeated_passages(documents: DataFrame, *, length: int = 50) -> DataF
     """
     if length <= ANCHOR:
         raise ValueError(f"length must be over {ANCHOR}")
-    return find_repeats(documents, lambda texts, ids: Passages(texts, ids, length), "doc_id bigint, n_words bigint, n_removed bigint, text string")
+    return find_repeats(documents, lambda texts, ids: Passages(texts, ids, length), "doc_id bigint, n_words bigint, n_removed bigint, text string", ids_apart=True)

@@ -1,6 +1,7 @@
 """Search for windows that repeat anywhere in a corpus, block by block.
 
-Documents are dealt into blocks of a few megabytes in the order of their ids. A block sends its
+Documents are dealt into blocks of a few megabytes in the order of their ids; rows with one id
+fill several blocks if they must. A block sends its
 distinct window hashes, sorted and packed, to buckets by hash range; a bucket is sorted on its own
 and answers each block with one bit per hash. Three such exchanges find the repeats: one over few
 seeds per window, which tells where repeats can be, one over groups of neighbouring windows found
@@ -10,20 +11,28 @@ from their texts in each step, so a lost executor's part is simply repeated.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 from typing import Protocol
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import zstandard
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quorum.session import reliable_checkpoint
+
 BLOCK_BYTES = 4 << 20
 BUCKET_BYTES = 16 << 20
-# Cut points between blocks are ids at these many quantiles at most; more blocks divide the ids between two evenly.
-CUTS = 10_000
+# What a row takes in a block besides its text.
+ROW_BYTES = 64
+# A block's number is that of its range of ids, then these bits: the task that dealt it out, and its place in there.
+PART_BITS, PLACE_BITS = 36, 20
+# Rows with one id are dealt to tasks by so many leading bytes of text.
+LEADING_BYTES = 1000
 BASE = 0x9E3779B97F4A7C15
 SMALLEST = -(2**63)
 # Bits of a seed's hash beyond those that number all positions.
@@ -98,8 +107,11 @@ def to_buckets(block: int, keys: np.ndarray, buckets: int) -> pd.DataFrame:
     return pd.DataFrame({"block": block, "bucket": bucket[starts], "keys": [pack(keys[i:j]) for i, j in zip(starts, [*starts[1:], len(keys)])]})
 
 
-def answer(kind: str) -> Callable[[pd.DataFrame], pd.DataFrame]:
-    """For each key of a bucket: does another block hold it (seed), or an earlier one (group, window)?"""
+def answer(kind: str, ids_apart: bool = False) -> Callable[[pd.DataFrame], pd.DataFrame]:
+    """For each key of a bucket: does another block hold it (seed), or an earlier one (group, window)?
+
+    With ``ids_apart``, blocks with the same range of ids are not earlier than each other.
+    """
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values("block")
@@ -109,8 +121,13 @@ def answer(kind: str) -> Callable[[pd.DataFrame], pd.DataFrame]:
         same = keys[order][1:] == keys[order][:-1]
         found = np.zeros(len(keys), bool)
         found[order[1:]] = same
+        id_range = group["block"].to_numpy() >> PART_BITS
         if kind == "seed":
             found[order[:-1]] |= same
+        elif ids_apart and (np.diff(id_range) == 0).any():
+            own = np.repeat(id_range, [len(p) for p in parts])[order]
+            first = np.maximum.accumulate(np.where(np.append(True, ~same), np.arange(len(keys)), 0))
+            found[order] = own[first] < own
         bits = np.split(found, np.cumsum([len(p) for p in parts])[:-1])
         return pd.DataFrame({"block": group["block"].to_numpy(), "kind": kind, "bucket": group["bucket"].to_numpy(), "n": [len(b) for b in bits], "bits": [np.packbits(b).tobytes() for b in bits]})
 
@@ -124,27 +141,65 @@ def answers(rows: pd.DataFrame, kind: str) -> np.ndarray:
     return np.concatenate(parts) if parts else np.zeros(0, bool)
 
 
+def ranges(sizes: Iterable[tuple[int, int, int]], limit: int) -> Iterator[tuple[int, int, int]]:
+    """Joins neighbours of ``first id, bytes, rows`` up to ``limit`` bytes."""
+    held = None
+    for first, size, rows in sizes:
+        if held and held[1] + size <= limit:
+            held = held[0], held[1] + size, held[2] + rows
+        else:
+            if held:
+                yield held
+            held = first, size, rows
+    if held:
+        yield held
+
+
 def in_blocks(documents: DataFrame) -> tuple[DataFrame, int]:
-    """``block, order_id, text``, a NULL id as the smallest and the text in UTF-8, and the number of buckets for it."""
+    """``order_id, text, block``, a NULL id as the smallest and the text in UTF-8, and the number of buckets for it.
+
+    A block holds up to ``BLOCK_BYTES`` and one text. Blocks follow the order of ids, and those of
+    one id the order of texts.
+    """
     source = documents.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(SMALLEST).cast("long")).alias("order_id"), F.encode(F.coalesce(F.col("text").cast("string"), F.lit("")), "UTF-8").alias("text"))
-    size = source.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    blocks = size // BLOCK_BYTES + 1
-    quantiles = min(blocks, CUTS)
-    cuts = source.agg(F.percentile_approx("order_id", [i / quantiles for i in range(quantiles + 1)], 10 * quantiles)).first()[0] or [0]
-    cuts, inner = np.unique(np.array(cuts, np.int64)), -(-blocks // quantiles)
+    limit, tasks = BLOCK_BYTES, int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    taken = (F.octet_length("text") + ROW_BYTES).cast("long")
+
+    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        yield pd.DataFrame(ranges((row for batch in batches for row in zip(*(batch[c].tolist() for c in batch))), limit), columns=["first", "bytes", "rows"])
+
+    by_id = source.groupBy("order_id").agg(F.sum(taken).alias("bytes"), F.count("*").alias("rows"))
+    found = by_id.repartitionByRange(tasks, "order_id").sortWithinPartitions("order_id").mapInPandas(cut, "first bigint, bytes bigint, rows bigint").toPandas().sort_values("first")
+    found = pd.DataFrame(ranges(zip(*(found[c].tolist() for c in found)), limit), columns=["first", "bytes", "rows"])
+    size, firsts = int(found["bytes"].sum()), found["first"].to_numpy(np.int64)
+    large = ((found["bytes"] > limit) & (found["rows"] > 1)).to_numpy(bool)  # each of these is a single id
 
     @F.pandas_udf("bigint")
     def block_of(ids: pd.Series) -> pd.Series:
-        at = np.clip(np.searchsorted(cuts, ids.to_numpy(), side="right") - 1, 0, max(0, len(cuts) - 2))
-        low, high = cuts[at].astype(float), cuts[np.minimum(at + 1, len(cuts) - 1)].astype(float)
-        share = np.clip((ids.to_numpy() - low) / np.maximum(high - low, 1), 0, 1)
-        return pd.Series(at * inner + np.minimum((share * inner).astype(np.int64), inner - 1))
+        at = np.searchsorted(firsts, ids.to_numpy(), side="right") - 1
+        return pd.Series(np.where(large[at], -1 - at, at << PART_BITS))
 
-    return source.withColumn("block", block_of("order_id")), max(1, size // BUCKET_BYTES)
+    blocks = source.withColumn("block", block_of("order_id"))
+    if large.any():
+        def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            task, held = TaskContext.get().partitionId(), 0
+            for batch in batches:
+                sums = held + np.cumsum(batch.column(3).to_numpy())
+                places = np.append(held, sums)[:-1] // limit
+                held = int(sums[-1]) if len(sums) else held
+                block = (-1 - batch.column(2).to_numpy() << PART_BITS) + (task << PLACE_BITS) + places
+                yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(block, pa.int64())], names=["order_id", "text", "block"])
 
+        dealt = blocks.where("block < 0").withColumn("taken", taken).repartitionByRange(min(tasks, 1 << PART_BITS - PLACE_BITS), "order_id", F.substring("text", 1, LEADING_BYTES))
+        blocks = blocks.where("block >= 0").unionByName(reliable_checkpoint(dealt.sortWithinPartitions("order_id", "text").mapInArrow(deal, "order_id bigint, text binary, block bigint")))
+    return blocks, max(1, size // BUCKET_BYTES)
 
-def find_repeats(documents: DataFrame, make: Callable[[list[bytes], np.ndarray], Block], schema: str) -> DataFrame:
-    """Runs the three exchanges over all documents; ``make`` gives a block its windows and result."""
+
+def find_repeats(documents: DataFrame, make: Callable[[list[bytes], np.ndarray], Block], schema: str, *, ids_apart: bool = False) -> DataFrame:
+    """Runs the three exchanges over all documents; ``make`` gives a block its windows and result.
+
+    With ``ids_apart``, rows with one id do not repeat each other.
+    """
     source, buckets = in_blocks(documents)
     # Few enough bits for small messages; a chance match of seeds only adds windows to compare.
     dropped = np.uint64(max(16, 64 - SEED_BITS - (buckets * BUCKET_BYTES).bit_length()))
@@ -193,5 +248,5 @@ def find_repeats(documents: DataFrame, make: Callable[[list[bytes], np.ndarray],
     replies = texts.applyInPandas(send_seeds, sent).groupBy("bucket").applyInPandas(answer("seed"), replied)
     for kind, send in (("group", send_groups), ("window", send_windows)):
         asked = texts.cogroup(replies.groupBy("block")).applyInPandas(send, sent)
-        replies = replies.unionByName(asked.groupBy("bucket").applyInPandas(answer(kind), replied))
+        replies = replies.unionByName(asked.groupBy("bucket").applyInPandas(answer(kind, ids_apart), replied))
     return texts.cogroup(replies.groupBy("block")).applyInPandas(finish, schema)

@@ -52,6 +52,19 @@ def test_neighbouring_texts_repeat_each_other(spark):
     assert {r.doc_id: r.n_removed for r in found} == {0: 0, 1: 50, 2: 0, 3: 50, 4: 0, 5: 70}
 
 
+def test_blocks_are_bounded_in_bytes(spark, sorted_rows, monkeypatch):
+    text = lambda i, n: " ".join(f"word{i}x{j}" for j in range(n))
+    rows = [(i, text(i, 3)) for i in range(200)] + [(i, text(i % 7, 150)) for i in range(200, 220)]
+    rows += [(i, text(n % 9, 60 + n % 4)) for i in (None, 50, 230) for n in range(30)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    remove = lambda: [sorted_rows(f(documents).collect()) for f in (suffixes.remove_repeated_bytes, passages.remove_repeated_passages)]
+    whole = remove()
+    monkeypatch.setattr(repeats, "BLOCK_BYTES", 5000)
+    sizes = repeats.in_blocks(documents)[0].selectExpr("block", "octet_length(text) AS size").groupBy("block").sum("size").collect()
+    assert max(r[1] for r in sizes) <= 5000 + max(len(t) for _, t in rows)
+    assert remove() == whole
+
+
 @pytest.mark.parametrize("keep_first", [False, True])
 def test_shared_lines(documents, rows, sorted_rows, keep_first):
     key = lambda line: "".join(c.lower() if c.isascii() else c for c in line.strip(SPACES))
