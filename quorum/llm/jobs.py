@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quorum.llm import bpe, decontaminate, lines, passages, quality, secrets, simhash, suffixes, warc, wordpiece
+from quorum.llm import bpe, clusters, decontaminate, licenses, lines, passages, quality, secrets, simhash, suffixes, warc, wordpiece
 from quorum.session import job_folder, new_run_id
 
 
@@ -76,3 +76,19 @@ def page_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     path = f"{job_folder(spark, 'archives')}/{new_run_id()}"
     warc.write_archive(table(spark, data_dir, "pages"), path, min_bytes=0)
     return warc.read_archive(spark, path)
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clusters of the embeddings, with the digest of each centroid."""
+    found = clusters.cluster_vectors(table(spark, data_dir, "embeddings"), clusters=8, rounds=10, dimensions=64)
+    return found.select(*found.columns[:-1], F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256).alias("centroid_sha256"))
+
+
+def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licences that each document names; the score is the share of the best notice that is in place."""
+    found = licenses.find_licenses(table(spark, data_dir, "documents"))
+    joined = lambda labels: F.array_join(F.array_sort(F.array_distinct(labels)), ",")
+    starts, named = F.col("phrases.start"), F.col("phrases.label")
+    phrase_score = F.when(F.size("phrases") > 0, 1.0).otherwise(0.0)
+    return found.select("doc_id", "n_words", F.size("phrases").cast("long").alias("n_base"), F.array_min(starts).cast("long").alias("first_word"), F.array_max(starts).cast("long").alias("last_word"),
+                        joined(named).alias("base_labels"), joined(F.concat(named, "notices.label")).alias("labels"), F.greatest(phrase_score, F.array_max("notices.share")).alias("score"))
