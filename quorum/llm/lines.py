@@ -66,14 +66,15 @@ def drop_shared_lines(documents: DataFrame, *, min_documents: int, min_length: i
 
     The rules are those of ``keep_bitmaps``. Lines are split at newlines and joined by them again.
     A NULL or empty text is one empty line and comes back empty. Each input row gives one result
-    row; rows with the same id and text count as one document. With ``whole_rows``, the result has
+    row; rows with the same id and text count as one document. Texts and bitmaps meet in a sorted
+    join at every size, so the work grows evenly. With ``whole_rows``, the result has
     the columns of ``documents`` instead, all but the text unchanged.
     """
     keep = reliable_checkpoint(keep_bitmaps(documents, min_documents=min_documents, min_length=min_length, keep_first=keep_first))
     keep = keep.select(F.col("doc_id").alias("keep_id"), F.col("row_key").alias("keep_key"), "keep")
     text = F.col("text").cast("string")
     source = documents.select(F.struct("*" if whole_rows else "doc_id").alias("row"), text.alias("text"), F.xxhash64("doc_id", text).alias("row_key"))
-    joined = source.join(keep, (F.col("row_key") == F.col("keep_key")) & F.col("row.doc_id").eqNullSafe(F.col("keep_id")), "left")
+    joined = source.join(keep.hint("merge"), (F.col("row_key") == F.col("keep_key")) & F.col("row.doc_id").eqNullSafe(F.col("keep_id")), "left")
     lines = split_lines(F.col("text"))
     kept = F.expr(f"filter(split(coalesce(text, ''), '\\n', -1), (line, i) -> getbit(coalesce(get(keep, i div {WORD}), -1L), i % {WORD}) = 1)")
     split = joined.select("row", F.when(F.col("keep").isNull(), lines).otherwise(kept).alias("kept"), lines.alias("lines"))

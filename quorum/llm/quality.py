@@ -11,7 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quorum.session import reliable_checkpoint
@@ -76,6 +76,10 @@ def host_verdicts(measured: DataFrame) -> DataFrame:
             .select("source", "n_documents", "n_failed", shrunk.alias("failure_rate"), (shrunk <= MAX_HOST_FAILURES).alias("host_kept")))
 
 
+def breaks_rules(n_words: Column | np.ndarray, n_repeat_words: Column | np.ndarray) -> Column | np.ndarray:
+    return (n_words < MIN_WORDS) | (n_repeat_words > MAX_REPEATED * n_words)
+
+
 def judge_quality(documents: DataFrame) -> DataFrame:
     """Figures and verdict of each document: it stays if it keeps the rules and its host does.
 
@@ -83,8 +87,27 @@ def judge_quality(documents: DataFrame) -> DataFrame:
     kept, failure_rate``, one row per input row. Documents without a source share one host. An
     empty or NULL text fails.
     """
-    failed = (F.col("n_words") < MIN_WORDS) | (F.col("n_repeat_words") > MAX_REPEATED * F.col("n_words"))
-    measured = reliable_checkpoint(measure_texts(documents).withColumn("base_failed", failed))
+    measured = reliable_checkpoint(measure_texts(documents).withColumn("base_failed", breaks_rules(F.col("n_words"), F.col("n_repeat_words"))))
     hosts = reliable_checkpoint(host_verdicts(measured)).withColumnRenamed("source", "host")
     return measured.join(hosts, F.col("source").eqNullSafe(F.col("host"))).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", (~F.col("base_failed") & F.col("host_kept")).alias("kept"), "failure_rate")
+
+
+def drop_poor_texts(documents: DataFrame) -> DataFrame:
+    """The documents that ``judge_quality`` keeps, with all their columns.
+
+    Hosts are judged first. Then the texts are measured once more and leave their task only if they
+    keep the rules, so texts are never shuffled to meet their verdicts; only the list of rejected
+    hosts is joined.
+    """
+    judged = measure_texts(documents).select("source", breaks_rules(F.col("n_words"), F.col("n_repeat_words")).alias("base_failed"))
+    rejected = reliable_checkpoint(host_verdicts(judged).where("NOT host_kept").select(F.struct("source").alias("host")))
+    at = documents.columns.index("text")
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            figures = np.array([text_figures(text or "") for text in batch.column(at).to_pylist()], np.int64).reshape(-1, 5)
+            yield batch.filter(pa.array(~breaks_rules(figures[:, 0], figures[:, 4])))
+
+    rows = documents.mapInArrow(keep, documents.schema).select(F.struct("*").alias("row"))
+    return rows.join(rejected, F.struct(F.col("row.source").cast("string").alias("source")) == F.col("host"), "left_anti").select("row.*")

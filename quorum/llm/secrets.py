@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,57 +11,76 @@ from pyspark.sql import functions as F
 # kind: pattern, group that is measured, its least length
 FORMS = {
     "assign": (r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
-    "access": (r"AKIA[A-Z0-9]+", 0, 20),
-    "hex": (r"[0-9a-f]+", 0, 24),
+    "access": (r"AKIA[A-Z0-9]{16,}", 0, 20),
+    "hex": (r"[0-9a-f]{24,}", 0, 24),
 }
 # A text without a match of these has none of the form: they only save time.
 HINTS = {"assign": r"(?i:passw|secret|token|api_?key)", "access": "AKIA", "hex": "[0-9a-f]{24}"}
 CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
 WINDOW = 20
+# Matches whose positions are summed up together.
+BLOCK = 256
 # Character classes of a candidate and the entropy in bits that a window of it must reach.
 CLASSES = {"hex": ("^[0-9a-fA-F]+$", 3.0), "base64": ("^[A-Za-z0-9+/_=-]+$", 3.9)}
 # Never random: words, numbers, file paths and the usual placeholders.
 ALLOWED = (r"^[A-Za-z]+$", r"^[0-9_=-]+$", r"^[a-z0-9]+(/[a-z0-9]+)+$", r"(?i)example|placeholder|changeme|xxxx")
 
 
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value worked out once, however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def sums_before(values: Column) -> Column:
+    """For each of the values the sum of all before it.
+
+    Spark copies an array to append to it, so sums are taken within blocks first, and then over the
+    blocks' totals.
+    """
+    none = F.struct(F.lit(0).alias("at"), F.array().cast("array<int>").alias("found"))
+    running = lambda numbers: F.aggregate(numbers, none, lambda s, n: F.struct((s["at"] + n).alias("at"), F.array_append(s["found"], s["at"]).alias("found")))
+    first = F.when(F.size(values) > 0, F.sequence(F.lit(1), F.size(values), F.lit(BLOCK))).otherwise(F.array().cast("array<int>"))
+    shifted = lambda blocks: F.zip_with(blocks, running(F.transform(blocks, lambda b: b["at"]))["found"], lambda b, before: F.transform(b["found"], lambda n: n + before))
+    return F.flatten(once(F.transform(first, lambda i: running(F.slice(values, i, F.lit(BLOCK)))), shifted))
+
+
 def spans(text: Column, kind: str, pattern: str, hint: str) -> Column:
     """Leftmost matches that do not overlap: ``array<struct<start, end, kind, value>>``.
 
     Positions are counted in code points: a match starts after the gaps and matches before it.
     """
     gaps, hits = F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    empty = F.array().cast("array<struct<start:int,end:int,kind:string,value:string>>")
-    state = F.struct(F.lit(0).alias("at"), empty.alias("found"))
+    cut = once(hits, lambda hits: F.zip_with(F.slice(gaps, F.lit(1), F.size(hits)), hits, lambda gap, hit: F.struct(F.char_length(gap).alias("gap"), hit.alias("hit"))))
 
-    def step(s: Column, pair: Column) -> Column:
-        start = s["at"] + F.char_length(pair["gap"])
-        end = start + F.char_length(pair["hit"])
-        return F.struct(end.alias("at"), F.array_append(s["found"], F.struct(start.alias("start"), end.alias("end"), F.lit(kind).alias("kind"), pair["hit"].alias("value"))).alias("found"))
+    def span(pair: Column, at: Column) -> Column:
+        start = at + pair["gap"]
+        return F.struct(start.alias("start"), (start + F.char_length(pair["hit"])).alias("end"), F.lit(kind).alias("kind"), pair["hit"].alias("value"))
 
-    pairs = F.zip_with(F.slice(gaps, F.lit(1), F.size(hits)), hits, lambda g, h: F.struct(g.alias("gap"), h.alias("hit")))
-    return F.when(F.regexp_like(text, F.lit(hint)), F.aggregate(pairs, state, step, lambda s: s["found"])).otherwise(empty)
+    lengths = lambda pairs: F.transform(pairs, lambda pair: pair["gap"] + F.char_length(pair["hit"]))
+    found = once(cut, lambda pairs: F.zip_with(pairs, once(lengths(pairs), sums_before), span))
+    return F.when(F.regexp_like(text, F.lit(hint)), found).otherwise(F.array().cast("array<struct<start:int,end:int,kind:string,value:string>>"))
 
 
 def window_entropy(value: Column) -> Column:
     """The highest Shannon entropy, in bits, of any ``WINDOW`` neighbouring characters.
 
     The sum of n log n over the character counts changes only by the character that enters and the
-    one that leaves, so each step updates two counts.
+    one that leaves; both are counted among the characters that stay.
     """
-    codes = F.transform(F.split(value, ""), lambda c: F.ascii(c))
-    term = lambda n: F.when(n > 1, n * F.log2(n)).otherwise(0.0)
-    start = F.struct(F.array_repeat(F.lit(0), 128).alias("counts"), F.lit(0.0).alias("sum"), F.lit(0).alias("read"), F.lit(float(WINDOW * 8)).alias("least"))
-    steps = F.zip_with(codes, F.concat(F.array_repeat(F.lit(127), WINDOW), codes), lambda enters, leaves: F.struct(enters.alias("enters"), leaves.alias("leaves")))
-
-    def step(s: Column, move: Column) -> Column:
-        enters, leaves = move["enters"], move["leaves"]  # 127 stands for no character
-        more, less = F.get(s["counts"], enters), F.get(s["counts"], leaves)
-        total = s["sum"] + F.when(enters == leaves, 0.0).otherwise(term(more + 1) - term(more) + term(less - 1) - term(less))
-        counts = F.transform(s["counts"], lambda n, c: F.when(c == 127, 0).otherwise(n + (c == enters).cast("int") - (c == leaves).cast("int")))
-        least = F.when(s["read"] >= WINDOW - 1, F.least(s["least"], total)).otherwise(s["least"])
-        return F.struct(counts.alias("counts"), total.alias("sum"), (s["read"] + 1).alias("read"), least.alias("least"))
-
-    return F.aggregate(F.filter(steps, lambda move: move["enters"].isNotNull()), start, step, lambda s: F.lit(math.log2(WINDOW)) - s["least"] / WINDOW)
+    codes = F.transform(F.filter(F.split(value, ""), lambda c: c != ""), lambda c: F.ascii(c))
+    growth = lambda n: (n + 1) * F.log2(n + 1) - F.when(n > 0, n * F.log2(n)).otherwise(0.0)
+    start = F.struct(F.lit(0.0).alias("sum"), F.lit(float(WINDOW * 8)).alias("least"))
+
+    def highest(codes: Column) -> Column:
+        def step(s: Column, i: Column) -> Column:
+            stay = F.slice(codes, F.greatest(i - (WINDOW - 1), F.lit(1)), F.least(i - 1, F.lit(WINDOW - 1)))
+            more = lambda code: growth(F.size(stay) - F.size(F.array_remove(stay, code)))
+            total = s["sum"] + more(F.get(codes, i - 1)) - F.when(i > WINDOW, more(F.get(codes, i - (WINDOW + 1)))).otherwise(0.0)
+            return F.struct(total.alias("sum"), F.when(i >= WINDOW, F.least(s["least"], total)).otherwise(s["least"]).alias("least"))
+
+        return F.aggregate(F.sequence(F.lit(1), F.size(codes)), start, step, lambda s: F.lit(math.log2(WINDOW)) - s["least"] / WINDOW)
+
+    return once(codes, highest)
 
 
 def random_strings(text: Column) -> Column:

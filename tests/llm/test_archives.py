@@ -42,20 +42,38 @@ def test_archive_keeps_every_payload_of_missing_and_repeated_ids(spark):
     assert sorted(found, key=repr) == sorted(expected, key=repr)
 
 
-def test_pipeline_keeps_clean_documents(spark):
-    corpus_pipeline = pytest.importorskip("corpus_pipeline")
-    text = lambda name: " ".join(f"{name}{i}" for i in range(80))
-    rows = [(i, text(f"clean{i}x"), "en", "host", 1) for i in range(12)]
-    rows += [(20, "too short", "en", "host", 1), (21, None, None, None, None), (22, text("clean3x"), "en", "host", 1), (22, text("clean3x"), "en", "host", 1),
-             (23, text("before") + " " + text("item") + " " + text("after"), "en", "host", 1), (None, text("nameless"), None, "host", None)]
+@pytest.fixture(scope="module")
+def pipeline():
+    return pytest.importorskip("corpus_pipeline")
+
+
+def run_pipeline(spark, pipeline, rows, columns, item):
     folder = tempfile.mkdtemp(prefix="run-")
-    spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long").write.parquet(f"{folder}/documents.parquet")
-    spark.createDataFrame([(1, text("item"))], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
-    found = corpus_pipeline.run(spark, folder).collect()
+    spark.createDataFrame(rows, f"doc_id long, text string, source string, {columns}").write.parquet(f"{folder}/documents.parquet")
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    return pipeline.run(spark, folder).collect()
+
+
+def test_pipeline_keeps_clean_documents(spark, pipeline):
+    text = lambda name: " ".join(f"{name}{i}" for i in range(80))
+    rows = [(i, text(f"clean{i}x"), "host") for i in range(12)]
+    rows += [(20, "too short", "host"), (21, None, None), (22, text("clean3x"), "host"), (22, text("clean3x"), "host"),
+             (23, text("before") + " " + text("item") + " " + text("after"), "host"), (None, text("nameless"), "host")]
+    rows += [(100 + i, "junk" if i else text("alone"), "poor") for i in range(30)]
+    # columns that have the names of the pipeline's own
+    found = run_pipeline(spark, pipeline, [(*row, "k", 1, None, "r") for row in rows], "key string, keep int, listed_id string, row string", text("item"))
     assert sorted((r.doc_id for r in found), key=str) == sorted([*range(12), None], key=str)
     assert all(r.n_tokens == len(r.ids) > 80 for r in found)
 
 
+def test_pipeline_drops_shared_lines_but_the_first(spark, pipeline):
+    text = lambda name: " ".join(f"{name}{i}" for i in range(80))
+    rows = [(i, f"{text(f'own{i}x')}\nAll rights reserved", "host", "en") for i in range(15)]
+    found = {r.doc_id: r.decoded for r in run_pipeline(spark, pipeline, rows, "lang string", text("item"))}
+    assert [i for i in range(15) if "reserved" in found[i]] == [0]
+    assert run_pipeline(spark, pipeline, rows[:0], "lang string", text("item")) == []
+
+
 def test_operators_on_empty_tables(spark):
     documents = spark.createDataFrame([], "doc_id long, text string, source string")
     path = lambda name: os.path.join(os.environ["TOKENIZER_DIR"], name)

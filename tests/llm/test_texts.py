@@ -4,6 +4,7 @@ import math
 import os
 import random
 import re
+import time
 from collections import Counter
 
 import pytest
@@ -57,6 +58,22 @@ def test_credentials(spark):
     assert [s.kind for s in found[7].found] == ["entropy"] and not found[6].found and not found[8].found
 
 
+def test_time_for_credentials_grows_with_the_text(spark):
+    # made-up credentials, repeated to a text of a quarter and half of a megabyte
+    line = "token = 'abc123def' AKIA" + "Q7" * 10 + " " + "0123456789abcdef" * 2 + " Xq7Rt2Vb9Lm4Kp8Zs1Wd6Hc3Nf5 words in between, and so on.\n"
+
+    def seconds(size):
+        text = line * (size // len(line))
+        began = time.monotonic()
+        found = secrets.find_secrets(spark.createDataFrame([(1, text)], "doc_id long, text string").repartition(1)).first().found
+        assert [(s.start, s.end) for s in found if s.kind == "hex"] == [m.span() for m in re.finditer("[0-9a-f]{24,}", text)]
+        assert len(found) >= 4 * (size // len(line))
+        return time.monotonic() - began
+
+    seconds(1 << 14)
+    assert seconds(1 << 19) < 3 * seconds(1 << 18) + 1
+
+
 def test_encoding_equals_the_tokenizers_library(spark, documents, rows, sorted_rows):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     library = Tokenizer.from_file(path)
