@@ -12,23 +12,30 @@ from pyspark.sql import functions as F
 
 from quorum.llm import bpe, decontaminate, lines, quality, simhash
 from quorum.llm.jobs import table, tokenizer_file
-from quorum.session import reliable_checkpoint
+from quorum.session import reliable_checkpoint, run_steps
+
+# A repeated or NULL id names one text together with the text's hash.
+TEXT_ID = F.struct("doc_id", F.xxhash64(F.col("text").cast("string")).alias("text_hash"))
 
 
 def keyed(docs: DataFrame) -> DataFrame:
-    """Documents whose id also holds the text's hash, so that a repeated or NULL id names one text."""
-    return docs.withColumn("doc_id", F.struct("doc_id", F.xxhash64(F.col("text").cast("string")).alias("text_hash")))
+    return docs.withColumn("doc_id", TEXT_ID)
 
 
-def matching(docs: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+def listed(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
     """Documents with (``left_semi``) or without (``left_anti``) one of the ``keyed`` ids."""
-    named = keys.select(F.col("doc_id").alias("key"))
-    return docs.join(named, F.struct("doc_id", F.xxhash64(F.col("text").cast("string"))) == F.col("key"), how)
+    rows = docs.select(F.struct("*").alias("row"), TEXT_ID.alias("own_id"))
+    return rows.join(ids.select(F.col("doc_id").alias("listed_id")), F.col("own_id") == F.col("listed_id"), how).select("row.*")
+
+
+def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """Documents without the ``keyed`` ids, by a sorted join at every size: the list grows with the corpus."""
+    return listed(docs, ids.hint("merge"), "left_anti")
 
 
 def drop_poor_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drops documents that break the quality rules or come from a host that mostly does."""
-    return matching(docs, reliable_checkpoint(quality.judge_quality(keyed(docs)).where("NOT kept").select("doc_id")), "left_anti")
+    return quality.drop_poor_texts(docs)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -41,13 +48,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     groups = reliable_checkpoint(simhash.near_duplicates(keyed(docs), words_in_shingle=4, distance=4).select("doc_id", "component_id"))
     first = F.col("doc_id") == F.col("component_id")
     repeated = reliable_checkpoint(groups.where(first).groupBy("doc_id").count().where("count > 1"))
-    others = reliable_checkpoint(groups.where(~first).select("doc_id").unionByName(repeated.select("doc_id")).distinct())
-    return matching(docs, others, "left_anti").unionByName(matching(docs, repeated, "left_semi").dropDuplicates(["doc_id", "text"]))
+    others = groups.where(~first).select("doc_id").unionByName(repeated.select("doc_id")).distinct()
+    return without(docs, others).unionByName(listed(docs, repeated, "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drops documents that hold a benchmark item."""
-    return matching(docs, reliable_checkpoint(decontaminate.find_leaks(keyed(docs), table(spark, data_dir, "benchmark")).select("doc_id").distinct()), "left_anti")
+    return without(docs, decontaminate.find_leaks(keyed(docs), table(spark, data_dir, "benchmark")).select("doc_id").distinct())
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -66,7 +73,4 @@ STAGES = [
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Applies all stages to the folder's ``documents``."""
-    docs = table(spark, data_dir, "documents")
-    for _, stage in STAGES:
-        docs = reliable_checkpoint(stage(spark, docs, data_dir))
-    return docs
+    return run_steps(table(spark, data_dir, "documents"), [lambda docs, stage=stage: stage(spark, docs, data_dir) for _, stage in STAGES])

@@ -3,10 +3,15 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
+from contextvars import ContextVar
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Folders that the checkpoints of a running step have taken.
+_step_folders: ContextVar[list[str] | None] = ContextVar("step_folders", default=None)
+
 # Settings every job relies on: UTC session clock, ANSI arithmetic, adaptive execution
 # (runtime coalescing, skew-join splitting, broadcast conversion from real sizes).
 RECOMMENDED_CONF = {
@@ -63,4 +68,30 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     path = f"{job_folder(spark, 'checkpoints')}/{new_run_id()}"
     df.write.parquet(path)
+    if (folders := _step_folders.get()) is not None:
+        folders.append(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def run_steps(df: DataFrame, steps: list[Callable[[DataFrame], DataFrame]]) -> DataFrame:
+    """Applies the steps in turn and writes each one's result.
+
+    Once a result is written, the checkpoints behind it are deleted, the step before included, so
+    a long chain of steps takes the room of two.
+    """
+    before: list[str] = []
+    for step in steps:
+        token = _step_folders.set(made := [])
+        try:
+            df = reliable_checkpoint(step(df))
+        finally:
+            _step_folders.reset(token)
+        for path in (*before, *made[:-1]):
+            _delete(df.sparkSession, path)
+        before = made[-1:]
+    return df
+
+
+def _delete(spark: SparkSession, path: str) -> None:
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
