@@ -73,9 +73,9 @@ def ingest_payments(spark: SparkSession, delivery_path: str, out_root: str) -> D
                  .select(norm_id(F.col("slip_no")).alias("slip_no"), "source", "paid_on", "amount",
                          norm_id(F.col("reg_no")).alias("reg_no"), "recorded_at",
                          month_start(F.col("paid_on")).alias("paid_month")))
-    store.commit_together([
+    store.commit([
         store.write("payments_rejected", raw.where(F.col("reason").isNotNull()), run, "delivery", part=delivery),
-        store.write("payments", conformed, run, "delivery", part=delivery, layout="paid_month")], run)
+        store.write("payments", conformed, run, "delivery", part=delivery, layout="paid_month")])
     return all_payments(store, [delivery])
 
 
@@ -94,8 +94,8 @@ def ingest_debts(spark: SparkSession, delivery_path: str, out_root: str) -> Data
     store, run = ReportStore(spark, out_root), new_run_id()
     conformed = raw.where(F.col("reason").isNull()).select(
         *[norm_id(F.col(f.name)).alias(f.name) if f.name == "reg_no" else F.col(f.name) for f in DEBTS.fields])
-    store.commit_together([store.write("debts_rejected", raw.where(F.col("reason").isNotNull()), run),
-                           store.write("debts", conformed, run, layout="ledger")], run)
+    store.commit([store.write("debts_rejected", raw.where(F.col("reason").isNotNull()), run),
+                           store.write("debts", conformed, run, layout="ledger")])
     return store.current("debts", DEBTS)
 
 
@@ -125,8 +125,8 @@ def ingest_registry(spark: SparkSession, data_dir: str, out_root: str) -> DataFr
     schemas = {"professionals": PROFESSIONALS, "firms": FIRMS, "students": STUDENTS, "addresses": ADDRESSES}
     raw = {name: read_delivery(spark, table_path(data_dir, name), schema, name) for name, schema in schemas.items()}
     store, run = ReportStore(spark, out_root), new_run_id()
-    store.commit_together([store.write(name, df, run, layout=REGISTRY_PARTITIONS[name])
-                           for name, df in conform_registry(raw).items()], run)
+    store.commit([store.write(name, df, run, layout=REGISTRY_PARTITIONS[name])
+                           for name, df in conform_registry(raw).items()])
     return store.run_summary(run).withColumnRenamed("report", "table")
 
 

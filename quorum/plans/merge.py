@@ -1,17 +1,14 @@
-"""Keeping the published daily revenue current by merging newly recorded payment lines.
-
-Each run takes the lines recorded after the previous run's mark up to its own bound, keeps them
-by the daily-revenue rules, and removes payments already counted by an earlier committed run
-(an anti join against the store of seen payment keys). The new payments' totals are added to the published totals of
-the paid_on values they touch; the daily table is versioned per month, so untouched months are
-neither read nor rewritten.
-
-Seen keys are stored per paid month, and a run reads only the committed months its own batch
-falls in. The run commits in two steps: its new keys first, then the daily months carrying the
-run's mark.
-Keys of a run whose daily commit is missing are ignored, so a run stopped half way is simply
-redone by the next run: nothing is lost and nothing counted twice. A run that finds no new
-payment commits only its mark.
+"""Keeping the published daily revenue current as payment lines arrive.
+
+Each run takes the lines recorded after the previous run's mark up to its own bound. For every
+paid_on value among them the total is worked out anew over all lines so far, as late copies of a
+payment must not count again; all other days stay as published. The daily table is versioned per
+month, so untouched months are neither read nor rewritten.
+
+The table is the one that the finance refresh publishes: a merge continues it from the refresh's
+mark, and brings the monthly, annual and trend tables of the same store up to date in the same
+commit. A run that stops before its commit leaves everything as it was, and the next run takes its
+lines again. A run without new payments commits only its mark.
 """
 
 from __future__ import annotations
@@ -22,15 +19,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quorum.functions.exprs import month_start, sum_or_zero
-from quorum.plans.payments import DEFAULT_SINCE, distinct_payments
+from quorum.functions.exprs import month_start
+from quorum.plans.finance import daily_revenue
+from quorum.plans.payments import DEFAULT_SINCE, kept_lines
+from quorum.plans.refresh import DAILY_TABLE, revenue_tables
 from quorum.session import new_run_id, reliable_checkpoint
-from quorum.sources.publish import ReportStore
-
-# Not the table of the finance refresh, which holds no marks and is replaced as a whole.
-DAILY_TABLE = "daily_revenue_merged"
-SEEN_TABLE = "seen_payments"
-MARK_TABLE = "merge_marks"
+from quorum.sources.publish import ReportStore, Snapshot, Version
 
 DAILY_SCHEMA = T.StructType([
     T.StructField("paid_on", T.TimestampNTZType()),
@@ -40,85 +34,52 @@ DAILY_SCHEMA = T.StructType([
 # As stored: one partition per month of paid_on.
 DAILY_STORED_SCHEMA = T.StructType(DAILY_SCHEMA.fields + [T.StructField("month", T.DateType())])
 
-SEEN_SCHEMA = T.StructType([
-    T.StructField("source", T.StringType()),
-    T.StructField("slip_key", T.StringType()),
-    T.StructField("paid_on", T.TimestampNTZType()),
-    T.StructField("amount_missing", T.BooleanType()),
-    T.StructField("amount_key", T.DecimalType(19, 4)),
-    T.StructField("paid_month", T.DateType()),
-])
-_SEEN_KEY = ["source", "slip_key", "paid_on", "amount_missing", "amount_key", "paid_month"]
-
 
 def _ntz(value: dt.datetime):
     """A zone-less timestamp literal, compared with recorded_at without any time zone shift."""
     return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
-def last_mark(store: ReportStore) -> dt.datetime | None:
-    """recorded_at bound of the last committed run (a small manifest read)."""
-    commits = store.manifest(DAILY_TABLE).unionByName(store.manifest(MARK_TABLE))
-    rows = commits.orderBy(F.col("committed_at").desc(), F.col("run").desc()).select("mark").limit(1).collect()
-    return dt.datetime.fromisoformat(rows[0]["mark"]) if rows and rows[0]["mark"] else None
-
-
 def touched_parts(batch: DataFrame, partition_by: str) -> list[str | None]:
     """The partition values in a batch, as the store names them: a few months."""
     return [r[0] for r in batch.select(F.col(partition_by).cast("string")).distinct().collect()]
 
 
-def add_to_daily(store: ReportStore, delta: DataFrame, run_id: str, mark: str) -> DataFrame:
-    """Adds per-paid_on increments (paid_on, delta) to the published daily totals and commits them.
-
-    Only the months present in ``delta`` are read and republished.
-    """
-    delta = delta.withColumn("month", month_start(F.col("paid_on")))
-    months = touched_parts(delta, "month")
-    published = store.current(DAILY_TABLE, DAILY_STORED_SCHEMA, partition_by="month", parts=months)
-    merged = (published.join(delta, ["month", "paid_on"], "full")
-              .select("paid_on", (F.coalesce("total", F.lit(0)) + F.coalesce("delta", F.lit(0)))
-                      .cast("decimal(29,4)").alias("total"), "month"))
-    return store.publish(DAILY_TABLE, merged, run_id, partition_by="month", mark=mark)
+def merged_days(store: ReportStore, payments: DataFrame, days: DataFrame, since: str | dt.date, snapshot: Snapshot) -> tuple[DataFrame, list[str]]:
+    """The months that hold one of the ``days``, with these days' totals over all ``payments``."""
+    months = touched_parts(days, "month")
+    first, last = dt.date.fromisoformat(min(months)), dt.date.fromisoformat(max(months))
+    near = payments.where((F.col("paid_on") >= F.lit(first).cast("timestamp_ntz")) & (F.col("paid_on") < F.add_months(F.lit(last), 1).cast("timestamp_ntz")))
+    totals = daily_revenue(near.join(days.select("paid_on"), "paid_on", "left_semi"), since)
+    published = store.current(DAILY_TABLE, DAILY_STORED_SCHEMA, "month", months, snapshot)
+    others = published.join(days.select("paid_on"), "paid_on", "left_anti")
+    return others.unionByName(totals.withColumn("month", month_start(F.col("paid_on")))), months
 
 
 def merge_payments(store: ReportStore, payments: DataFrame, bound: dt.datetime,
-                   since: str | dt.date = DEFAULT_SINCE) -> DataFrame:
-    """One run: merges the lines with previous mark < recorded_at <= bound. Returns the daily commit entries."""
-    spark = payments.sparkSession
-    previous = last_mark(store)
-    window = F.col("recorded_at") <= _ntz(bound)
-    if previous is not None:
-        window = window & (F.col("recorded_at") > _ntz(previous))
-    run_id = new_run_id()
-    keys = (distinct_payments(payments.where(window), since)
-            .select("source", "slip_key", "paid_on",
-                    F.col("amount").isNull().alias("amount_missing"),
-                    F.coalesce(F.col("amount"), F.lit(0).cast("decimal(19,4)")).alias("amount_key"),
-                    month_start(F.col("paid_on")).alias("paid_month")))
-    # the batch's keys are written once; their months decide which seen partitions are read
-    batch = reliable_checkpoint(keys)
-    months = [str(r["paid_month"]) for r in batch.select("paid_month").distinct().collect()]
-    if not months:
-        marker = spark.range(1).select(F.lit(bound.isoformat()).alias("mark"))
-        return store.publish(MARK_TABLE, marker, run_id, mark=bound.isoformat())
-    seen = store.committed(SEEN_TABLE, SEEN_SCHEMA, valid_with=DAILY_TABLE, partition_by="paid_month",
-                           parts=months)
-    store.publish(SEEN_TABLE, batch.join(seen, _SEEN_KEY, "left_anti"), run_id, partition_by="paid_month")
-    # totals come from the keys this run stored, read back, so they match the seen store exactly
-    stored = spark.read.schema(SEEN_SCHEMA).parquet(f"{store.table_path(SEEN_TABLE)}/run={run_id}")
-    if stored.limit(1).count() == 0:
-        marker = spark.range(1).select(F.lit(bound.isoformat()).alias("mark"))
-        return store.publish(MARK_TABLE, marker, run_id, mark=bound.isoformat())
-    amount = F.when(~F.col("amount_missing"), F.col("amount_key"))
-    delta = stored.groupBy("paid_on").agg(sum_or_zero(amount).alias("delta"))
-    return add_to_daily(store, delta, run_id, bound.isoformat())
+                   since: str | dt.date = DEFAULT_SINCE) -> None:
+    """One run: merges the lines with previous mark < recorded_at <= bound."""
+    snapshot, run_id, mark = store.snapshot(), new_run_id(), bound.isoformat()
+    known = payments.where(F.col("recorded_at") <= _ntz(bound))
+    previous = snapshot.marks.get(DAILY_TABLE)
+    if previous is not None and dt.datetime.fromisoformat(previous) >= bound:
+        return
+    new = known if previous is None else known.where(F.col("recorded_at") > _ntz(dt.datetime.fromisoformat(previous)))
+    days = reliable_checkpoint(kept_lines(new, since).select("paid_on", month_start(F.col("paid_on")).alias("month")).distinct())
+    if days.isEmpty():
+        return store.commit([Version(DAILY_TABLE, run_id, [], False, mark)], snapshot)
+    merged, months = merged_days(store, known, days, since, snapshot)
+    versions = [store.write(DAILY_TABLE, merged, run_id, "month", mark)]
+    held = {e.table for e in snapshot.entries}
+    untouched = [e.part for e in snapshot.of(DAILY_TABLE) if e.part not in months]
+    daily = store.current(DAILY_TABLE, DAILY_SCHEMA, parts=untouched, snapshot=snapshot).unionByName(store.written(DAILY_TABLE, DAILY_SCHEMA, run_id))
+    versions += [store.write(name, build(), run_id) for name, build in revenue_tables(daily).items() if name in held]
+    store.commit(versions, snapshot)
 
 
 def published_daily(store: ReportStore) -> DataFrame:
-    """The current merged daily revenue table: paid_on, total."""
-    return store.current(DAILY_TABLE, DAILY_STORED_SCHEMA, partition_by="month").select(
-        "paid_on", "total")
+    """The published daily revenue table: paid_on, total."""
+    return store.current(DAILY_TABLE, DAILY_SCHEMA)
 
 
 def merge_runs(spark: SparkSession, payments: DataFrame, store_root: str, bounds: list[dt.datetime],

@@ -24,20 +24,23 @@ from quorum.operators.trend import fit_trend
 from quorum.plans import finance, indicators, observations, receivables, registry
 from quorum.plans.payments import DEFAULT_SINCE
 from quorum.session import job_folder, new_run_id
-from quorum.sources.publish import ReportStore
+from quorum.sources.publish import ReportStore, Version
 from quorum.sources.tables import read_tables
 
 
+# The daily revenue is stored by month, so that a merge rewrites only the months it touches.
+DAILY_TABLE = "daily_revenue"
+
 # Reports of one job are independent Spark jobs; a few run at once so small ones overlap.
 PARALLEL_PUBLISHES = 4
 
 
 def publish_all(store: ReportStore, run_id: str, builds: dict[str, Callable[[], DataFrame]],
-                written: list[DataFrame] | None = None) -> dict[str, Exception]:
+                written: list[Version] | None = None) -> dict[str, Exception]:
     """Builds and publishes each report from a small thread pool; returns the failures by name.
 
     A failing report leaves its previous version current and does not stop the others. With
-    ``written``, reports are only written and their entries added there, to be committed together.
+    ``written``, reports are only written and their versions added there, to be committed together.
     """
     def one(item):
         name, build = item
@@ -69,6 +72,17 @@ def months_from_daily(daily: DataFrame) -> DataFrame:
             .groupBy("year", "month").agg(sum_or_zero("total").alias("total")))
 
 
+def revenue_tables(daily: DataFrame, degree: int = 3, horizon: int = 8) -> dict[str, Callable[[], DataFrame]]:
+    """How to build the monthly, annual and trend tables from the daily revenue."""
+    months = months_from_daily(daily)
+    return {
+        "monthly_revenue": lambda: months.select("year", "month", to_millions(F.col("total")).alias("total_millions")),
+        "annual_revenue": lambda: daily.groupBy(F.year("paid_on").cast("int").alias("year")).agg(sum_or_zero("total").alias("total")),
+        "revenue_trend": lambda: fit_trend(finance.latest_year(months, []).select("month", "total"), [], "month", "total", degree, horizon)
+                                 .select("x", "month", "total", "trend", "is_forecast"),
+    }
+
+
 def finance_refresh(spark: SparkSession, tables: dict[str, DataFrame], store: ReportStore,
                     since: str | dt.date = DEFAULT_SINCE, degree: int = 3, horizon: int = 8) -> DataFrame:
     """Publishes daily, monthly and annual revenue, the trend, the receivables schedule and debt stock.
@@ -77,26 +91,25 @@ def finance_refresh(spark: SparkSession, tables: dict[str, DataFrame], store: Re
     """
     run = new_run_id()
     payments, debts, codes = tables["payments"], tables["debts"], tables["debit_codes"]
-    written: list[DataFrame] = []
-    failures = publish_all(store, run, {
-        "daily_revenue": lambda: finance.daily_revenue(payments, since),
-        "receivables_schedule": lambda: receivables.receivables_schedule(debts, codes),
-        "debt_stock": lambda: receivables.debt_stock(debts, codes),
-    }, written)
+    daily = finance.daily_revenue(payments, since)
+    written: list[Version] = []
+
+    def write_daily() -> None:
+        last = payments.agg(F.max("recorded_at")).first()[0]
+        written.append(store.write(DAILY_TABLE, daily.withColumn("month", month_start(F.col("paid_on"))), run, "month", last and last.isoformat(), whole=True))
+
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        first = pool.submit(write_daily)
+        failures = publish_all(store, run, {
+            "receivables_schedule": lambda: receivables.receivables_schedule(debts, codes),
+            "debt_stock": lambda: receivables.debt_stock(debts, codes),
+        }, written)
+        if first.exception():
+            failures[DAILY_TABLE] = first.exception()
     if not failures:
-        daily = store.written("daily_revenue", finance.daily_revenue(payments, since).schema, run)
-        months = months_from_daily(daily)
-        failures.update(publish_all(store, run, {
-            "monthly_revenue": lambda: months.select("year", "month",
-                                                     to_millions(F.col("total")).alias("total_millions")),
-            "annual_revenue": lambda: daily.groupBy(F.year("paid_on").cast("int").alias("year"))
-                                           .agg(sum_or_zero("total").alias("total")),
-            "revenue_trend": lambda: fit_trend(finance.latest_year(months, []).select("month", "total"), [], "month",
-                                               "total", degree, horizon)
-                                     .select("x", "month", "total", "trend", "is_forecast"),
-        }, written))
+        failures = publish_all(store, run, revenue_tables(store.written(DAILY_TABLE, daily.schema, run), degree, horizon), written)
     if not failures:
-        store.commit_together(written, run)
+        store.commit(written)
     return _finish(store, run, failures, "finance_refresh")
 
 

@@ -26,15 +26,17 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from quorum.functions.exprs import is_nonblank, month_start, norm_id, sum_or_zero
-from quorum.plans.merge import DAILY_STORED_SCHEMA, DAILY_TABLE, add_to_daily
+from quorum.plans.merge import DAILY_SCHEMA
 from quorum.plans.payments import DEDUP_KEY, DEFAULT_SINCE, kept_lines
-from quorum.session import new_run_id, reliable_checkpoint
+from quorum.session import reliable_checkpoint
 from quorum.sources.publish import ReportStore
 from quorum.sources.schemas import PAYMENTS
-from quorum.streaming.sinks import already_committed, batch_mark, upsert_rows
+from quorum.streaming.sinks import add_totals, already_committed, batch_mark, upsert_rows
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 DEDUP_TABLE = "payment_dedup"
+# Not the table of the finance refresh, which a stream without its history can't continue.
+DAILY_TABLE = "daily_revenue_streamed"
 DEDUP_SCHEMA = T.StructType([
     T.StructField("source", T.StringType()),
     T.StructField("slip_no", T.StringType()),
@@ -72,7 +74,7 @@ def start_daily_revenue_stream(spark: SparkSession, source_dir: str, store_root:
         if already_committed(store, DAILY_TABLE, mark):
             return
         delta = batch.groupBy("paid_on").agg(sum_or_zero("amount").alias("delta"))
-        add_to_daily(store, delta, new_run_id(), mark)
+        add_totals(store, DAILY_TABLE, delta, mark)
 
     writer = payments.writeStream.foreachBatch(publish).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -81,8 +83,7 @@ def start_daily_revenue_stream(spark: SparkSession, source_dir: str, store_root:
 
 def daily_revenue_table(spark: SparkSession, store_root: str) -> DataFrame:
     """The daily totals published by the stream: paid_on, total."""
-    return ReportStore(spark, store_root).current(DAILY_TABLE, DAILY_STORED_SCHEMA, "month").select("paid_on",
-                                                                                                    "total")
+    return ReportStore(spark, store_root).current(DAILY_TABLE, DAILY_SCHEMA)
 
 
 def start_payment_dedup_stream(spark: SparkSession, source_dir: str, store_root: str, checkpoint_dir: str,

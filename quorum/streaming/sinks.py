@@ -1,7 +1,7 @@
 """Exactly-once table sinks for ``foreachBatch``.
 
 A micro-batch may be replayed after a failure (Spark re-runs the last batch whose commit it did
-not record). Every sink here commits through a ``ReportStore`` entry whose mark names the query and
+not record). Every sink here commits its table in a ``ReportStore`` with a mark that names the query and
 the batch, and skips a batch that is not above the last committed one, so a replay changes nothing.
 A query with a new checkpoint starts at batch 0 again, so it may not write to an existing table.
 A batch must be written before that check: only its evaluation commits the operator state.
@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quorum.plans.merge import touched_parts
+from quorum.functions.exprs import month_start
+from quorum.plans.merge import DAILY_STORED_SCHEMA, touched_parts
 from quorum.session import new_run_id
 from quorum.sources.publish import ReportStore
 
@@ -27,10 +28,10 @@ def batch_mark(spark: SparkSession, batch_id: int) -> str:
 
 
 def already_committed(store: ReportStore, table: str, mark: str) -> bool:
-    rows = store.last_mark(table).collect()
-    if not rows:
+    last = store.snapshot().marks.get(table)
+    if last is None:
         return False
-    (last_query, last_batch), (query, batch) = (m.rpartition(":")[::2] for m in (rows[0]["mark"], mark))
+    (last_query, last_batch), (query, batch) = (m.rpartition(":")[::2] for m in (last, mark))
     if last_query != query:
         raise RuntimeError(f"{table} in {store.root} was written with another checkpoint; continue with that one or take a new store")
     return int(last_batch) >= int(batch)
@@ -43,10 +44,19 @@ def upsert_rows(store: ReportStore, table: str, batch: DataFrame, keys: list[str
     ``batch`` has the columns of ``schema`` plus ``partition_by``; only touched partitions are
     read and republished.
     """
-    stored_schema = T.StructType(schema.fields + [T.StructField(partition_by, T.DateType())])
+    stored_schema, snapshot = T.StructType(schema.fields + [T.StructField(partition_by, T.DateType())]), store.snapshot()
     cond = reduce(lambda a, b: a & b,
                   [F.col(f"old.{k}").eqNullSafe(F.col(f"new.{k}")) for k in keys])
-    current = store.current(table, stored_schema, partition_by, parts=touched_parts(batch, partition_by))
+    current = store.current(table, stored_schema, partition_by, touched_parts(batch, partition_by), snapshot)
     kept = current.alias("old").join(batch.alias("new"), cond, "left_anti")
     merged = kept.unionByName(batch.select(*[f.name for f in stored_schema.fields]))
-    store.publish(table, merged, new_run_id(), partition_by=partition_by, mark=mark)
+    store.publish(table, merged, new_run_id(), partition_by=partition_by, mark=mark, based_on=snapshot)
+
+
+def add_totals(store: ReportStore, table: str, delta: DataFrame, mark: str) -> None:
+    """Adds increments (paid_on, delta) to a table of daily totals, rewriting only the months they fall in."""
+    delta, snapshot = delta.withColumn("month", month_start(F.col("paid_on"))), store.snapshot()
+    current = store.current(table, DAILY_STORED_SCHEMA, "month", touched_parts(delta, "month"), snapshot)
+    total = F.coalesce("total", F.lit(0)) + F.coalesce("delta", F.lit(0))
+    merged = current.join(delta, ["month", "paid_on"], "full").select("paid_on", total.cast("decimal(29,4)").alias("total"), "month")
+    store.publish(table, merged, new_run_id(), partition_by="month", mark=mark, based_on=snapshot)

@@ -2,14 +2,17 @@
 
 import datetime as dt
 import tempfile
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 from decimal import Decimal as D
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from compare import compare, duck
 from quorum.plans import finance, ingest, merge
-from quorum.sources.publish import ReportStore
+from quorum.sources.publish import CommitConflict, ReportStore
 from quorum.sources.schemas import PAYMENTS
 from quorum.sources.tables import SchemaMismatch
 
@@ -76,12 +79,9 @@ def test_merge_redoes_an_interrupted_run(spark, data_root):
     middle = payments.agg(F.percentile_approx("recorded_at", 0.5)).collect()[0][0]
     store = ReportStore(spark, fresh_dir())
     merge.merge_payments(store, payments, middle)
-    # a second run that stored its new keys but stopped before committing the daily totals
-    keys = (finance.distinct_payments(payments.where(F.col("recorded_at") > F.lit(middle)))
-            .select("source", "slip_key", "paid_on", F.col("amount").isNull().alias("amount_missing"),
-                    F.coalesce("amount", F.lit(0).cast("decimal(19,4)")).alias("amount_key"),
-                    F.trunc(F.to_date("paid_on"), "month").alias("paid_month")))
-    store.publish(merge.SEEN_TABLE, keys, "interrupted", partition_by="paid_month")
+    # a second run that wrote its table but stopped before committing it
+    made_up = spark.createDataFrame([(dt.datetime(2024, 1, 1), D("1"), dt.date(2024, 1, 1))], merge.DAILY_STORED_SCHEMA)
+    store.write(merge.DAILY_TABLE, made_up, "interrupted", partition_by="month")
     merge.merge_payments(store, payments, top)
     ok, message = compare(merge.published_daily(store), duck(data_dir), finance.DAILY_REVENUE_SQL)
     assert ok, message
@@ -111,7 +111,7 @@ def test_ingest_rerun_replaces_its_partitions(spark, data_root):
     again = ingest.ingest_payments(spark, delivery, out).count()
     store = ReportStore(spark, out)
     assert first == again == ingest.all_payments(store).count()
-    rejected = store.latest_entries("payments_rejected").collect()[0]["row_count"]
+    rejected = store.manifest("payments_rejected").collect()[0]["row_count"]
     assert first + rejected == spark.read.parquet(delivery).count()
 
 
@@ -224,3 +224,51 @@ def test_backtest_returns_every_held_out_month_of_a_year_with_a_gap(spark):
     found = finance.revenue_forecast_backtest(spark.createDataFrame(rows, PAYMENTS), degree=1).collect()
     assert sorted((r["month"].month, round(r["actual"]), round(r["forecast"])) for r in found) == [
         (9, 170, 170), (11, 180, 180), (12, 190, 190)]
+
+
+def test_a_read_opens_one_snapshot_after_many_commits(spark):
+    store = ReportStore(spark, fresh_dir())
+    table = spark.createDataFrame([(1, dt.date(2024, 1, 1)), (2, dt.date(2024, 2, 1))], "k int, m date")
+    first = store.write("t", table, "r0", partition_by="m")
+    for i in range(300):
+        store.commit([replace(first, mark=str(i))])
+    reader, opened = ReportStore(spark, store.root), []
+    files = reader._files
+    reader._files = SimpleNamespace(exists=files.exists, open=lambda path: opened.append(path) or files.open(path))
+    assert reader.current("t", table.schema, "m").count() == 2
+    assert len(opened) == 1 and reader.snapshot().marks == {"t": "299"} and len(reader.snapshot().entries) == 2
+
+
+def test_writers_at_once_lose_nothing(spark):
+    root, months = fresh_dir(), [dt.date(2024, m, 1) for m in range(1, 9)]
+
+    def publish(month):
+        ReportStore(spark, root).publish("t", spark.createDataFrame([(month.month, month)], "k int, m date"), f"r{month.month}", partition_by="m")
+
+    with ThreadPoolExecutor(8) as pool:
+        list(pool.map(publish, months))
+    schema = spark.createDataFrame([], "k int, m date").schema
+    store = ReportStore(spark, root)
+    assert sorted(r["m"] for r in store.current("t", schema, "m").collect()) == months and store.snapshot().number == 7
+    # two runs that both start from what is there: the second may not undo the first
+    before = store.snapshot()
+    store.publish("t", spark.createDataFrame([(10, months[0])], "k int, m date"), "a", partition_by="m", based_on=before)
+    with pytest.raises(CommitConflict):
+        store.publish("t", spark.createDataFrame([(20, months[0])], "k int, m date"), "b", partition_by="m", based_on=before)
+
+
+def test_a_merge_continues_what_the_refresh_published(spark, data_root):
+    from quorum.plans import refresh
+    from quorum.sources.tables import read_tables
+
+    tables = read_tables(spark, f"{data_root}/odd", ["payments", "debts", "debit_codes"])
+    payments = tables["payments"]
+    middle, top = payments.agg(F.percentile_approx("recorded_at", 0.7), F.max("recorded_at")).first()
+    store, whole = ReportStore(spark, fresh_dir()), ReportStore(spark, fresh_dir())
+    refresh.finance_refresh(spark, {**tables, "payments": payments.where(F.col("recorded_at") <= F.lit(middle))}, store)
+    merge.merge_payments(store, payments, top)
+    refresh.finance_refresh(spark, tables, whole)
+    for name, report in {"daily_revenue": finance.daily_revenue, "monthly_revenue": finance.monthly_revenue, "annual_revenue": finance.annual_revenue,
+                         "revenue_trend": finance.revenue_trend}.items():
+        schema = report(payments).schema
+        assert sorted(map(tuple, store.current(name, schema).collect())) == sorted(map(tuple, whole.current(name, schema).collect())), name
