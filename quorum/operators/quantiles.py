@@ -6,20 +6,21 @@ whole group in one task, which does not survive a group holding a third of a 100
 ``values_at_ranks`` finds the values at the wanted ranks by narrowing order-preserving buckets
 (sign, binary exponent, then 12, 24, 36 or 48 mantissa bits):
 
-1. rows are counted per group and value, once, and written to the shared folder: every later step
-   reads these counts instead of the rows;
-2. bucket counts per group form a small table; a running count over it tells which bucket holds
-   each wanted rank (at most six buckets per group);
-3. a wanted bucket with more than ``max_distinct`` values is split by 12 more mantissa bits, until
-   it is small enough or 48 bits are used;
-4. a running count over the values of the final buckets, offset by the bucket's start, gives the
-   value at each wanted rank.
+1. rows are counted per group and bucket; these counts are all that is shuffled, and they form a
+   small table;
+2. a running count over it tells which bucket holds each wanted rank (at most six buckets per
+   group);
+3. a wanted bucket with several values and more than ``max_rows`` rows is split by 12 more mantissa
+   bits, until it is small enough or 48 bits are used;
+4. the values inside the wanted buckets are counted, and a running count over them, offset by the
+   bucket's start, gives the value at each wanted rank.
 
 Every step is a grouped sum with map-side combining and a join against at most six rows per
 group. The small bucket tables are written once to the shared folder, so the planner knows
 their real size (a broadcast when small, a shuffle join for very many groups) and nothing passes
-through the driver. No task holds more than one final bucket's distinct values. Whiskers and
-outliers then come from one more conditional aggregate.
+through the driver. No task holds more than one final bucket's distinct values, and values outside
+the wanted buckets stay where they were read. Whiskers and outliers then come from one more
+conditional aggregate. The input is read once per step: write it first where it is costly to make.
 """
 
 from __future__ import annotations
@@ -33,7 +34,7 @@ from quorum.session import reliable_checkpoint
 QUARTILES = (0.25, 0.5, 0.75)
 LEVEL_BITS = 12
 MAX_LEVEL = 4
-MAX_DISTINCT = 2_000_000
+MAX_ROWS = 2_000_000
 MAX_BROADCAST_GROUPS = 100_000
 _SCALE = ["_k_sign", "_k_exp"]
 
@@ -44,11 +45,6 @@ def _bucket(level: int) -> Column:
     return (F.col("_k_sign") * F.floor((F.col("_k_m") - 1.0) * steps)).cast("long")
 
 
-def _counted(df: DataFrame, keys: list[str], value: str) -> DataFrame:
-    """Each group's distinct values and how often they occur (``_w``), written once."""
-    return reliable_checkpoint(df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_w")))
-
-
 def _prepare(df: DataFrame, keys: list[str], value: str) -> DataFrame:
     d = F.col("_v").cast("double")
     a = F.abs(d)
@@ -61,6 +57,11 @@ def _prepare(df: DataFrame, keys: list[str], value: str) -> DataFrame:
     })
 
 
+def _spread() -> Column:
+    """An upper bound on a bucket's distinct values: its rows, or one where all are equal."""
+    return F.when(F.min("_v") == F.max("_v"), 1).otherwise(F.count(F.lit(1))).alias("_spread")
+
+
 def _wanted_ranks(n: Column, probs: tuple[float, ...]) -> Column:
     """Array of the ranks needed to interpolate each quantile: floor(h) and floor(h)+1."""
     ranks = []
@@ -73,7 +74,7 @@ def _wanted_ranks(n: Column, probs: tuple[float, ...]) -> Column:
 
 def _hits(stats: DataFrame, keys: list[str], parent: list[str], level: int) -> DataFrame:
     """Running counts over one level's bucket stats (offset by the parent's start) and the wanted
-    ranks each bucket holds, with the number of its distinct values."""
+    ranks each bucket holds, with a bound on the number of its distinct values."""
     within = Window.partitionBy(*keys, *parent).orderBy(f"_b{level}").rowsBetween(Window.unboundedPreceding, 0)
     stats = (stats.withColumn("_end", F.col("_base") + F.sum("_c").over(within))
              .withColumn("_start", F.col("_end") - F.col("_c")))
@@ -83,23 +84,23 @@ def _hits(stats: DataFrame, keys: list[str], parent: list[str], level: int) -> D
 
 
 def values_at_ranks(df: DataFrame, keys: list[str], value: str, probs: tuple[float, ...] = QUARTILES,
-                    max_distinct: int = MAX_DISTINCT) -> DataFrame:
+                    max_rows: int = MAX_ROWS) -> DataFrame:
     """Exact values at the interpolation ranks of ``probs`` within each group.
 
     ``df`` holds the non-NULL values to summarise and non-NULL keys. Returns (keys, _n, _rank,
     _v): one row per wanted rank with the value found at that zero-based ascending rank.
     """
-    return _select(_counted(df, keys, value), keys, value, probs, max_distinct)[0]
+    return _select(df.withColumn("_w", F.lit(1)), keys, value, probs, max_rows)[0]
 
 
 def _select(df: DataFrame, keys: list[str], value: str, probs: tuple[float, ...],
-            max_distinct: int) -> tuple[DataFrame, int]:
-    """``values_at_ranks`` of counted values, plus an upper bound on the number of groups (the first bucket table's rows)."""
+            max_rows: int) -> tuple[DataFrame, int]:
+    """``values_at_ranks`` of values that count ``_w`` times, plus an upper bound on the number of groups (the first bucket table's rows)."""
     base = _prepare(df, keys, value)
 
     by_key = Window.partitionBy(*keys)
     first = (base.withColumn("_b1", _bucket(1)).groupBy(*keys, *_SCALE, "_b1")
-             .agg(F.sum("_w").alias("_c"), F.count(F.lit(1)).alias("_spread"))
+             .agg(F.sum("_w").alias("_c"), _spread())
              .withColumn("_n", F.sum("_c").over(by_key)))
     first = first.withColumn("_ranks", _wanted_ranks(F.col("_n").cast("double"), probs))
     # a running count in (sign, exponent, bucket) order across the whole group
@@ -115,7 +116,7 @@ def _select(df: DataFrame, keys: list[str], value: str, probs: tuple[float, ...]
     while True:
         # the bucket table of this level is small; writing it once gives the planner its real size
         hits = reliable_checkpoint(hits)
-        final = F.lit(level == MAX_LEVEL) | (F.col("_spread") <= max_distinct)
+        final = F.lit(level == MAX_LEVEL) | (F.col("_spread") <= max_rows)
         sizes = hits.agg(F.count(F.lit(1)).alias("rows"), F.count(F.when(~final, F.lit(1))).alias("todo")).first()
         if group_bound is None:
             group_bound = sizes["rows"]
@@ -130,7 +131,7 @@ def _select(df: DataFrame, keys: list[str], value: str, probs: tuple[float, ...]
         stats = (base.withColumns({f"_b{i}": _bucket(i) for i in range(1, level + 1)})
                  .join(bounds, [*keys, *parent])
                  .groupBy(*keys, *parent, f"_b{level}", "_base", "_n", "_ranks")
-                 .agg(F.sum("_w").alias("_c"), F.count(F.lit(1)).alias("_spread")))
+                 .agg(F.sum("_w").alias("_c"), _spread()))
         hits = _hits(stats, keys, parent, level)
 
     found = []
@@ -139,7 +140,7 @@ def _select(df: DataFrame, keys: list[str], value: str, probs: tuple[float, ...]
         wanted = targets.select(*keys, *bucket, "_n", "_start", "_rank")
         exact = (base.withColumn(f"_b{lvl}", _bucket(lvl))
                  .join(wanted.select(*keys, *bucket).distinct(), [*keys, *bucket], "left_semi")
-                 .withColumnRenamed("_w", "_c").join(wanted, [*keys, *bucket]))
+                 .groupBy(*keys, *bucket, "_v").agg(F.sum("_w").alias("_c")).join(wanted, [*keys, *bucket]))
         inside = (Window.partitionBy(*keys, *bucket, "_rank").orderBy("_v")
                   .rowsBetween(Window.unboundedPreceding, Window.currentRow))
         exact = (exact.withColumn("_end", F.col("_start") + F.sum("_c").over(inside))
@@ -153,8 +154,8 @@ def _select(df: DataFrame, keys: list[str], value: str, probs: tuple[float, ...]
 
 
 def _quantiles_on(values: DataFrame, keys: list[str], value: str, probs: tuple[float, ...],
-                  names: tuple[str, ...], max_distinct: int = MAX_DISTINCT) -> tuple[DataFrame, int]:
-    found, group_bound = _select(values, keys, value, probs, max_distinct)
+                  names: tuple[str, ...], max_rows: int = MAX_ROWS) -> tuple[DataFrame, int]:
+    found, group_bound = _select(values, keys, value, probs, max_rows)
     at = found.groupBy(*keys).agg(F.max("_n").alias("n"),
                                   F.map_from_entries(F.collect_list(F.struct("_rank", F.col("_v").cast("double"))))
                                   .alias("_at"))
@@ -171,29 +172,30 @@ def _quantiles_on(values: DataFrame, keys: list[str], value: str, probs: tuple[f
 
 
 def quantiles(df: DataFrame, keys: list[str], value: str, probs: tuple[float, ...] = QUARTILES,
-              names: tuple[str, ...] = ("q1", "median", "q3"), max_distinct: int = MAX_DISTINCT) -> DataFrame:
+              names: tuple[str, ...] = ("q1", "median", "q3"), max_rows: int = MAX_ROWS) -> DataFrame:
     """Exact quantiles per group, linear interpolation at index p*n - 0.5 clamped to [0, n-1].
 
     NULL values are skipped; a NULL key is a group of its own. Returns keys, n (bigint) and one
     double column per name of ``probs``.
     """
-    values, sk = split_keys(df.where(F.col(value).isNotNull()).select(*keys, value), keys)
-    q, _ = _quantiles_on(_counted(values, sk, value), sk, value, probs, names, max_distinct)
+    values, sk = split_keys(df.where(F.col(value).isNotNull()).select(*keys, value, F.lit(1).alias("_w")), keys)
+    q, _ = _quantiles_on(values, sk, value, probs, names, max_rows)
     return q.select(*restore_keys(keys), "n", *names)
 
 
 def box_summary(df: DataFrame, keys: list[str], value: str, whisker: float = 1.5,
-                max_distinct: int = MAX_DISTINCT) -> DataFrame:
+                max_rows: int = MAX_ROWS, times: str | None = None) -> DataFrame:
     """Quartiles, whiskers and outlier count per group, over the non-NULL values of ``value``.
 
     whisker_low is the smallest value >= q1 - whisker*iqr, whisker_high the largest value
     <= q3 + whisker*iqr; outliers are the values outside the whiskers. All statistics are doubles.
-    A NULL key is a group of its own. The per-group fence table (one row per group) is broadcast
+    A NULL key is a group of its own. Each row counts once, or as often as its column ``times`` says.
+    The per-group fence table (one row per group) is broadcast
     to the values when the number of groups, bounded by the first bucket table, is small.
     """
-    values, sk = split_keys(df.where(F.col(value).isNotNull()).select(*keys, value), keys)
-    values = _counted(values, sk, value)
-    q, group_bound = _quantiles_on(values, sk, value, QUARTILES, ("q1", "median", "q3"), max_distinct)
+    weight = (F.lit(1) if times is None else F.col(times)).alias("_w")
+    values, sk = split_keys(df.where(F.col(value).isNotNull()).select(*keys, value, weight), keys)
+    q, group_bound = _quantiles_on(values, sk, value, QUARTILES, ("q1", "median", "q3"), max_rows)
     iqr = F.col("q3") - F.col("q1")
     fences = q.withColumns({"_low": F.col("q1") - whisker * iqr, "_high": F.col("q3") + whisker * iqr})
     # one row per group: broadcast when the checked group bound is small, a shuffle join otherwise

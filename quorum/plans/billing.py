@@ -75,7 +75,7 @@ def receipts_forecast(debts: DataFrame, debit_codes: DataFrame, debt_slips: Data
     """
     today = _day(as_of)
     known = payments.where(F.col("paid_on") < today.cast("timestamp_ntz"))
-    rows = debt_statuses(debts.where(is_instalment() & (F.col("due_on") >= date_lit(since))), debt_slips, known)
+    rows = debt_statuses(debts.where(is_instalment() & (F.col("due_on") >= F.least(date_lit(since), today))), debt_slips, known)
     future = F.when(F.col("due_on") >= today, month_start(F.col("due_on")))
     months = (join_lookup(rows, debit_codes.select("debit_code"), "debit_code").groupBy("ledger", future.alias("month"))
               .agg(sum_or_zero("total").alias("scheduled"), sum_or_zero(F.when(F.col("status") == "paid", F.col("total"))).alias("paid")))

@@ -208,9 +208,12 @@ def approx_paying_registrants_by_month(payments: DataFrame, since: str | dt.date
 
 
 def payment_amount_distribution(payments: DataFrame, since: str | dt.date = DEFAULT_SINCE) -> DataFrame:
-    """Exact box-plot statistics of kept, de-duplicated payment amounts per source."""
-    amounts = distinct_payments(payments, since).select("source", "amount").where(F.col("amount").isNotNull())
-    return box_summary(amounts, ["source"], "amount")
+    """Exact box-plot statistics of kept, de-duplicated payment amounts per source.
+
+    Amounts repeat, and telling payments apart takes a shuffle: each amount's count is written once.
+    """
+    amounts = distinct_payments(payments, since).groupBy("source", "amount").agg(F.count(F.lit(1)).alias("payment_count"))
+    return box_summary(reliable_checkpoint(amounts), ["source"], "amount", times="payment_count")
 
 
 # ---- runs over a folder of raw extracts -------------------------------------------------------

@@ -62,6 +62,10 @@ def test_forecast_scales_instalments_by_the_share_paid_in_time(spark):
     assert rows(found) == [("a01", dt.date(2021, 7, 1), D(200), 0.75, 150.0)]
     alone = billing.receipts_forecast(owed.where("due_on > '2021-07-01'"), codes, billed, received, as_of=AS_OF)
     assert rows(alone) == [("a01", dt.date(2021, 7, 1), D(200), None, None)]
+    later = billing.receipts_forecast(owed, codes, billed, received, since="2021-07-15", as_of=AS_OF)
+    assert rows(later) == [("a01", dt.date(2021, 7, 1), D(200), None, None)]
+    before = billing.receipts_forecast(owed, codes, billed, received, since="2021-07-15", as_of="2021-05-01")
+    assert rows(before) == [("a01", dt.date(2021, 5, 1), D(80), None, None), ("a01", dt.date(2021, 7, 1), D(200), None, None)]
 
 
 def test_accounts_hold_every_registrant_once(spark):

@@ -4,8 +4,9 @@ from decimal import Decimal as D
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from quorum.operators.quantiles import box_summary, quantiles
+from quorum.operators.quantiles import box_summary, quantiles, values_at_ranks
 
 
 def brute(values):
@@ -24,8 +25,8 @@ def brute(values):
     return n, q1, med, q3, min(inside), max(inside), sum(1 for x in v if float(x) < low or float(x) > high)
 
 
-@pytest.mark.parametrize("seed,max_distinct", [(1, 2_000_000), (2, 2_000_000), (3, 2_000_000), (4, 3), (5, 1)])
-def test_matches_sorting(spark, seed, max_distinct):
+@pytest.mark.parametrize("seed,max_rows", [(1, 2_000_000), (2, 2_000_000), (3, 2_000_000), (4, 3), (5, 1)])
+def test_matches_sorting(spark, seed, max_rows):
     rng = np.random.default_rng(seed)
     rows, groups = [], {}
     for g in range(6):
@@ -38,7 +39,7 @@ def test_matches_sorting(spark, seed, max_distinct):
         rows += [(key, v) for v in vals]
     rows.append(("empty", None))
     df = spark.createDataFrame(rows, "g string, v decimal(19,4)")
-    got = {r["g"]: tuple(r)[1:] for r in box_summary(df, ["g"], "v", max_distinct=max_distinct).collect()}
+    got = {r["g"]: tuple(r)[1:] for r in box_summary(df, ["g"], "v", max_rows=max_rows).collect()}
     assert set(got) == set(groups)
     for key, vals in groups.items():
         want = brute(vals)
@@ -61,6 +62,19 @@ def test_refinement_splits_dense_buckets(spark):
     df = spark.createDataFrame(rows, "g string, v decimal(19,4)")
     want = brute([v for _, v in rows])
     for limit in (2_000_000, 40, 1):
-        got = quantiles(df, ["g"], "v", max_distinct=limit).collect()[0]
+        got = quantiles(df, ["g"], "v", max_rows=limit).collect()[0]
         assert got["n"] == want[0]
         assert (got["q1"], got["median"], got["q3"]) == pytest.approx(want[1:4], rel=1e-15)
+
+
+def test_only_wanted_values_leave_the_scan(spark, tmp_path):
+    # made-up values, all different, over many buckets
+    path = str(tmp_path / "values")
+    spark.range(200_000).select(F.lit("a").alias("g"), (F.col("id") * 1.5 + 1).alias("v")).write.parquet(path)
+    found = values_at_ranks(spark.read.parquet(path), ["g"], "v").collect()
+    assert {(r["_rank"], r["_v"]) for r in found} == {(k, k * 1.5 + 1) for k in (49_999, 50_000, 99_999, 100_000, 149_999, 150_000)}
+
+
+def test_a_row_counts_as_often_as_told(spark):
+    df = spark.createDataFrame([("a", 1.0, 5), ("a", 2.0, 1), ("a", 9.0, 2)], "g string, v double, n long")
+    assert tuple(box_summary(df, ["g"], "v", times="n").first())[1:] == pytest.approx(brute([1.0] * 5 + [2.0] + [9.0] * 2))
