@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -16,7 +17,7 @@ from quorum.session import reliable_checkpoint
 
 BITS = 64
 SEED = 42
-# Fingerprints that one task joins, about; and node pairs that it walks at a time.
+# Fingerprints that one task joins at a time; and node pairs that it walks at a time.
 GROUP = 200_000
 PAIRS = 1_000_000
 
@@ -102,30 +103,64 @@ def trie_join(values: np.ndarray, distance: int, exact_bits: int) -> np.ndarray:
     return parent
 
 
-def fingerprint_links(distinct: DataFrame, distance: int) -> DataFrame:
+def leading_blocks(rows: DataFrame, agreed: int, blocks: int) -> tuple[DataFrame, int]:
+    """Each row once per block of its bits after the first ``agreed``, turned so that the block follows these.
+
+    Takes and returns ``fingerprint, path, bits``; ``path`` tells which blocks lead. Also returns
+    the number of bits that lead now.
+    """
+    left = BITS - agreed
+    mask = (1 << left) - 1 if agreed else -1
+    cuts = [left * i // blocks for i in range(blocks)]
+    rest = F.col("bits").bitwiseAND(F.lit(mask))
+    turned = lambda cut: F.shiftleft(rest, cut).bitwiseOR(F.shiftrightunsigned(rest, left - cut)).bitwiseAND(F.lit(mask)) if cut else rest
+    ways = F.explode(F.array(*[F.struct((F.col("path") * blocks + i).alias("path"), F.col("bits").bitwiseAND(F.lit(~mask)).bitwiseOR(turned(cut)).alias("bits")) for i, cut in enumerate(cuts)]))
+    return rows.select("fingerprint", ways.alias("way")).select("fingerprint", "way.*"), agreed + left // blocks
+
+
+def crowds(distinct: DataFrame, distance: int, limit: int) -> list[tuple[DataFrame, int]]:
+    """Groups of fingerprints that hold all pairs within ``distance`` bits: ``fingerprint, bits, path, part``.
+
+    Two such fingerprints agree in one of ``distance + 1`` blocks of bits, so those with equal
+    blocks are a crowd. Where a crowd exceeds half of ``limit``, the same holds for its other bits: its
+    members are dealt out once more by blocks of these. Each item has the number of leading bits
+    that a crowd's ``bits`` share. Small crowds are put together in parts of a quarter of ``limit``, on average.
+    """
+    blocks, agreed, found = distance + 1, 0, []
+    rows = distinct.select("fingerprint", F.lit(0).cast("long").alias("path"), F.col("fingerprint").alias("bits"))
+    while True:
+        rows, agreed = leading_blocks(rows, agreed, blocks)
+        rows = rows.withColumn("shared", F.shiftrightunsigned("bits", BITS - agreed))
+        sizes = reliable_checkpoint(rows.groupBy("path", "shared").count())
+        is_large = F.col("count") > limit // 2
+        large = sizes.where(is_large).select("path", "shared")
+        total, left = sizes.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count_if(is_large)).first()
+        last = left == 0 or BITS - agreed < 2 * blocks  # few bits are left, and so few different fingerprints
+        part = F.pmod(F.xxhash64("shared"), F.lit(4 * total // (limit * blocks) + 1))
+        found.append(((rows if last else rows.join(large, ["path", "shared"], "left_anti")).select("fingerprint", "bits", "path", part.alias("part")), agreed))
+        if last:
+            return found
+        rows = rows.join(large, ["path", "shared"], "left_semi").select("fingerprint", "path", "bits")
+
+
+def fingerprint_links(distinct: DataFrame, distance: int, limit: int = GROUP) -> DataFrame:
     """Links ``a, b`` that connect all fingerprints within ``distance`` bits, directly or in steps.
 
-    Two such fingerprints agree in one of ``distance + 1`` blocks of bits. For each block the
-    fingerprints are turned so that it leads, dealt out by its value, and joined in a trie whose
-    first levels must agree. Links within a task are reduced to one per fingerprint.
+    Each group of ``crowds`` is joined in a trie whose first levels must agree. Links within a
+    task are reduced to one per fingerprint.
     """
-    blocks = distance + 1
-    cuts = [BITS * i // blocks for i in range(blocks + 1)]
-    parts = max(1, distinct.count() // GROUP)
-    turned = F.explode(F.array(*[
-        F.struct(F.lit(i).alias("block"), (F.shiftleft("fingerprint", cut).bitwiseOR(F.shiftrightunsigned("fingerprint", BITS - cut)) if cut else F.col("fingerprint")).alias("bits"))
-        for i, cut in enumerate(cuts[:-1])]))
-    rows = distinct.select(turned.alias("x")).select("x.*").withColumn("part", F.pmod(F.xxhash64(F.shiftrightunsigned("bits", BITS - min(b - a for a, b in zip(cuts, cuts[1:])))), F.lit(parts)))
-
-    def join(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
-        values = np.sort(group["bits"].to_numpy().view(np.uint64))
-        start = cuts[key[0]]
-        root = trie_join(values, distance, min(b - a for a, b in zip(cuts, cuts[1:])))
-        back = values if not start else (values >> np.uint64(start)) | (values << np.uint64(BITS - start))
-        tied = root != np.arange(len(values))
-        return pd.DataFrame({"a": back[tied].view(np.int64), "b": back[root[tied]].view(np.int64)})
-
-    return rows.groupBy("block", "part").applyInPandas(join, "a bigint, b bigint")
+
+    def joined(rows: DataFrame, agreed: int) -> DataFrame:
+        def join(group: pd.DataFrame) -> pd.DataFrame:
+            bits = group["bits"].to_numpy().view(np.uint64)
+            order = np.argsort(bits)
+            root, own = trie_join(bits[order], distance, agreed), group["fingerprint"].to_numpy()[order]
+            tied = root != np.arange(len(own))
+            return pd.DataFrame({"a": own[tied], "b": own[root[tied]]})
+
+        return rows.groupBy("path", "part").applyInPandas(join, "a bigint, b bigint")
+
+    return reduce(DataFrame.unionByName, [joined(*found) for found in crowds(distinct, distance, limit)])
 
 
 def near_duplicates(documents: DataFrame, *, words_in_shingle: int, distance: int) -> DataFrame:

@@ -12,6 +12,7 @@ import base64
 import hashlib
 import re
 from collections.abc import Iterator
+from datetime import datetime, timezone
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -20,6 +21,8 @@ from pyspark.sql import functions as F
 from quorum.session import reliable_checkpoint
 
 MAGIC, END = "WARC/1.0\r\n", "\r\n\r\n"
+# The profile that the format names for records which repeat an earlier payload.
+SAME_PAYLOAD = "http://netpreserve.org/warc/1.0/revisit/identical-payload-digest"
 BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 HEADERS = re.compile(rb"([^\r\n:]+):[ \t]*([^\r\n]*)\r\n")
 CANDIDATE = ("file string, split bigint, place bigint, size bigint, next bigint, page_id bigint, record_type string, refers_to bigint, "
@@ -38,7 +41,7 @@ def write_archive(pages: DataFrame, path: str, *, min_bytes: int = 0) -> None:
     Of equal payloads of ``min_bytes`` or more, the one with the largest id is a response and the
     others revisit it: they state its digest and length and hold no payload. A NULL payload is
     empty. Rows that repeat the response's id are responses too, and rows without an id refer to
-    the response like any other. Page text is shuffled only if the list of revisits is large.
+    the response like any other. Records are dated by the time of writing. Page text is shuffled only if the list of revisits is large.
     """
     source = pages.select("page_id", F.regexp_replace(F.coalesce("url", F.lit("")), "[\r\n]+", " ").alias("url"), F.coalesce("html", F.lit("")).alias("html"))
     digests = source.where(F.octet_length("html") >= min_bytes).select("page_id", F.sha1("html").alias("digest"))
@@ -49,8 +52,8 @@ def write_archive(pages: DataFrame, path: str, *, min_bytes: int = 0) -> None:
     line = lambda name, value: F.concat(F.lit(f"{name}: "), value, F.lit("\r\n"))
     header = F.concat(
         F.lit(MAGIC), line("WARC-Type", F.when(again, "revisit").otherwise("response")), line("WARC-Record-ID", F.concat(F.lit("<urn:page:"), F.coalesce(F.col("page_id").cast("string"), F.lit("")), F.lit(">"))),
-        line("WARC-Target-URI", F.col("url")), line("WARC-Payload-Digest", F.concat(F.lit("sha1:"), payload_digest(F.col("html")))), line("Payload-Length", size),
-        F.when(again, line("WARC-Refers-To", F.concat(F.lit("<urn:page:"), F.col("refers_to").cast("string"), F.lit(">")))).otherwise(""),
+        line("WARC-Date", F.lit(datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ"))), line("WARC-Target-URI", F.col("url")), line("WARC-Payload-Digest", F.concat(F.lit("sha1:"), payload_digest(F.col("html")))), line("Payload-Length", size),
+        F.when(again, F.concat(line("WARC-Profile", F.lit(SAME_PAYLOAD)), line("WARC-Refers-To", F.concat(F.lit("<urn:page:"), F.col("refers_to").cast("string"), F.lit(">"))))).otherwise(""),
         line("Content-Length", F.when(again, "0").otherwise(size)), F.lit("\r\n"))
     joined.select(F.concat(header, F.when(again, "").otherwise(F.col("html"))).alias("value")).write.option("lineSep", END).option("compression", "none").text(path)
 

@@ -3,6 +3,7 @@
 import base64
 import hashlib
 import os
+import re
 import tempfile
 
 import pytest
@@ -40,6 +41,11 @@ def test_archive_keeps_every_payload_of_missing_and_repeated_ids(spark):
     digest = lambda html: base64.b32encode(hashlib.sha1(html.encode()).digest()).decode()
     expected = [(i, digest(html), latest[html] if html in latest and latest[html] != i else None) for i, html in pages]
     assert sorted(found, key=repr) == sorted(expected, key=repr)
+    records = spark.read.text(path, wholetext=True).collect()
+    names = lambda kind: {tuple(line.split(":")[0] for line in head.split("\r\n")[1:]) for file in records for head in re.findall(rf"WARC/1.0\r\nWARC-Type: {kind}.*?\r\n\r\n", file.value, re.S)}
+    required = {"WARC-Type", "WARC-Record-ID", "WARC-Date", "Content-Length"}
+    assert all(required <= set(found) for found in names("response"))
+    assert all(required | {"WARC-Profile", "WARC-Refers-To"} <= set(found) for found in names("revisit")) and names("revisit")
 
 
 @pytest.fixture(scope="module")

@@ -49,6 +49,24 @@ def test_trie_join_finds_every_close_pair():
     assert {v: ordered[found[i]] for i, v in enumerate(ordered)} == plain_roots(ordered, 4)
 
 
+def test_crowded_fingerprints_are_split_without_losing_links(spark):
+    deal = random.Random(4)
+    values = {0x5A5A5A5A << 32 | deal.getrandbits(32) for _ in range(300)} | {deal.getrandbits(64) for _ in range(100)}
+    for value in list(values)[:150]:
+        values.add(value ^ sum(1 << b for b in deal.sample(range(64), deal.randint(1, 5))))
+    signed = [(v - (1 << 64) if v >> 63 else v,) for v in sorted(values)]
+    distinct = spark.createDataFrame(signed, "fingerprint long")
+    for rows, _ in simhash.crowds(distinct, 4, 100):
+        assert max((r["count"] for r in rows.groupBy("path", "part").count().collect()), default=0) <= 100
+    links = [(r.a % (1 << 64), r.b % (1 << 64)) for r in simhash.fingerprint_links(distinct, 4, 100).collect()]
+    assert all(a in values and b in values for a, b in links)
+    root = {v: v for v in values}
+    for a, b in links:
+        low, high = sorted((root[a], root[b]))
+        root = {v: low if r == high else r for v, r in root.items()}
+    assert root == plain_roots(values, 4)
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(100, 140)] + [(7, i) for i in range(200, 260)] + [(3, 3), (None, 4)]
     found = {r.node: r.root for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
