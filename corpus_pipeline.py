@@ -7,24 +7,26 @@ to the shared folder, so a later failure costs one stage at most.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quorum.llm import bpe, decontaminate, lines, quality, simhash
 from quorum.llm.jobs import table, tokenizer_file
 from quorum.session import reliable_checkpoint, run_steps
 
-# A repeated or NULL id names one text together with the text's hash.
-TEXT_ID = F.struct("doc_id", F.xxhash64(F.col("text").cast("string")).alias("text_hash"))
+
+def text_id() -> Column:
+    """A repeated or NULL id names one text together with the text's hash."""
+    return F.struct("doc_id", F.xxhash64(F.col("text").cast("string")).alias("text_hash"))
 
 
 def keyed(docs: DataFrame) -> DataFrame:
-    return docs.withColumn("doc_id", TEXT_ID)
+    return docs.withColumn("doc_id", text_id())
 
 
 def listed(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
     """Documents with (``left_semi``) or without (``left_anti``) one of the ``keyed`` ids."""
-    rows = docs.select(F.struct("*").alias("row"), TEXT_ID.alias("own_id"))
+    rows = docs.select(F.struct("*").alias("row"), text_id().alias("own_id"))
     return rows.join(ids.select(F.col("doc_id").alias("listed_id")), F.col("own_id") == F.col("listed_id"), how).select("row.*")
 
 
