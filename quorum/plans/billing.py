@@ -42,18 +42,27 @@ def slip_reconciliation(debt_slips: DataFrame, payments: DataFrame) -> DataFrame
     return slips.withColumn("status", status)
 
 
+def debt_key() -> list[Column | str]:
+    """What a debt and the slip lines that bill it have in common, as ``BILLED_DEBT``."""
+    return ["ledger", norm_id(F.col("reg_no")).alias("reg_key"), *BILLED_DEBT[2:]]
+
+
+def billed_debts(debt_slips: DataFrame, payments: DataFrame) -> DataFrame:
+    """The debt of every slip line and how far its slip is paid, as a ``DEBT_STATUS``: the debt's key, rank."""
+    rank = F.when(F.col("status").isin("settled", "over"), 3).when(F.col("status") == "short", 2).otherwise(1)
+    slips = slip_reconciliation(debt_slips, payments).select(F.col("slip_no").alias("slip_key"), "status")
+    slip_key = F.when(is_nonblank(F.col("slip_no")), norm_id(F.col("slip_no")))
+    return debt_slips.withColumn("slip_key", slip_key).join(slips, "slip_key", "left").select(*debt_key(), rank.alias("rank"))
+
+
 def debt_statuses(debts: DataFrame, debt_slips: DataFrame, payments: DataFrame) -> DataFrame:
     """How far each debt is paid, equal debts in one row: the debt's key, debt_count, total, status.
 
     A debt is ``paid`` if a slip that bills it is settled or over, ``part_paid`` if one is short,
     ``unpaid`` if it was billed at all, and else ``unbilled``. ``total`` is NULL without amounts.
     """
-    key = ["ledger", norm_id(F.col("reg_no")).alias("reg_key"), *BILLED_DEBT[2:]]
-    rank = F.when(F.col("status").isin("settled", "over"), 3).when(F.col("status") == "short", 2).otherwise(1)
-    slips = slip_reconciliation(debt_slips, payments).select(F.col("slip_no").alias("slip_key"), "status")
-    slip_key = F.when(is_nonblank(F.col("slip_no")), norm_id(F.col("slip_no")))
-    lines = debt_slips.withColumn("slip_key", slip_key).join(slips, "slip_key", "left").select(*key, rank.alias("rank"))
-    owed = debts.select(*key, F.lit(1).alias("row"), "amount")
+    owed = debts.select(*debt_key(), F.lit(1).alias("row"), "amount")
+    lines = billed_debts(debt_slips, payments)
     return (owed.unionByName(lines, allowMissingColumns=True).groupBy(*BILLED_DEBT)
             .agg(F.count("row").alias("debt_count"), F.sum("amount").cast("decimal(29,4)").alias("total"), F.max("rank").alias("rank"))
             .where("debt_count > 0")
