@@ -18,10 +18,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quorum.plans import billing, caseflow, collection, finance, indicators, ingest, observations, receivables, refresh, registry, validation
+from quorum.plans import billing, campaigns, caseflow, collection, finance, indicators, ingest, observations, receivables, refresh, registry, slips, validation
 from quorum.session import build_session
 
-MODULES = [finance, receivables, billing, collection, registry, caseflow, indicators, validation, observations, refresh, ingest]
+MODULES = [finance, receivables, billing, slips, campaigns, collection, registry, caseflow, indicators, validation, observations, refresh, ingest]
 
 
 def runnable() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

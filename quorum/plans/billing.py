@@ -177,10 +177,13 @@ SELECT d.*, CASE (SELECT max(CASE WHEN s.status IN ('settled', 'over') THEN 3 WH
 FROM debts d"""
 
 
+# Every debts row with its status.
+RECEIVABLES_STATUS_SQL = _debt_status_sql(SLIP_RECONCILIATION_SQL)
+
 RECEIVABLES_RECONCILIATION_SQL = f"""
 SELECT ledger, CAST(year(due_on) AS INTEGER) AS due_year, status, count(*) AS debt_count,
        CAST(coalesce(sum(amount), 0) AS DECIMAL(29,4)) AS total
-FROM ({_debt_status_sql(SLIP_RECONCILIATION_SQL)}) GROUP BY 1, 2, 3
+FROM ({RECEIVABLES_STATUS_SQL}) GROUP BY 1, 2, 3
 """
 
 RECEIPTS_FORECAST_SQL = f"""

@@ -3,9 +3,9 @@
 import pytest
 
 from compare import compare, duck
-from quorum.plans import billing, caseflow, finance, indicators, observations, receivables, registry, slips, validation
+from quorum.plans import billing, campaigns, caseflow, finance, indicators, observations, receivables, registry, slips, validation
 
-MODULES = [finance, receivables, billing, slips, registry, caseflow, indicators, validation, observations]
+MODULES = [finance, receivables, billing, slips, campaigns, registry, caseflow, indicators, validation, observations]
 CASES = [(m, name[:-4].lower()) for m in MODULES for name in dir(m)
          if name.endswith("_SQL") and not name.startswith("_") and hasattr(m, "run_" + name[:-4].lower())]
 
