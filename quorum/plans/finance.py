@@ -200,11 +200,17 @@ def paying_registrants_by_month(payments: DataFrame, since: str | dt.date = DEFA
 def approx_paying_registrants_by_month(payments: DataFrame, since: str | dt.date = DEFAULT_SINCE,
                                        rsd: float = 0.01) -> DataFrame:
     """As paying_registrants_by_month, with payer_count from a HyperLogLog++ sketch (relative sd ``rsd``);
-    the payment count stays exact. One scan of the kept lines."""
-    lines = with_periods(kept_lines(payments, since))
-    return lines.groupBy("month").agg(
-        F.countDistinct(F.struct(*DEDUP_KEY)).alias("payment_count"),
-        F.approx_count_distinct(F.upper(F.rtrim("reg_no")), rsd).alias("payer_count"))
+    the payment count stays exact.
+
+    The two counts are made apart and brought together by month: in one aggregate with the distinct
+    payments, each payment would carry a sketch of its own.
+    """
+    payments_made = (with_periods(distinct_payments(payments, since))
+                     .groupBy("month").agg(F.count(F.lit(1)).alias("payment_count")))
+    payers = (with_periods(kept_lines(payments, since))
+              .groupBy("month").agg(F.approx_count_distinct(F.upper(F.rtrim("reg_no")), rsd).alias("payer_count")))
+    return (payments_made.unionByName(payers, allowMissingColumns=True)
+            .groupBy("month").agg(F.max("payment_count").alias("payment_count"), F.max("payer_count").alias("payer_count")))
 
 
 def payment_amount_distribution(payments: DataFrame, since: str | dt.date = DEFAULT_SINCE) -> DataFrame:

@@ -1,5 +1,7 @@
 """Physical plans: JVM-side expressions only, filters at the scan, the fixed lookup broadcast."""
 
+import re
+
 import pytest
 
 from quorum.plans import billing, caseflow, finance, indicators, observations, receivables, registry, validation
@@ -26,6 +28,12 @@ def test_payment_filters_reach_the_scan(spark, data_root):
     assert "reg_no" not in plan.split("ReadSchema:")[1].split("\n")[0]
 
 
+def test_payer_sketches_are_kept_per_month(spark, data_root):
+    plan = executed(finance.run_approx_paying_registrants_by_month(spark, f"{data_root}/sf0.001"))
+    keys = re.findall(r"Aggregate\(keys=\[(.*?)\], functions=\[[^\n]*approx_count_distinct", plan)
+    assert keys and all(re.fullmatch(r"month#\d+", k) for k in keys)
+
+
 def test_debit_codes_are_broadcast(spark, data_root):
     plan = executed(receivables.run_receivables_schedule(spark, f"{data_root}/sf0.001"))
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
