@@ -10,6 +10,7 @@ Tables are versioned per partition (month), so a batch rewrites only the months
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +20,7 @@ from pyspark.sql import types as T
 from quorum.functions.exprs import month_start
 from quorum.plans.merge import DAILY_STORED_SCHEMA, touched_parts
 from quorum.session import new_run_id
-from quorum.sources.publish import ReportStore
+from quorum.sources.publish import ReportStore, Version
 
 
 def batch_mark(spark: SparkSession, batch_id: int) -> str:
@@ -38,11 +39,11 @@ def already_committed(store: ReportStore, table: str, mark: str) -> bool:
 
 
 def upsert_rows(store: ReportStore, table: str, batch: DataFrame, keys: list[str], schema: T.StructType,
-                partition_by: str, mark: str) -> None:
+                partition_by: str, mark: str, along: Sequence[Version] = ()) -> None:
     """Replaces the rows of ``keys`` present in ``batch`` (NULL key values match each other).
 
     ``batch`` has the columns of ``schema`` plus ``partition_by``; only touched partitions are
-    read and republished.
+    read and republished. The written versions in ``along`` are committed in the same step.
     """
     stored_schema, snapshot = T.StructType(schema.fields + [T.StructField(partition_by, T.DateType())]), store.snapshot()
     cond = reduce(lambda a, b: a & b,
@@ -50,7 +51,7 @@ def upsert_rows(store: ReportStore, table: str, batch: DataFrame, keys: list[str
     current = store.current(table, stored_schema, partition_by, touched_parts(batch, partition_by), snapshot)
     kept = current.alias("old").join(batch.alias("new"), cond, "left_anti")
     merged = kept.unionByName(batch.select(*[f.name for f in stored_schema.fields]))
-    store.publish(table, merged, new_run_id(), partition_by=partition_by, mark=mark, based_on=snapshot)
+    store.commit([store.write(table, merged, new_run_id(), partition_by, mark), *along], snapshot)
 
 
 def add_totals(store: ReportStore, table: str, delta: DataFrame, mark: str) -> None:

@@ -5,6 +5,7 @@ import tempfile
 from decimal import Decimal as D
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from compare import compare, duck
 from quorum.plans import campaigns, caseflow, slips
@@ -124,3 +125,37 @@ def test_a_slip_is_announced_once_when_it_is_covered(spark):
         payments(spark, *piece).write.parquet(f"{work}/source/piece_{i}")
         slip_streams.start_slip_paid_stream(spark, billed, f"{work}/source/*", f"{work}/store", f"{work}/checkpoint").awaitTermination()
         assert rows(slip_streams.slips_paid_table(spark, f"{work}/store").select("slip_no", "covered_at")) == known
+
+
+def test_slips_are_announced_without_python_per_slip(spark):
+    work = tempfile.mkdtemp(prefix="run-")
+    payments(spark, ("A", D(10), at(1), at(1))).write.parquet(f"{work}/source/piece")
+    billed = bills(spark, ("A", "P1", 1, DUE, D(10), DUE))
+    query = slip_streams.start_slip_paid_stream(spark, billed, f"{work}/source/*", f"{work}/store", f"{work}/checkpoint")
+    query.awaitTermination()
+    assert rows(slip_streams.slips_paid_table(spark, f"{work}/store")) == [("A", D(10), at(1))]
+    assert "Pandas" not in query._jsq.explainInternal(False)
+
+
+def test_payments_count_once_when_a_batch_fails_at_its_commit(spark, monkeypatch):
+    work, commit = tempfile.mkdtemp(prefix="run-"), ReportStore.commit
+    billed = bills(spark, ("A", "P1", 1, DUE, D(10), DUE), ("B", "P1", 1, DUE, D(4), DUE))
+
+    def run():
+        slip_streams.start_slip_paid_stream(spark, billed, f"{work}/source/*", f"{work}/store", f"{work}/checkpoint").awaitTermination()
+
+    def fail(*args):
+        raise OSError("the store is gone")
+
+    def fail_late(*args):
+        commit(*args)
+        fail()
+
+    for day, failing in enumerate([fail, fail_late, fail], 1):
+        payments(spark, ("A", D(day + 2), at(day), at(day)), ("B", D(4), at(day), at(day))).write.parquet(f"{work}/source/piece_{day}")
+        monkeypatch.setattr(ReportStore, "commit", failing)
+        with pytest.raises(StreamingQueryException):
+            run()
+        monkeypatch.setattr(ReportStore, "commit", commit)
+        run()
+        assert rows(slip_streams.slips_paid_table(spark, f"{work}/store").select("slip_no", "covered_at")) == [("A", at(3))] * (day == 3) + [("B", at(1))]
